@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import churn_label, value_segment
@@ -141,7 +141,57 @@ def revenue_concentration(wide: DataFrame, percents=(1, 10, 50)) -> DataFrame:
     return sums.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def top_per_month(monthly: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` highest-revenue customers of every month (ties by smaller id).
+
+    ``row_number() <= n`` becomes a group limit that Catalyst also applies
+    before the shuffle, so each task sends at most ``n`` rows per month.
+    """
+    w = Window.partitionBy("month").orderBy(F.col("total_revenue").desc(), F.col("customer_id").asc())
+    return (
+        monthly.withColumn("revenue_rank", F.row_number().over(w))
+        .where(F.col("revenue_rank") <= n)
+        .select("month", "revenue_rank", "customer_id", "total_revenue")
+    )
+
+
+def mode_differences(as_run: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Customers whose revenue, ARPU or identity differs between the two modes."""
+    a = as_run.select(
+        "customer_id",
+        F.col("total_revenue").alias("as_run_revenue"),
+        F.col("arpu").alias("as_run_arpu"),
+        F.col("customer_name").alias("_a_name"),
+        F.col("email").alias("_a_email"),
+        F.col("country").alias("_a_country"),
+    )
+    c = cleaned.select(
+        "customer_id",
+        F.col("total_revenue").alias("cleaned_revenue"),
+        F.col("arpu").alias("cleaned_arpu"),
+        F.col("customer_name").alias("_c_name"),
+        F.col("email").alias("_c_email"),
+        F.col("country").alias("_c_country"),
+    )
+    changed = ~(
+        F.col("_a_name").eqNullSafe(F.col("_c_name"))
+        & F.col("_a_email").eqNullSafe(F.col("_c_email"))
+        & F.col("_a_country").eqNullSafe(F.col("_c_country"))
+    )
+    joined = a.join(c, "customer_id").withColumn("identity_changed", changed)
+    differs = (
+        ~F.col("as_run_revenue").eqNullSafe(F.col("cleaned_revenue"))
+        | ~F.col("as_run_arpu").eqNullSafe(F.col("cleaned_arpu"))
+        | F.col("identity_changed")
+    )
+    return joined.where(differs).select(
+        "customer_id", "as_run_revenue", "cleaned_revenue", "as_run_arpu", "cleaned_arpu", "identity_changed"
+    )
+
+
 __all__ = [
+    "mode_differences",
+    "top_per_month",
     "GRACE_DAYS",
     "IDENTITY",
     "account_age_days",

@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..config import apply_analytics_conf, new_run_dir
 from ..functions import standardize_currency
-from ..operators import marts, reports, staging
+from ..operators import approx, marts, merge, models, quality, reports, sequence, staging, trends
 from ..operators.dedup import drop_order
 from ..operators.wide import dw_user_analytics as build_wide
+from ..sources.csv_files import read_csv_export, write_csv_export
 from ..sources.exports import read_export
 from ..sources.landing import constraint_violations as violations_of
-from ..sources.landing import overwrite_table
+from ..sources.landing import append_to_landing, conflicting_keys, overwrite_table, read_landing
 from . import pipeline
 
 #: Reference date for the account-age reports: the end of the exported year.
 REPORT_AS_OF = dt.date(2026, 7, 1)
+REPORT_AS_OF_INSTANT = dt.datetime(2026, 7, 1)
 
 
 def _start(spark: SparkSession, label: str) -> pipeline.RunLayout:
@@ -274,4 +276,320 @@ def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_concentration(cleaned_wide(spark, folder))
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
+
+
+# --- data quality ----------------------------------------------------------------
+
+RAW_TABLES = [schemas.CUSTOMERS, schemas.BILLING, schemas.BILLING_REDELIVERY, schemas.SESSIONS]
+
+
+def duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    out = None
+    for table in RAW_TABLES:
+        raw = read_export(spark, folder, table, with_order=False)
+        part = quality.duplicate_summary(raw, table, schemas.key_of(table))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    out = None
+    for table in RAW_TABLES:
+        part = quality.column_profile(read_export(spark, folder, table, with_order=False), table)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def customer_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return quality.customer_attribute_conflicts(read_export(spark, folder, schemas.CUSTOMERS))
+
+
+def conflicting_billing_retries(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return quality.conflicting_billing_retries(read_export(spark, folder, schemas.BILLING))
+
+
+def _all_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return read_export(spark, folder, schemas.CUSTOMERS, with_order=False)
+
+
+def orphan_billing(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return quality.orphan_billing(staged_billing(spark, folder), _all_customers(spark, folder))
+
+
+def orphan_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return quality.orphan_sessions(drop_order(landed_sessions(spark, folder)), _all_customers(spark, folder))
+
+
+def quarantine_invalid_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write usable and quarantined sessions in one pass; return the quarantine."""
+    layout = _start(spark, "session-triage")
+    tagged = quality.triage_sessions(drop_order(landed_sessions(spark, folder)), _all_customers(spark, folder))
+    path = layout.staging("sessions_triaged")
+    disposition = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    overwrite_table(tagged.withColumn("disposition", disposition), path, partition_by=["disposition"])
+    return (
+        spark.read.parquet(path)
+        .where(F.col("disposition") == "quarantine")
+        .select("session_id", "customer_id", "start_time", "end_time", "reason")
+    )
+
+
+def currency_revenue_mix(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return quality.currency_revenue_mix(landed_billing(spark, folder))
+
+
+def email_domain_summary(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return quality.email_domain_summary(landed_customers(spark, folder))
+
+
+def late_session_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return sequence.late_session_arrivals(landed_sessions(spark, folder))
+
+
+def session_overlap_counts(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return sequence.session_overlap_counts(landed_sessions(spark, folder))
+
+
+def mart_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the cleaned marts, then count customers that break each invariant."""
+    layout = _start(spark, "mart-check")
+    pipeline.full_run(spark, folder, layout, mode="cleaned")
+    return consistency_checks(spark, layout)
+
+
+def consistency_checks(spark: SparkSession, layout: pipeline.RunLayout) -> DataFrame:
+    """Invariant violations between the written marts and the wide table."""
+
+    def mart(name: str) -> DataFrame:
+        return spark.read.parquet(layout.mart(name))
+
+    usage, dist = mart("agg_user_usage"), mart("agg_session_distribution")
+    bucket_total = usage.join(dist, "customer_id", "full").where(
+        F.coalesce(F.col("short_sessions") + F.col("medium_sessions") + F.col("long_sessions"), F.lit(-1))
+        != F.coalesce(F.col("total_sessions"), F.lit(-2))
+    )
+    monthly = mart("agg_monthly_revenue").groupBy("customer_id").agg(
+        F.sum("total_revenue").alias("_m_rev"),
+        F.sum("total_transactions").alias("_m_tx"),
+        F.count(F.lit(1)).alias("_m_months"),
+    )
+    revenue = mart("agg_user_revenue")
+    monthly_revenue = monthly.join(revenue, "customer_id", "full").where(
+        ~F.col("_m_rev").eqNullSafe(F.col("total_revenue")) | ~F.col("_m_tx").eqNullSafe(F.col("total_transactions"))
+    )
+    active = monthly.join(mart("agg_arpu"), "customer_id", "full").where(
+        ~F.col("_m_months").eqNullSafe(F.col("active_months"))
+    )
+    wide_counts = mart("dw_user_analytics").groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    staged_ids = spark.read.parquet(layout.staging("stg_customers")).select("customer_id").distinct()
+    wide_rows = staged_ids.join(wide_counts, "customer_id", "full").where(
+        F.col("_n").isNull() | (F.col("_n") != 1)
+    )
+    checks = [
+        ("bucket_total", bucket_total),
+        ("monthly_revenue", monthly_revenue),
+        ("active_months", active),
+        ("wide_rows", wide_rows),
+    ]
+    out = None
+    for name, bad in checks:
+        part = bad.agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit(name).alias("check_name"), F.col("violations").cast("bigint")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# --- trends ----------------------------------------------------------------------
+
+
+def monthly_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return trends.monthly_revenue_trend(staged_billing(spark, folder))
+
+
+def monthly_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return trends.monthly_revenue_by_country(staged_billing(spark, folder), staged_customers(spark, folder))
+
+
+def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    sessions = staging.parsed_times(drop_order(landed_sessions(spark, folder)))
+    return trends.monthly_active_customers(sessions, drop_order(staging.latest_billing(read_export(spark, folder, schemas.BILLING))))
+
+
+def daily_usage_totals(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return trends.daily_usage_totals(staging.parsed_times(drop_order(landed_sessions(spark, folder))))
+
+
+def hourly_usage_profile(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return trends.hourly_usage_profile(bucketed_sessions(spark, folder))
+
+
+def session_type_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return trends.session_type_share_by_month(bucketed_sessions(spark, folder))
+
+
+def customer_account_age(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return trends.customer_account_age(drop_order(landed_customers(spark, folder)), REPORT_AS_OF)
+
+
+def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return trends.cohort_revenue(drop_order(landed_customers(spark, folder)), staged_billing(spark, folder))
+
+
+def revenue_history(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return trends.revenue_history(marts.agg_monthly_revenue(staged_billing(spark, folder)))
+
+
+def rolling_30_day_usage(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return trends.rolling_30_day_usage(staging.parsed_times(drop_order(landed_sessions(spark, folder))))
+
+
+def monthly_engagement_change(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return trends.monthly_engagement_change(staging.parsed_times(drop_order(landed_sessions(spark, folder))))
+
+
+def recent_activity_trend(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return trends.recent_activity_trend(
+        _all_customers(spark, folder),
+        staging.parsed_times(drop_order(landed_sessions(spark, folder))),
+        staged_billing(spark, folder),
+        REPORT_AS_OF_INSTANT,
+    )
+
+
+def top_customers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return reports.top_per_month(marts.agg_monthly_revenue(staged_billing(spark, folder)))
+
+
+def as_run_vs_cleaned_diff(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return reports.mode_differences(as_run_wide(spark, folder), cleaned_wide(spark, folder))
+
+
+# --- approximate summaries ----------------------------------------------------------
+
+
+def usage_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return approx.usage_quantiles(bucketed_sessions(spark, folder))
+
+
+def distinct_customers_per_month_approx(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return approx.distinct_customers_per_month(staging.parsed_times(drop_order(landed_sessions(spark, folder))))
+
+
+def arpu_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.arpu_quantiles(cleaned_wide(spark, folder))
+
+
+def heavy_hitter_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return approx.heavy_hitters(drop_order(landed_sessions(spark, folder)))
+
+
+# --- models ------------------------------------------------------------------------
+
+
+def churn_features(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return models.churn_features(
+        drop_order(landed_customers(spark, folder)),
+        staging.parsed_times(drop_order(landed_sessions(spark, folder))),
+        staged_billing(spark, folder),
+        REPORT_AS_OF_INSTANT,
+    )
+
+
+def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    scores, _ = models.churn_propensity(
+        drop_order(landed_customers(spark, folder)),
+        staging.parsed_times(drop_order(landed_sessions(spark, folder))),
+        staged_billing(spark, folder),
+        REPORT_AS_OF_INSTANT,
+    )
+    return scores
+
+
+def customer_value_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.value_clusters(cleaned_wide(spark, folder))
+
+
+def session_usage_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return models.usage_anomalies(staged_sessions(spark, folder))
+
+
+# --- loads, merges and files -------------------------------------------------------------
+
+
+def append_conflict_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the first billing delivery, then check the second before appending it.
+
+    With the default policy the append is refused when any id is already
+    landed; the report lists those ids.
+    """
+    layout = _start(spark, "append-check")
+    path = layout.landing(schemas.BILLING)
+    pipeline.ingest_table(spark, folder, schemas.BILLING, path)
+    second = read_export(spark, folder, schemas.BILLING_REDELIVERY)
+    report = conflicting_keys(second, read_landing(spark, path, schemas.BILLING), "transaction_id")
+    return _materialize(spark, report, f"{layout.root}/reports/append_conflicts")
+
+
+def incremental_billing_append(spark: SparkSession, folder: str) -> DataFrame:
+    layout = _start(spark, "billing-append")
+    path = layout.landing(schemas.BILLING)
+    pipeline.ingest_table(spark, folder, schemas.BILLING, path)
+    second = staging.land_billing(read_export(spark, folder, schemas.BILLING_REDELIVERY, delivery=1))
+    append_to_landing(spark, second, path, schemas.BILLING, on_conflict="skip")
+    return read_landing(spark, path, schemas.BILLING)
+
+
+def billing_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the first delivery, then merge the second into it by month partition."""
+    layout = _start(spark, "billing-upsert")
+    path = layout.staging("stg_billing")
+    merge.write_staged_billing(staged_billing(spark, folder), path)
+    second = read_export(spark, folder, schemas.BILLING_REDELIVERY, delivery=1)
+    merge.merge_latest(spark, second, path)
+    return merge.read_staged_billing(spark, path).select(*merge.STAGED_COLUMNS)
+
+
+def billing_month_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    layout = _start(spark, "billing-by-month")
+    path = layout.staging("stg_billing")
+    merge.write_staged_billing(staged_billing(spark, folder), path)
+    return merge.month_row_counts(spark, path)
+
+
+def raw_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    layout = _start(spark, "csv-roundtrip")
+    path = f"{layout.root}/exports/{schemas.BILLING}.csv"
+    write_csv_export(read_export(spark, folder, schemas.BILLING, with_order=False), path)
+    return read_csv_export(spark, path, schemas.BILLING_SCHEMA)
+
