@@ -8,9 +8,10 @@ months, not a full rebuild.
 
 The rule is the keep-latest rule: a transaction keeps its version with the
 greatest date, and among equal dates the one delivered first. Staged rows
-were delivered before any later delivery, so an incoming version replaces a
-staged one only with a strictly later date. Merging the same delivery twice
-therefore changes nothing.
+keep their delivery order (``delivery_seq``), so an incoming version replaces
+a staged one only when it is later, or equally late and delivered earlier.
+Merging the same rows twice therefore changes nothing, and deliveries may be
+merged in any grouping.
 """
 
 from __future__ import annotations
@@ -19,12 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import month_start
+from ..sources.exports import DELIVERY_SEQ
 from .staging import latest_billing
 
 STAGED_COLUMNS = ["transaction_id", "customer_id", "amount", "transaction_date"]
 PARTITION = "month"
 
 
+def _stored(df: DataFrame) -> list[str]:
+    return STAGED_COLUMNS + ([DELIVERY_SEQ] if DELIVERY_SEQ in df.columns else [])
+
+
 def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION, month_start(F.col("transaction_date")))
 
@@ -32,7 +38,7 @@ def with_month(df: DataFrame) -> DataFrame:
 def write_staged_billing(staged: DataFrame, path: str) -> None:
     """Write staged billing partitioned by month, replacing every partition."""
     (
-        with_month(staged.select(*STAGED_COLUMNS))
+        with_month(staged.select(*_stored(staged)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION)
@@ -44,23 +50,44 @@ def read_staged_billing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def merge_latest(spark: SparkSession, delivery: DataFrame, path: str) -> DataFrame:
-    """Merge one delivery (raw billing rows with delivery order) into staged billing.
-
-    Returns the per-month row counts of the partitions that were rewritten.
-    """
-    incoming = latest_billing(delivery).select(
+def staged_from(delivery: DataFrame) -> DataFrame:
+    """Latest version per transaction of raw rows, null amount as 0, order kept."""
+    return latest_billing(delivery).select(
         "transaction_id",
         "customer_id",
         F.coalesce(F.col("amount"), F.lit(0).cast("decimal(10,2)")).alias("amount"),
         "transaction_date",
+        DELIVERY_SEQ,
     )
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def merge_latest(spark: SparkSession, delivery: DataFrame, path: str) -> DataFrame:
+    """Merge raw billing rows (with delivery order) into staged billing at ``path``.
+
+    Creates the table on the first merge. Returns the per-month row counts of
+    the partitions that were rewritten.
+    """
+    incoming = staged_from(delivery)
+    if not _table_exists(spark, path):
+        write_staged_billing(incoming, path)
+        return month_row_counts(spark, path)
     staged = read_staged_billing(spark, path)
     current = staged.select(
-        "transaction_id", F.col("transaction_date").alias("_old_date"), F.col(PARTITION).alias("_old_month")
+        "transaction_id",
+        F.col("transaction_date").alias("_old_date"),
+        F.col(DELIVERY_SEQ).alias("_old_seq"),
+        F.col(PARTITION).alias("_old_month"),
     )
     compared = incoming.join(current, "transaction_id", "left")
-    winners = compared.where(F.col("_old_date").isNull() | (F.col("transaction_date") > F.col("_old_date")))
+    newer = F.col("transaction_date") > F.col("_old_date")
+    same_but_earlier = (F.col("transaction_date") == F.col("_old_date")) & (F.col(DELIVERY_SEQ) < F.col("_old_seq"))
+    winners = compared.where(F.col("_old_date").isNull() | newer | same_but_earlier)
     # Materialise the change set before touching the table it was read from.
     winners = winners.checkpoint(eager=True)
     touched = (
@@ -73,9 +100,10 @@ def merge_latest(spark: SparkSession, delivery: DataFrame, path: str) -> DataFra
     kept = (
         staged.join(touched, PARTITION, "left_semi")
         .join(replaced, "transaction_id", "left_anti")
-        .select(*STAGED_COLUMNS, PARTITION)
+        .select(*STAGED_COLUMNS, DELIVERY_SEQ, PARTITION)
     )
-    rewritten = kept.unionByName(with_month(winners.select(*STAGED_COLUMNS))).checkpoint(eager=True)
+    fresh = with_month(winners.select(*STAGED_COLUMNS, DELIVERY_SEQ))
+    rewritten = kept.unionByName(fresh).checkpoint(eager=True)
     (
         rewritten.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

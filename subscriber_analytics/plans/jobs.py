@@ -19,10 +19,12 @@ from ..functions import standardize_currency
 from ..operators import approx, marts, merge, models, quality, reports, sequence, staging, trends
 from ..operators.dedup import drop_order
 from ..operators.wide import dw_user_analytics as build_wide
+from ..sources import synthetic
 from ..sources.csv_files import read_csv_export, write_csv_export
 from ..sources.exports import read_export
 from ..sources.landing import constraint_violations as violations_of
 from ..sources.landing import append_to_landing, conflicting_keys, overwrite_table, read_landing
+from ..streaming import jobs as streams
 from . import pipeline
 
 #: Reference date for the account-age reports: the end of the exported year.
@@ -574,7 +576,7 @@ def billing_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the first delivery, then merge the second into it by month partition."""
     layout = _start(spark, "billing-upsert")
     path = layout.staging("stg_billing")
-    merge.write_staged_billing(staged_billing(spark, folder), path)
+    merge.merge_latest(spark, read_export(spark, folder, schemas.BILLING), path)
     second = read_export(spark, folder, schemas.BILLING_REDELIVERY, delivery=1)
     merge.merge_latest(spark, second, path)
     return merge.read_staged_billing(spark, path).select(*merge.STAGED_COLUMNS)
@@ -593,3 +595,101 @@ def raw_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     write_csv_export(read_export(spark, folder, schemas.BILLING, with_order=False), path)
     return read_csv_export(spark, path, schemas.BILLING_SCHEMA)
 
+
+
+# --- streams -------------------------------------------------------------------------
+
+
+def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    layout = _start(spark, "stream-landing")
+    streams.landing_ingest(spark, folder, layout.root)
+    # A restart from the same checkpoint finds nothing new and adds nothing.
+    return streams.landing_ingest(spark, folder, layout.root)
+
+
+def stream_session_usage(spark: SparkSession, folder: str) -> DataFrame:
+    layout = _start(spark, "stream-usage")
+    return streams.session_usage(spark, folder, layout.root)
+
+
+def stream_billing_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    layout = _start(spark, "stream-revenue")
+    return streams.billing_revenue(spark, folder, layout.root)
+
+
+def stream_hourly_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    layout = _start(spark, "stream-hourly")
+    return streams.hourly_sessions(spark, folder, layout.root)
+
+
+def stream_billing_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    layout = _start(spark, "stream-upsert")
+    return streams.billing_upsert(spark, folder, layout.root)
+
+
+def stream_churn_flags(spark: SparkSession, folder: str) -> DataFrame:
+    layout = _start(spark, "stream-churn")
+    customers = drop_order(landed_customers(spark, folder))
+    return streams.churn_flags(spark, folder, layout.root, customers)
+
+
+# --- stand-in data ---------------------------------------------------------------------
+
+SYNTH_SEED = 42
+
+
+def _distinct_keys(spark: SparkSession, folder: str, table: str) -> int:
+    key = schemas.key_of(table)
+    return read_export(spark, folder, table, with_order=False).agg(F.count_distinct(key)).first()[0]
+
+
+def _written_csv(spark: SparkSession, df: DataFrame, label: str, schema) -> DataFrame:
+    layout = _start(spark, label)
+    path = f"{layout.root}/exports/{label}.csv"
+    write_csv_export(df, path)
+    return read_csv_export(spark, path, schema)
+
+
+def synth_skewed_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """One weighted draw of a customer id per session row of the export."""
+    apply_analytics_conf(spark)
+    _start(spark, "synth-ids")
+    n = _distinct_keys(spark, folder, schemas.CUSTOMERS)
+    draws = read_export(spark, folder, schemas.SESSIONS, with_order=False).select(
+        F.monotonically_increasing_id().alias("draw_id")
+    )
+    return synthetic.skewed_ids(spark, n, draws, "draw_id", SYNTH_SEED).select("draw_id", "customer_id")
+
+
+def synth_customers(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    n = _distinct_keys(spark, folder, schemas.CUSTOMERS)
+    df = synthetic.synth_customers(spark, n, REPORT_AS_OF, SYNTH_SEED)
+    return _written_csv(spark, df, "synth-customers", schemas.CUSTOMERS_SCHEMA)
+
+
+def synth_billing(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    _start(spark, "synth-billing-work")
+    m = _distinct_keys(spark, folder, schemas.BILLING)
+    n = _distinct_keys(spark, folder, schemas.CUSTOMERS)
+    df = synthetic.synth_billing(spark, m, n, REPORT_AS_OF, SYNTH_SEED)
+    return _written_csv(spark, df, "synth-billing", schemas.BILLING_SCHEMA)
+
+
+def synth_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    _start(spark, "synth-sessions-work")
+    m = _distinct_keys(spark, folder, schemas.SESSIONS)
+    n = _distinct_keys(spark, folder, schemas.CUSTOMERS)
+    df = synthetic.synth_sessions(spark, m, n, REPORT_AS_OF, SYNTH_SEED)
+    export_order = ["session_id", "customer_id", "start_time", "end_time", "data_used_mb"]
+    out = _written_csv(spark, df.select(*export_order), "synth-sessions", schemas.SESSIONS_SCHEMA)
+    return out.select(*export_order)
+
+
+def inject_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    raw = read_export(spark, folder, schemas.SESSIONS, with_order=False)
+    export_order = ["session_id", "customer_id", "start_time", "end_time", "data_used_mb"]
+    return synthetic.inject_duplicates(raw.select(*export_order), 0.02, SYNTH_SEED)
