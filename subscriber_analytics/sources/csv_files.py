@@ -2,9 +2,11 @@
 
 Spark's CSV writer trims leading and trailing white space by default and
 writes an empty string and a null the same way unless told otherwise. The
-options here keep both apart (an empty string is quoted, a null is written
-as nothing), keep padding in text, and write instants to the microsecond in
-UTC. Reading matches columns by header name and casts to the declared types,
+options here keep both apart (an empty string is written quoted, a null as
+nothing), keep padding in text, and write instants to the microsecond in
+UTC. On reading, an unquoted empty field is null and a quoted one is the
+empty string: the reader's null marker is set to a control character that
+never occurs in the exports, so only truly empty fields become null. Reading matches columns by header name and casts to the declared types,
 so column order in the file does not matter.
 """
 
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+READ_NULL_MARKER = "\u0000"
 
 _COMMON = {
     "header": "true",
@@ -47,7 +50,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         spark.read.options(**_COMMON)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", "")
+        .option("nullValue", READ_NULL_MARKER)
         .option("emptyValue", "")
         .option("inferSchema", "false")
         .option("enforceSchema", "false")
