@@ -26,7 +26,7 @@ from ..config import apply_analytics_conf
 from ..operators import marts, staging
 from ..operators.wide import wide_from_rollups
 from ..sources.exports import read_export
-from ..sources.landing import append_to_landing, overwrite_table, read_landing
+from ..sources.landing import append_to_landing, check_required, overwrite_table, read_landing
 
 MODES = ("cleaned", "as_run")
 
@@ -68,10 +68,15 @@ def ingest_table(
     landing_path: str,
     on_conflict: str = "error",
 ) -> DataFrame:
-    """Land one export: first row per key, currency standardised for billing."""
+    """Land one export: first row per key, currency standardised for billing.
+
+    The raw rows are checked for null keys and null required timestamps
+    first; keep-first then guarantees one row per key.
+    """
     raw = read_export(spark, export_folder, table)
+    check_required(raw, table)
     landed = _LANDERS[table](raw)
-    return append_to_landing(spark, landed, landing_path, table, on_conflict)
+    return append_to_landing(spark, landed, landing_path, table, on_conflict, checked=True)
 
 
 def ingest_sources(
@@ -81,25 +86,21 @@ def ingest_sources(
     on_conflict: str = "error",
     tables: tuple[str, ...] = (schemas.CUSTOMERS, schemas.BILLING, schemas.SESSIONS),
 ) -> DataFrame:
-    """Land the three exports and report rows read, loaded and dropped."""
+    """Land the three exports and report rows read, loaded and dropped.
+
+    ``rows_loaded`` is the landing table's row count afterwards, which is the
+    number of distinct keys of the export: landing holds one row per key.
+    """
     apply_analytics_conf(spark)
+    rows = []
     for table in tables:
         ingest_table(spark, export_folder, table, layout.landing(table), on_conflict)
-    reports = []
-    for table in tables:
-        key = schemas.key_of(table)
-        raw = read_export(spark, export_folder, table, with_order=False)
-        reports.append(
-            raw.agg(
-                F.lit(table).alias("table_name"),
-                F.count(F.lit(1)).alias("rows_read"),
-                F.count_distinct(key).alias("rows_loaded"),
-            )
-        )
-    report = reports[0]
-    for r in reports[1:]:
-        report = report.unionByName(r)
-    return report.withColumn("duplicates_dropped", F.col("rows_read") - F.col("rows_loaded"))
+        read = read_export(spark, export_folder, table, with_order=False).count()
+        loaded = read_landing(spark, layout.landing(table), table).count()
+        rows.append((table, read, loaded, read - loaded))
+    return spark.createDataFrame(
+        rows, "table_name string, rows_read bigint, rows_loaded bigint, duplicates_dropped bigint"
+    )
 
 
 def stage_source_copies(spark: SparkSession, layout: RunLayout) -> DataFrame:

@@ -64,6 +64,24 @@ def check_constraints(df: DataFrame, table: str) -> None:
         raise ConstraintViolation(f"{table}: {detail}")
 
 
+def check_required(df: DataFrame, table: str) -> None:
+    """Raise before writing when a key or a required timestamp is null.
+
+    One scan of two columns and no shuffle. Rows reduced to one per key by
+    keep-first need no uniqueness check, so loads use this cheaper check.
+    """
+    key = schemas.key_of(table)
+    required = schemas.required_of(table)
+    aggs = [F.count(F.when(F.col(key).isNull(), 1)).alias("null_key")]
+    if required:
+        aggs.append(F.count(F.when(F.col(required).isNull(), 1)).alias("null_required"))
+    counts = df.agg(*aggs).first().asDict()
+    broken = {rule: n for rule, n in counts.items() if n}
+    if broken:
+        detail = ", ".join(f"{rule}={n}" for rule, n in broken.items())
+        raise ConstraintViolation(f"{table}: {detail}")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm
@@ -92,19 +110,22 @@ def append_to_landing(
     path: str,
     table: str,
     on_conflict: str = "error",
+    checked: bool = False,
 ) -> DataFrame:
     """Append one-row-per-key ``rows`` to the landing table at ``path``.
 
     Returns the rows that were (or, with nothing new, would have been)
     appended. Raises before writing on a constraint violation, or on a
-    conflict when ``on_conflict='error'``.
+    conflict when ``on_conflict='error'``. ``checked=True`` means the caller
+    has already validated the rows (see ``check_required``).
     """
     if on_conflict not in ("error", "skip"):
         raise ValueError("on_conflict must be 'error' or 'skip'")
     key = schemas.key_of(table)
     columns = schemas.columns_of(table)
     rows = rows.select(*columns)
-    check_constraints(rows, table)
+    if not checked:
+        check_constraints(rows, table)
     landed = read_landing(spark, path, table)
     if landed is not None:
         if on_conflict == "error":
