@@ -43,6 +43,7 @@ MART_TABLES = [
 _LANDERS = {
     schemas.CUSTOMERS: staging.land_customers,
     schemas.BILLING: staging.land_billing,
+    schemas.BILLING_REDELIVERY: staging.land_billing,
     schemas.SESSIONS: staging.land_sessions,
 }
 
