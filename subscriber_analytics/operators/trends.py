@@ -255,3 +255,76 @@ def recent_activity_trend(
         F.coalesce(F.col("revenue_recent"), zero).cast(MONEY_SUM).alias("revenue_recent"),
         F.coalesce(F.col("revenue_prior"), zero).cast(MONEY_SUM).alias("revenue_prior"),
     )
+
+
+def usage_by_country_month(sessions: DataFrame, staged_customers: DataFrame) -> DataFrame:
+    """Sessions, megabytes and active customers per month and staged country.
+
+    Sessions are reduced to one row per customer and month before they meet
+    the customer list; sessions of null or unknown customers are left out.
+    """
+    per_customer = (
+        _attributed_started(sessions)
+        .groupBy("customer_id", month_start(F.col("start_time")).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum(F.coalesce(F.col("data_used_mb"), F.lit(0))).alias("_mb"),
+        )
+    )
+    countries = staged_customers.select("customer_id", "country")
+    return (
+        per_customer.join(countries, "customer_id")
+        .groupBy("month", "country")
+        .agg(
+            F.sum("_n").cast("bigint").alias("sessions"),
+            F.sum("_mb").cast(MONEY_SUM).alias("total_mb"),
+            F.count(F.lit(1)).alias("customers"),
+        )
+    )
+
+
+#: Recency bands in days since the last activity: upper bounds and labels.
+RECENCY_BANDS = [(7, "active_7d"), (30, "active_30d"), (90, "lapsing_90d")]
+
+
+def customer_recency(
+    customers: DataFrame,
+    sessions: DataFrame,
+    staged_billing: DataFrame,
+    as_of: dt.datetime,
+) -> DataFrame:
+    """Days since each customer's last session and last payment before ``as_of``.
+
+    ``recency_band`` labels the most recent of the two: within 7 days, within
+    30, within 90, else 'dormant' (also for customers with no activity).
+    """
+    end = F.lit(as_of).cast("timestamp")
+    day = F.lit(as_of.date()).cast("date")
+    last_session = (
+        _attributed_started(sessions)
+        .where(F.col("start_time") < end)
+        .groupBy("customer_id")
+        .agg(F.max("start_time").alias("_s"))
+    )
+    last_payment = (
+        staged_billing.where(F.col("customer_id").isNotNull() & (F.col("transaction_date") < end))
+        .groupBy("customer_id")
+        .agg(F.max("transaction_date").alias("_p"))
+    )
+    out = (
+        customers.select("customer_id")
+        .join(last_session, "customer_id", "left")
+        .join(last_payment, "customer_id", "left")
+    )
+    since_session = F.date_diff(day, F.to_date("_s"))
+    since_payment = F.date_diff(day, F.to_date("_p"))
+    latest = F.least(since_session, since_payment)
+    band = F.lit("dormant")
+    for bound, label in reversed(RECENCY_BANDS):
+        band = F.when(latest <= bound, label).otherwise(band)
+    return out.select(
+        "customer_id",
+        since_session.alias("days_since_session"),
+        since_payment.alias("days_since_payment"),
+        band.alias("recency_band"),
+    )

@@ -481,6 +481,22 @@ def recent_activity_trend(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def usage_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    sessions = staging.parsed_times(drop_order(landed_sessions(spark, folder)))
+    return trends.usage_by_country_month(sessions, staged_customers(spark, folder))
+
+
+def customer_recency(spark: SparkSession, folder: str) -> DataFrame:
+    apply_analytics_conf(spark)
+    return trends.customer_recency(
+        drop_order(landed_customers(spark, folder)),
+        staging.parsed_times(drop_order(landed_sessions(spark, folder))),
+        staged_billing(spark, folder),
+        REPORT_AS_OF_INSTANT,
+    )
+
+
 def top_customers_per_month(spark: SparkSession, folder: str) -> DataFrame:
     apply_analytics_conf(spark)
     return reports.top_per_month(marts.agg_monthly_revenue(staged_billing(spark, folder)))
