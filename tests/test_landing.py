@@ -78,3 +78,18 @@ def test_merge_moves_a_transaction_out_of_an_emptied_month(spark):
     merge.merge_latest(spark, read_export(spark, second, schemas.BILLING_REDELIVERY, delivery=1), path)
     rows = merge.read_staged_billing(spark, path).select("transaction_id", F.col("amount").cast("string")).collect()
     assert sorted(tuple(r) for r in rows) == [(1, "6.00"), (2, "1.00")]
+
+
+def test_month_partitions_prune_reads(spark, sf001):
+    import datetime as dt
+
+    from subscriber_analytics.plans import jobs
+
+    path = tempfile.mkdtemp(prefix="run-months-") + "/stg_billing"
+    merge.write_staged_billing(jobs.staged_billing(spark, sf001), path)
+    one = merge.read_staged_billing(spark, path).where(F.col("month") == F.lit(dt.date(2025, 9, 1)))
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and "(month#" in plan
+    assert one.count() == jobs.staged_billing(spark, sf001).where(
+        F.trunc(F.to_date("transaction_date"), "month") == F.lit(dt.date(2025, 9, 1))
+    ).count()
