@@ -109,17 +109,18 @@ def churn_risk_by_country(churn: DataFrame) -> DataFrame:
 def revenue_concentration(wide: DataFrame, percents=(1, 10, 50)) -> DataFrame:
     """Share of all revenue held by the top 1%, 10% and 50% of customers.
 
-    Customers are ranked once (distributed, see ``dense_position``); each cut
-    is a conditional sum over the ranks, so ties at a cut cannot change the
-    share. Only the customer count comes back to the driver to size the cuts.
+    Customers are ranked once (distributed, see ``dense_position``; the
+    ranked rows are checkpointed), the customer count is read from the ranks,
+    and each cut is a conditional sum over them, so ties at a cut cannot
+    change the share.
     """
-    n = wide.count()
-    cuts = {int(p): (int(p) * n + 99) // 100 for p in percents}
     ranked = dense_position(
         wide.select("customer_id", "total_revenue"),
         [F.col("total_revenue").desc(), F.col("customer_id").asc()],
         "pos",
     )
+    n = ranked.agg(F.max("pos")).first()[0] or 0
+    cuts = {int(p): (int(p) * n + 99) // 100 for p in percents}
     sums = ranked.agg(
         F.sum("total_revenue").alias("all_revenue"),
         *[

@@ -23,8 +23,8 @@ b_latest AS (
 stg_b AS (
   SELECT transaction_id, customer_id, CAST(coalesce(amount, 0) AS DECIMAL(10,2)) AS amount, transaction_date, CAST(date_trunc('month', CAST(CAST(transaction_date AT TIME ZONE 'UTC' AS TIMESTAMP) AS TIMESTAMP)) AS DATE) AS month FROM b_latest
 )
-SELECT c.customer_id, date_diff('day', CAST(s.last_s AS DATE), DATE '2026-07-01') AS days_since_session,
-  date_diff('day', CAST(b.last_p AS DATE), DATE '2026-07-01') AS days_since_payment,
+SELECT c.customer_id, CAST(date_diff('day', CAST(s.last_s AS DATE), DATE '2026-07-01') AS INTEGER) AS days_since_session,
+  CAST(date_diff('day', CAST(b.last_p AS DATE), DATE '2026-07-01') AS INTEGER) AS days_since_payment,
   CASE WHEN least(date_diff('day', CAST(s.last_s AS DATE), DATE '2026-07-01'), date_diff('day', CAST(b.last_p AS DATE), DATE '2026-07-01')) <= 7 THEN 'active_7d'
        WHEN least(date_diff('day', CAST(s.last_s AS DATE), DATE '2026-07-01'), date_diff('day', CAST(b.last_p AS DATE), DATE '2026-07-01')) <= 30 THEN 'active_30d'
        WHEN least(date_diff('day', CAST(s.last_s AS DATE), DATE '2026-07-01'), date_diff('day', CAST(b.last_p AS DATE), DATE '2026-07-01')) <= 90 THEN 'lapsing_90d'
