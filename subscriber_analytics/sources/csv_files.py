@@ -12,7 +12,7 @@ so column order in the file does not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,3 +63,79 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
             c = F.to_timestamp(c, TIMESTAMP_FORMAT)
         cols.append(c.cast(field.dataType).alias(field.name))
     return raw.select(*cols)
+
+
+#: Cell texts that a CSV export uses for a missing value (the defaults of the
+#: tool that wrote the exports); they are read as null.
+CSV_NULL_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>"]
+
+
+class MalformedValue(ValueError):
+    """A CSV cell cannot be read as its declared type."""
+
+
+def _integral(text: Column, lenient: bool) -> Column:
+    """Whole numbers written as '7' or '7.0' become 7; '7.5' is rejected.
+
+    Exports write integer columns that contain gaps as floating text, so the
+    text goes through an exact decimal before the 64-bit cast.
+    """
+    exact = text.try_cast("decimal(38,6)")
+    whole = exact == F.floor(exact)
+    good = F.when(whole, exact.cast("bigint"))
+    if lenient:
+        return good
+    return F.when(text.isNull(), F.lit(None).cast("bigint")).when(
+        whole, exact.cast("bigint")
+    ).otherwise(F.raise_error(F.concat(F.lit("not a whole number: "), text)).cast("bigint"))
+
+
+def read_csv_table(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    delivery: int = 0,
+    null_tokens: list[str] | None = None,
+    lenient: bool = False,
+) -> DataFrame:
+    """Read a headered CSV export by column name, with its delivery order.
+
+    Every cell is read as text; the null tokens become null; whole-number
+    columns accept '7.0'; decimals and instants are cast to the declared
+    types. Delivery order is (file, split start, position in the split):
+    rows of one split are read in file order, and splits are ordered by
+    their start offset, so the order holds however the file is split.
+    ``lenient=True`` turns malformed values into null instead of failing.
+    """
+    tokens = CSV_NULL_TOKENS if null_tokens is None else null_tokens
+    raw = (
+        spark.read.option("header", "true")
+        .option("inferSchema", "false")
+        .option("nullValue", READ_NULL_MARKER)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("escape", '"')
+        .csv(path)
+        .withColumn(
+            "delivery_seq",
+            F.struct(
+                F.lit(delivery).alias("delivery"),
+                F.col("_metadata.file_path").alias("file"),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("row"),
+            ),
+        )
+    )
+    cols = []
+    for field in schema.fields:
+        text = F.col(f"`{field.name}`")
+        text = F.when(text.isin(tokens), F.lit(None).cast("string")).otherwise(text) if tokens else text
+        if isinstance(field.dataType, T.LongType):
+            value = _integral(text, lenient)
+        elif isinstance(field.dataType, T.StringType):
+            value = text
+        else:
+            value = text.try_cast(field.dataType) if lenient else text.cast(field.dataType)
+        cols.append(value.alias(field.name))
+    return raw.select(*cols, "delivery_seq")

@@ -16,15 +16,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from .csv_files import read_csv_table
 
 DELIVERY_SEQ = "delivery_seq"
 
 
 def table_path(folder: str, table: str) -> str:
-    """Location of one exported table inside an export folder."""
+    """Location of one exported table (Parquet) inside an export folder."""
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
+def csv_path(folder: str, table: str) -> str:
+    """Location of one exported table written as CSV inside an export folder."""
+    return f"{folder.rstrip('/')}/{table}.csv"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Pick columns by name, cast to the declared types, put in declared order.
 
@@ -53,9 +65,15 @@ def read_export(
 ) -> DataFrame:
     """Read one raw export with its declared schema and delivery order.
 
-    ``folder/table.parquet`` may be one file or a folder of files.
+    ``folder/table.parquet`` may be one file or a folder of files. When there
+    is no Parquet export but ``folder/table.csv`` exists, the CSV export is
+    read instead (see ``csv_files.read_csv_table``).
     """
-    raw = spark.read.parquet(table_path(folder, table))
+    parquet = table_path(folder, table)
+    if not _exists(spark, parquet) and _exists(spark, csv_path(folder, table)):
+        df = read_csv_table(spark, csv_path(folder, table), schemas.schema_of(table), delivery)
+        return df if with_order else df.drop(DELIVERY_SEQ)
+    raw = spark.read.parquet(parquet)
     if with_order:
         raw = raw.withColumn(DELIVERY_SEQ, delivery_seq(delivery))
     return conform_schema(raw, schemas.schema_of(table))
