@@ -1,4 +1,4 @@
--- agg_arpu: reference result in DuckDB SQL over the raw export tables.
+-- agg_arpu: the expected result, stated in DuckDB SQL over the raw export tables.
 WITH b_raw AS (
   SELECT *, row_number() OVER () AS seq FROM src_billing_transactions
 ),

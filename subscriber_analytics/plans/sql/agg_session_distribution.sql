@@ -1,4 +1,4 @@
--- agg_session_distribution: reference result in DuckDB SQL over the raw export tables.
+-- agg_session_distribution: the expected result, stated in DuckDB SQL over the raw export tables.
 WITH s_raw AS (
   SELECT *, row_number() OVER () AS seq FROM src_network_sessions
 ),

@@ -1,4 +1,4 @@
--- as_run_vs_cleaned_diff: reference result in DuckDB SQL over the raw export tables.
+-- as_run_vs_cleaned_diff: the expected result, stated in DuckDB SQL over the raw export tables.
 WITH c_raw AS (
   SELECT *, row_number() OVER () AS seq FROM src_customers
 ),

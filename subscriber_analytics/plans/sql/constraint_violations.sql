@@ -1,4 +1,4 @@
--- constraint_violations: reference result in DuckDB SQL over the raw export tables.
+-- constraint_violations: the expected result, stated in DuckDB SQL over the raw export tables.
 SELECT 'src_customers' AS table_name, r.rule, r.v AS violations FROM (
   SELECT count(*) - count(DISTINCT customer_id) AS dk, count(*) FILTER (WHERE customer_id IS NULL) AS nk,
          count(*) FILTER (WHERE created_at IS NULL) AS nr FROM src_customers) t,

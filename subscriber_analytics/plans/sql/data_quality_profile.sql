@@ -1,4 +1,4 @@
--- data_quality_profile: reference result in DuckDB SQL over the raw export tables.
+-- data_quality_profile: the expected result, stated in DuckDB SQL over the raw export tables.
 SELECT 'src_customers' AS table_name, 'customer_id' AS column_name, count(*) AS rows, count(*) FILTER (WHERE customer_id IS NULL) AS null_count, count(DISTINCT customer_id) AS distinct_values FROM src_customers
 UNION ALL
 SELECT 'src_customers' AS table_name, 'name' AS column_name, count(*) AS rows, count(*) FILTER (WHERE name IS NULL) AS null_count, count(DISTINCT name) AS distinct_values FROM src_customers

@@ -1,4 +1,4 @@
--- duplicate_summary: reference result in DuckDB SQL over the raw export tables.
+-- duplicate_summary: the expected result, stated in DuckDB SQL over the raw export tables.
 SELECT 'src_customers' AS table_name, CAST(sum(copies) AS BIGINT) AS rows, count(customer_id) AS distinct_keys,
   CAST(sum(copies) - count(customer_id) AS BIGINT) AS extra_rows, CAST(sum(copies) - sum(versions) AS BIGINT) AS exact_copies,
   count(*) FILTER (WHERE versions > 1) AS conflicting_keys

@@ -1,4 +1,4 @@
--- recent_activity_trend: reference result in DuckDB SQL over the raw export tables.
+-- recent_activity_trend: the expected result, stated in DuckDB SQL over the raw export tables.
 WITH ids AS (
   SELECT DISTINCT customer_id FROM src_customers WHERE customer_id IS NOT NULL
 ),

@@ -1,4 +1,4 @@
-"""Result comparison helpers: DuckDB reference SQL against Spark results."""
+"""Result comparison helpers: DuckDB expected SQL against Spark results."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ SQL_DIR = Path(__file__).resolve().parents[1] / "subscriber_analytics" / "plans"
 RAW_TABLES = ["src_customers", "src_billing_transactions", "src_billing_redelivery", "src_network_sessions"]
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
@@ -54,9 +54,9 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(norm(x) for x in r) for r in df.collect()]
 
 
-def assert_same(spark_result, reference, ordered: bool = False):
+def assert_same(spark_result, expected, ordered: bool = False):
     s_cols, s_rows = spark_result
-    d_cols, d_rows = reference
+    d_cols, d_rows = expected
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
     if ordered:
         assert s_rows == d_rows
@@ -64,4 +64,4 @@ def assert_same(spark_result, reference, ordered: bool = False):
     cs, cd = Counter(s_rows), Counter(d_rows)
     only_s = list((cs - cd).elements())[:5]
     only_d = list((cd - cs).elements())[:5]
-    assert cs == cd, f"{len(s_rows)} vs {len(d_rows)} rows; only spark: {only_s}; only reference: {only_d}"
+    assert cs == cd, f"{len(s_rows)} vs {len(d_rows)} rows; only spark: {only_s}; only expected: {only_d}"

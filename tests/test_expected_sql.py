@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the SQL's rows.
+"""Every job with expected SQL returns exactly the SQL's rows.
 
 Run on the sf0.01 tables and on the odd tables (nulls, repeated rows and
 repeated keys).
@@ -10,7 +10,7 @@ import pytest
 
 from subscriber_analytics.plans import jobs
 
-from .compare import SQL_DIR, assert_same, duck_rows, reference_sql, spark_rows
+from .compare import SQL_DIR, assert_same, duck_rows, expected_sql, spark_rows
 
 # Job function per query name where the two differ.
 JOB_FOR = {"standardize_currency": jobs.standardize_currency_map}
@@ -24,9 +24,9 @@ def job(name: str):
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference(spark, name, folder_name):
+def test_matches_expected_sql(spark, name, folder_name):
     from .conftest import data_dir
 
     folder = f"{data_dir()}/{folder_name}"
     result = job(name)(spark, folder)
-    assert_same(spark_rows(result), duck_rows(folder, reference_sql(name)), ordered=name in ORDERED)
+    assert_same(spark_rows(result), duck_rows(folder, expected_sql(name)), ordered=name in ORDERED)

@@ -18,7 +18,7 @@ from subscriber_analytics.sources.landing import (
     read_landing,
 )
 
-from .compare import assert_same, duck_rows, reference_sql, spark_rows
+from .compare import assert_same, duck_rows, expected_sql, spark_rows
 from .exports import money, ts, write_exports
 
 
@@ -57,14 +57,14 @@ def test_duplicate_keys_refused_by_generic_append(spark):
         append_to_landing(spark, rows, tempfile.mkdtemp(prefix="run-") + "/t", schemas.BILLING)
 
 
-def test_merge_is_idempotent_and_matches_reference(spark, sf001):
+def test_merge_is_idempotent_and_matches_expected_sql(spark, sf001):
     path = tempfile.mkdtemp(prefix="run-merge-") + "/stg_billing"
     merge.merge_latest(spark, read_export(spark, sf001, schemas.BILLING), path)
     second = read_export(spark, sf001, schemas.BILLING_REDELIVERY, delivery=1)
     merge.merge_latest(spark, second, path)
     merge.merge_latest(spark, second, path)
     got = merge.read_staged_billing(spark, path).select(*merge.STAGED_COLUMNS)
-    assert_same(spark_rows(got), duck_rows(sf001, reference_sql("billing_upsert_latest")))
+    assert_same(spark_rows(got), duck_rows(sf001, expected_sql("billing_upsert_latest")))
 
 
 def test_merge_moves_a_transaction_out_of_an_emptied_month(spark):

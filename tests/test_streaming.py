@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from subscriber_analytics.plans import jobs
 from subscriber_analytics.streaming import jobs as streams
 
-from .compare import assert_same, duck_rows, reference_sql, spark_rows
+from .compare import assert_same, duck_rows, expected_sql, spark_rows
 
 
 def split_export(src_folder: str, table: str, parts: int, dst: str) -> list[str]:
@@ -45,7 +45,7 @@ def test_landing_stream_survives_stop_restart_and_replay(spark, sf001):
     commits = sorted(os.listdir(f"{root}/out/checkpoints/landing_sessions/commits"), key=lambda x: (len(x), x))
     os.remove(f"{root}/out/checkpoints/landing_sessions/commits/{commits[-1]}")
     got = streams.landing_ingest(spark, folder, f"{root}/out", max_files_per_trigger=1)
-    assert_same(spark_rows(got), duck_rows(sf001, reference_sql("stream_landing_ingest")))
+    assert_same(spark_rows(got), duck_rows(sf001, expected_sql("stream_landing_ingest")))
 
 
 def test_usage_stream_over_several_batches(spark, sf001):
@@ -56,7 +56,7 @@ def test_usage_stream_over_several_batches(spark, sf001):
     got = streams.session_usage(spark, f"{root}/exports", f"{root}/out", max_files_per_trigger=1)
     assert_same(spark_rows(got), spark_rows(jobs.agg_user_usage(spark, sf001)))
     hourly = streams.hourly_sessions(spark, f"{root}/exports", f"{root}/out2", max_files_per_trigger=1)
-    assert_same(spark_rows(hourly), duck_rows(sf001, reference_sql("stream_hourly_sessions")))
+    assert_same(spark_rows(hourly), duck_rows(sf001, expected_sql("stream_hourly_sessions")))
 
 
 def test_billing_upsert_stream_matches_batch_merge(spark, sf001):
@@ -66,4 +66,4 @@ def test_billing_upsert_stream_matches_batch_merge(spark, sf001):
         os.makedirs(f"{folder}/{table}.parquet")
         split_export(sf001, table, parts, f"{folder}/{table}.parquet")
     got = streams.billing_upsert(spark, folder, f"{root}/out", max_files_per_trigger=1)
-    assert_same(spark_rows(got), duck_rows(sf001, reference_sql("billing_upsert_latest")))
+    assert_same(spark_rows(got), duck_rows(sf001, expected_sql("billing_upsert_latest")))
