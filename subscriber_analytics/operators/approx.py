@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..config import shared_dir
 from ..functions import month_start
 
 QUANTILE_ACCURACY = 10_000
@@ -46,8 +47,12 @@ def distinct_customers_per_month(sessions: DataFrame, rsd: float = DISTINCT_RSD,
     Months whose estimate is under ``exact_below`` are recounted exactly; the
     recount touches only those months' sessions.
     """
-    rows = sessions.where(F.col("customer_id").isNotNull() & F.col("start_time").isNotNull()).select(
-        month_start(F.col("start_time")).alias("month"), "customer_id"
+    shared_dir(sessions.sparkSession)
+    # Read twice (estimate, then the exact recount), so cut the lineage once.
+    rows = (
+        sessions.where(F.col("customer_id").isNotNull() & F.col("start_time").isNotNull())
+        .select(month_start(F.col("start_time")).alias("month"), "customer_id")
+        .checkpoint(eager=True)
     )
     est = rows.groupBy("month").agg(
         F.count(F.lit(1)).alias("sessions"),
@@ -84,7 +89,9 @@ def heavy_hitters(sessions: DataFrame, share: float = 0.01, slack: float = 0.001
     candidates are then counted exactly, so the output is exact and no
     customer below the cut appears.
     """
-    rows = sessions.where(F.col("customer_id").isNotNull()).select("customer_id")
+    shared_dir(sessions.sparkSession)
+    # Read three times (summary, total, recount), so cut the lineage once.
+    rows = sessions.where(F.col("customer_id").isNotNull()).select("customer_id").checkpoint(eager=True)
     candidates = rows.freqItems(["customer_id"], support=share - slack).collect()[0][0]
     spark = sessions.sparkSession
     cand = spark.createDataFrame([(int(c),) for c in candidates], "customer_id bigint")

@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import shared_dir
 from ..functions import churn_label, month_start
 from ..functions.labels import GRACE_DAYS
 from .trends import MONEY_SUM, recent_activity_trend
@@ -166,6 +167,11 @@ def churn_propensity(
     hash-chosen share of customers out of training for evaluation.
     """
     never = 10 * 365
+    shared_dir(customers.sparkSession)
+    # Training and scoring read the same facts several times; cut the lineage once.
+    customers = customers.select("customer_id", "created_at").checkpoint(eager=True)
+    sessions = sessions.select("customer_id", "start_time", "data_used_mb").checkpoint(eager=True)
+    staged_billing = staged_billing.select("customer_id", "amount", "transaction_date").checkpoint(eager=True)
     train = churn_training_set(customers, sessions, staged_billing, as_of, horizon_days)
     train = _numeric(train, never, keep=("label",))
     if train_fraction < 1.0:
@@ -251,8 +257,12 @@ def usage_anomalies(
     Medians come from mergeable quantile sketches, so a busy customer is
     summarised inside each task before the shuffle.
     """
-    timed = staged_sessions.where(F.col("session_duration_sec") > 0).withColumn(
-        "_rate", F.col("data_used_mb").cast("double") / F.col("session_duration_sec")
+    shared_dir(staged_sessions.sparkSession)
+    # Read three times (overall median, per-customer medians, scoring).
+    timed = (
+        staged_sessions.where(F.col("session_duration_sec") > 0)
+        .withColumn("_rate", F.col("data_used_mb").cast("double") / F.col("session_duration_sec"))
+        .checkpoint(eager=True)
     )
     overall = timed.agg(F.percentile_approx("_rate", 0.5, accuracy).alias("_global")).first()["_global"]
     per_customer = (

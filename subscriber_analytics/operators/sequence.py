@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import shared_dir
 from ..functions import parse_wallclock
 from ..functions.time import whole_seconds_between
 from ..sources.exports import DELIVERY_SEQ
@@ -36,24 +37,33 @@ def late_session_arrivals(
     """Sessions that arrive more than ``late_after_sec`` after a later-starting one.
 
     ``seen_before`` is the greatest start among sessions delivered earlier.
+    The de-duplicated rows feed both the block maxima and the in-block
+    window, so they are checkpointed once (reliably, in the shared folder)
+    instead of being read and de-duplicated twice.
     """
+    shared_dir(landed_sessions.sparkSession)
     seq = F.col(DELIVERY_SEQ)
-    rows = landed_sessions.select(
-        "session_id",
-        parse_wallclock(F.col("start_time")).alias("start_time"),
-        DELIVERY_SEQ,
-    ).where(F.col("start_time").isNotNull())
     block = F.struct(
         seq["delivery"].alias("d"),
         seq["file"].alias("f"),
         F.floor(seq["row"] / F.lit(block_rows)).alias("b"),
     )
-    rows = rows.withColumn("_block", block)
+    rows = (
+        landed_sessions.select(
+            "session_id",
+            parse_wallclock(F.col("start_time")).alias("start_time"),
+            DELIVERY_SEQ,
+        )
+        .where(F.col("start_time").isNotNull())
+        .withColumn("_block", block)
+        .checkpoint(eager=True)
+    )
+    inside = Window.partitionBy("_block").orderBy(DELIVERY_SEQ).rowsBetween(Window.unboundedPreceding, -1)
+    running = rows.withColumn("_inside", F.max("start_time").over(inside))
     blocks = rows.groupBy("_block").agg(F.max("start_time").alias("_block_max"))
     earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = blocks.select("_block", F.max("_block_max").over(earlier_blocks).alias("_carry"))
-    inside = Window.partitionBy("_block").orderBy(DELIVERY_SEQ).rowsBetween(Window.unboundedPreceding, -1)
-    seen = rows.withColumn("_inside", F.max("start_time").over(inside)).join(carried, "_block")
+    seen = running.join(carried, "_block")
     seen_before = F.greatest(F.col("_inside"), F.col("_carry"))
     late = seen.withColumn("seen_before", seen_before).where(
         F.unix_micros("seen_before") - F.unix_micros("start_time") > late_after_sec * 1_000_000
@@ -86,8 +96,11 @@ def session_overlap_counts(
 
     Both counts are running counts over start and end events ordered in time,
     computed per (customer, hour) block plus a carried count from earlier
-    blocks, so the busiest customer is spread over its active hours.
+    blocks, so the busiest customer is spread over its active hours. The
+    valid sessions feed both the block summaries and the block windows, so
+    they are checkpointed once rather than read and de-duplicated twice.
     """
+    shared_dir(landed_sessions.sparkSession)
     s = landed_sessions.select(
         "session_id",
         "customer_id",
@@ -98,19 +111,30 @@ def session_overlap_counts(
         & F.col("s").isNotNull()
         & F.col("e").isNotNull()
         & (F.col("e") > F.col("s"))
+    ).checkpoint(eager=True)
+    # Every session gives a start event (kind 1) and an end event (kind 0),
+    # emitted in one pass. At the same instant an end sorts first, so a
+    # session starting exactly when another ends does not count.
+    both = F.explode(
+        F.array(
+            F.struct(F.col("s").alias("t"), F.lit(1).alias("kind"), F.col("e").alias("end_of_start")),
+            F.struct(F.col("e").alias("t"), F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("end_of_start")),
+        )
     )
-    # kind 0 = end event, 1 = start event: at the same instant an end sorts
-    # first, so a session starting exactly when another ends does not count.
-    starts = s.select(
-        "customer_id", "session_id", F.col("s").alias("t"), F.lit(1).alias("kind"), F.col("e").alias("end_of_start")
+    events = (
+        s.select("customer_id", "session_id", both.alias("ev"))
+        .select("customer_id", "session_id", "ev.t", "ev.kind", "ev.end_of_start")
+        .withColumn("blk", _block_of(F.col("t"), block_micros))
     )
-    ends = s.select(
-        "customer_id", "session_id", F.col("e").alias("t"), F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("end_of_start")
+    ordered = Window.partitionBy("customer_id", "blk").orderBy("t", "kind", "session_id")
+    running = events.withColumn(
+        "_starts_so_far", F.sum("kind").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn(
+        "_prev_max_end", F.max("end_of_start").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     )
-    events = starts.unionByName(ends).withColumn("blk", _block_of(F.col("t"), block_micros))
-
+    # Block summaries: a partial aggregate leaves one row per block and task.
     blocks = events.groupBy("customer_id", "blk").agg(
-        F.count(F.when(F.col("kind") == 1, 1)).alias("_starts"),
+        F.sum("kind").alias("_starts"),
         F.max("end_of_start").alias("_max_end"),
     )
     earlier = Window.partitionBy("customer_id").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
@@ -120,13 +144,6 @@ def session_overlap_counts(
         F.coalesce(F.sum("_starts").over(earlier), F.lit(0)).alias("_starts_before"),
         F.max("_max_end").over(earlier).alias("_end_before"),
     )
-
-    ordered = Window.partitionBy("customer_id", "blk").orderBy("t", "kind", "session_id")
-    running = events.withColumn(
-        "_starts_so_far", F.sum("kind").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn(
-        "_prev_max_end", F.max("end_of_start").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    )
     counted = running.join(carried, ["customer_id", "blk"]).select(
         "customer_id",
         "session_id",
