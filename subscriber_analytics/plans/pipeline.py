@@ -68,16 +68,17 @@ def ingest_table(
     table: str,
     landing_path: str,
     on_conflict: str = "error",
-) -> DataFrame:
+) -> int:
     """Land one export: first row per key, currency standardised for billing.
 
-    The raw rows are checked for null keys and null required timestamps
+    Returns the number of rows read. The raw rows are checked for null keys and null required timestamps
     first; keep-first then guarantees one row per key.
     """
     raw = read_export(spark, export_folder, table)
-    check_required(raw, table)
+    rows_read = check_required(raw, table)
     landed = _LANDERS[table](raw)
-    return append_to_landing(spark, landed, landing_path, table, on_conflict, checked=True)
+    append_to_landing(spark, landed, landing_path, table, on_conflict, checked=True)
+    return rows_read
 
 
 def ingest_sources(
@@ -95,8 +96,7 @@ def ingest_sources(
     apply_analytics_conf(spark)
     rows = []
     for table in tables:
-        ingest_table(spark, export_folder, table, layout.landing(table), on_conflict)
-        read = read_export(spark, export_folder, table, with_order=False).count()
+        read = ingest_table(spark, export_folder, table, layout.landing(table), on_conflict)
         loaded = read_landing(spark, layout.landing(table), table).count()
         rows.append((table, read, loaded, read - loaded))
     return spark.createDataFrame(
@@ -111,12 +111,10 @@ def stage_source_copies(spark: SparkSession, layout: RunLayout) -> DataFrame:
         "stg_billing": schemas.BILLING,
         "stg_sessions": schemas.SESSIONS,
     }
-    rows = []
     for target, source in copies.items():
         landed = read_landing(spark, layout.landing(source), source)
         overwrite_table(landed, layout.staging(target))
-        rows.append((target, spark.read.parquet(layout.staging(target)).count()))
-    return spark.createDataFrame(rows, "table_name string, rows_copied bigint")
+    return table_row_counts(spark, {t: layout.staging(t) for t in copies}, "rows_copied")
 
 
 def stage_cleaned(spark: SparkSession, export_folder: str, layout: RunLayout) -> None:
@@ -180,8 +178,18 @@ def build_marts(spark: SparkSession, layout: RunLayout) -> DataFrame:
     use = mart("agg_user_usage").join(mart("agg_session_distribution"), "customer_id", "full")
     overwrite_table(wide_from_rollups(customers, revenue, use), layout.mart("dw_user_analytics"))
 
-    counts = [(t, spark.read.parquet(layout.mart(t)).count()) for t in MART_TABLES]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return table_row_counts(spark, {t: layout.mart(t) for t in MART_TABLES}, "row_count")
+
+
+def table_row_counts(spark: SparkSession, paths: dict[str, str], column: str) -> DataFrame:
+    """Row count of each written table, counted in one job."""
+    parts = [spark.read.parquet(p).select(F.lit(name).alias("table_name")) for name, p in paths.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    counted = {r["table_name"]: r["n"] for r in union.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = [(name, counted.get(name, 0)) for name in paths]
+    return spark.createDataFrame(rows, f"table_name string, {column} bigint")
 
 
 def full_run(

@@ -64,22 +64,25 @@ def check_constraints(df: DataFrame, table: str) -> None:
         raise ConstraintViolation(f"{table}: {detail}")
 
 
-def check_required(df: DataFrame, table: str) -> None:
+def check_required(df: DataFrame, table: str) -> int:
     """Raise before writing when a key or a required timestamp is null.
 
-    One scan of two columns and no shuffle. Rows reduced to one per key by
-    keep-first need no uniqueness check, so loads use this cheaper check.
+    One scan of two columns and no shuffle; returns the row count. Rows
+    reduced to one per key by keep-first need no uniqueness check, so loads
+    use this cheaper check.
     """
     key = schemas.key_of(table)
     required = schemas.required_of(table)
-    aggs = [F.count(F.when(F.col(key).isNull(), 1)).alias("null_key")]
+    aggs = [F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col(key).isNull(), 1)).alias("null_key")]
     if required:
         aggs.append(F.count(F.when(F.col(required).isNull(), 1)).alias("null_required"))
     counts = df.agg(*aggs).first().asDict()
+    rows = counts.pop("rows")
     broken = {rule: n for rule, n in counts.items() if n}
     if broken:
         detail = ", ".join(f"{rule}={n}" for rule, n in broken.items())
         raise ConstraintViolation(f"{table}: {detail}")
+    return rows
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
