@@ -42,3 +42,23 @@ def test_wide_scan_prunes_unused_columns(spark, sf001):
 def test_no_single_partition_window_over_facts(spark, sf001, name):
     text = plan_text(getattr(jobs, name)(spark, sf001))
     assert "SinglePartition" not in text
+
+
+@pytest.mark.parametrize("name", ["dedup_keep_first", "dedup_keep_latest"])
+def test_dedup_limits_each_key_before_the_shuffle(spark, sf001, name):
+    """A key repeated many times sends at most one row per map task."""
+    text = plan_text(getattr(jobs, name)(spark, sf001))
+    assert "WindowGroupLimit" in text and "Partial" in text and "Final" in text
+
+
+def test_filters_and_columns_reach_the_scan(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from subscriber_analytics.sources.exports import read_export
+
+    df = read_export(spark, sf001, "src_billing_transactions", with_order=False).where(
+        F.col("customer_id") == 4100000001
+    ).select("amount")
+    text = plan_text(df)
+    assert "PushedFilters: [IsNotNull(customer_id), EqualTo(customer_id,4100000001)]" in text
+    assert "ReadSchema: struct<customer_id:bigint,amount:decimal(10,2)>" in text
