@@ -89,16 +89,17 @@ def session_overlap_counts(
     Sort a customer's sessions by (start, session_id). For session i,
     ``rank_i`` counts sessions at or before it and ``C_i`` counts sessions that
     start strictly before its end; every later session that starts before i
-    ends overlaps i, so i has ``C_i - rank_i`` partners after it. Summing gives
-    the unordered pairs without listing any. Session i also overlaps an
-    earlier session exactly when the greatest end among earlier sessions is
-    after its start.
-
-    Both counts are running counts over start and end events ordered in time,
-    computed per (customer, hour) block plus a carried count from earlier
-    blocks, so the busiest customer is spread over its active hours. The
-    valid sessions feed both the block summaries and the block windows, so
-    they are checkpointed once rather than read and de-duplicated twice.
+    ends overlaps i, so i has ``C_i - rank_i`` partners after it. Summing over
+    end events minus start events gives the unordered pairs without listing
+    any. Session i is in a pair when the next session's start is before its
+    end, or when the greatest end among earlier sessions is after its start.
+
+    All of these are running values over start and end events ordered in
+    time, computed per (customer, hour) block plus values carried from the
+    neighbouring blocks, so the busiest customer is spread over its active
+    hours. The valid sessions feed both the block summaries and the block
+    windows, so they are checkpointed once rather than read and
+    de-duplicated twice.
     """
     shared_dir(landed_sessions.sparkSession)
     s = landed_sessions.select(
@@ -126,45 +127,43 @@ def session_overlap_counts(
         .select("customer_id", "session_id", "ev.t", "ev.kind", "ev.end_of_start")
         .withColumn("blk", _block_of(F.col("t"), block_micros))
     )
+    start_time = F.when(F.col("kind") == 1, F.col("t"))
     ordered = Window.partitionBy("customer_id", "blk").orderBy("t", "kind", "session_id")
-    running = events.withColumn(
-        "_starts_so_far", F.sum("kind").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn(
-        "_prev_max_end", F.max("end_of_start").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    running = (
+        events.withColumn("_starts_so_far", F.sum("kind").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_prev_max_end", F.max("end_of_start").over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_next_start", F.min(start_time).over(ordered.rowsBetween(1, Window.unboundedFollowing)))
     )
     # Block summaries: a partial aggregate leaves one row per block and task.
     blocks = events.groupBy("customer_id", "blk").agg(
         F.sum("kind").alias("_starts"),
         F.max("end_of_start").alias("_max_end"),
+        F.min(start_time).alias("_first_start"),
     )
-    earlier = Window.partitionBy("customer_id").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    by_block = Window.partitionBy("customer_id").orderBy("blk")
     carried = blocks.select(
         "customer_id",
         "blk",
-        F.coalesce(F.sum("_starts").over(earlier), F.lit(0)).alias("_starts_before"),
-        F.max("_max_end").over(earlier).alias("_end_before"),
+        F.coalesce(F.sum("_starts").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_starts_before"
+        ),
+        F.max("_max_end").over(by_block.rowsBetween(Window.unboundedPreceding, -1)).alias("_end_before"),
+        F.min("_first_start").over(by_block.rowsBetween(1, Window.unboundedFollowing)).alias("_start_after"),
     )
-    counted = running.join(carried, ["customer_id", "blk"]).select(
-        "customer_id",
-        "session_id",
-        "kind",
-        (F.col("_starts_so_far") + F.col("_starts_before")).alias("_count"),
-        F.greatest(F.col("_prev_max_end"), F.col("_end_before")).alias("_earlier_end"),
-        F.col("t"),
-    )
-    per_session = counted.groupBy("customer_id", "session_id").agg(
-        (
-            F.sum(F.when(F.col("kind") == 0, F.col("_count")))
-            - F.sum(F.when(F.col("kind") == 1, F.col("_count")))
-        ).alias("_later_partners"),
-        F.max(F.when(F.col("kind") == 1, F.col("_earlier_end") > F.col("t"))).alias("_overlaps_earlier"),
-    )
-    in_pair = (F.col("_later_partners") > 0) | F.coalesce(F.col("_overlaps_earlier"), F.lit(False))
+    counted = running.join(carried, ["customer_id", "blk"])
+    count = F.col("_starts_so_far") + F.col("_starts_before")
+    earlier_end = F.greatest(F.col("_prev_max_end"), F.col("_end_before"))
+    next_start = F.coalesce(F.col("_next_start"), F.col("_start_after"))
+    in_pair = (next_start < F.col("end_of_start")) | (earlier_end > F.col("t"))
     return (
-        per_session.groupBy("customer_id")
+        counted.groupBy("customer_id")
         .agg(
-            F.sum("_later_partners").cast("bigint").alias("overlapping_pairs"),
-            F.count(F.when(in_pair, 1)).alias("overlapping_sessions"),
+            (F.sum(F.when(F.col("kind") == 0, count)) - F.sum(F.when(F.col("kind") == 1, count)))
+            .cast("bigint")
+            .alias("overlapping_pairs"),
+            F.count(F.when((F.col("kind") == 1) & F.coalesce(in_pair, F.lit(False)), 1)).alias(
+                "overlapping_sessions"
+            ),
         )
         .where("overlapping_pairs > 0")
     )
