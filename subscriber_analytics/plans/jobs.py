@@ -46,30 +46,37 @@ def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def landed_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers as landed: the first delivered row per customer_id."""
     return staging.land_customers(read_export(spark, folder, schemas.CUSTOMERS))
 
 
 def landed_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing as landed: the first delivered row per transaction_id, currency standardised."""
     return staging.land_billing(read_export(spark, folder, schemas.BILLING))
 
 
 def landed_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions as landed: the first delivered row per session_id, times still text."""
     return staging.land_sessions(read_export(spark, folder, schemas.SESSIONS))
 
 
 def staged_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned customers: title-cased names, lower-cased emails, default country."""
     return staging.stage_customers(landed_customers(spark, folder))
 
 
 def staged_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned billing: latest version per transaction, null amount as 0."""
     return staging.stage_billing(read_export(spark, folder, schemas.BILLING))
 
 
 def staged_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned sessions: parsed times, null megabytes as 0, whole-second durations."""
     return staging.stage_sessions(landed_sessions(spark, folder))
 
 
 def bucketed_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned sessions labelled short, medium or long."""
     return staging.session_buckets(staged_sessions(spark, folder))
 
 
@@ -109,6 +116,7 @@ def full_run_cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the three exports (first row per key) and report rows read, loaded and dropped."""
     layout = _start(spark, "ingest")
     return pipeline.ingest_sources(spark, folder, layout)
 
@@ -120,18 +128,22 @@ def _ingest_one(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def ingest_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the customer export, first row per customer_id, values unchanged."""
     return _ingest_one(spark, folder, schemas.CUSTOMERS)
 
 
 def ingest_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the billing export, first row per transaction_id, currency standardised."""
     return _ingest_one(spark, folder, schemas.BILLING)
 
 
 def ingest_network_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the session export in the declared column order, first row per session_id."""
     return _ingest_one(spark, folder, schemas.SESSIONS)
 
 
 def stage_source_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the landing tables to staging, replacing it whole, and report rows copied."""
     layout = _start(spark, "stage-copies")
     pipeline.ingest_sources(spark, folder, layout)
     pipeline.stage_source_copies(spark, layout)
@@ -140,6 +152,7 @@ def stage_source_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the six marts and the wide table from the staged copies; report row counts."""
     layout = _start(spark, "build-marts")
     pipeline.ingest_sources(spark, folder, layout)
     pipeline.stage_source_copies(spark, layout)
@@ -147,11 +160,13 @@ def build_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The session export with the declared column order and types, matched by name."""
     apply_analytics_conf(spark)
     return read_export(spark, folder, schemas.SESSIONS, with_order=False)
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the declared landing constraints in every raw export, per rule."""
     apply_analytics_conf(spark)
     tables = [schemas.CUSTOMERS, schemas.BILLING, schemas.BILLING_REDELIVERY, schemas.SESSIONS]
     out = None
@@ -162,6 +177,7 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standardize_currency_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw currency spelling with its standardised code and row count."""
     apply_analytics_conf(spark)
     raw = read_export(spark, folder, schemas.BILLING, with_order=False)
     return raw.groupBy(F.col("currency").alias("raw_currency")).agg(
@@ -170,66 +186,78 @@ def standardize_currency_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
+    """One whole row per customer: the first delivered."""
     apply_analytics_conf(spark)
     return drop_order(landed_customers(spark, folder))
 
 
 def dedup_keep_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of every billing transaction (ties to the first delivered)."""
     apply_analytics_conf(spark)
     return drop_order(staging.latest_billing(read_export(spark, folder, schemas.BILLING)))
 
 
 def stg_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return staged billing."""
     layout = _start(spark, "stg-billing")
     return _materialize(spark, staged_billing(spark, folder), layout.staging("stg_billing"))
 
 
 def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return staged customers."""
     layout = _start(spark, "stg-customers")
     return _materialize(spark, staged_customers(spark, folder), layout.staging("stg_customers"))
 
 
 def stg_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return staged sessions."""
     layout = _start(spark, "stg-sessions")
     return _materialize(spark, staged_sessions(spark, folder), layout.staging("stg_sessions"))
 
 
 def session_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return every session with its duration and type."""
     layout = _start(spark, "session-buckets")
     return _materialize(spark, bucketed_sessions(spark, folder), layout.mart("session_buckets"))
 
 
 def agg_user_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return revenue and transaction count per customer."""
     layout = _start(spark, "agg-user-revenue")
     df = marts.agg_user_revenue(staged_billing(spark, folder))
     return _materialize(spark, df, layout.mart("agg_user_revenue"))
 
 
 def agg_user_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return data volume, mean duration and session count per customer."""
     layout = _start(spark, "agg-user-usage")
     df = marts.agg_user_usage(staged_sessions(spark, folder))
     return _materialize(spark, df, layout.mart("agg_user_usage"))
 
 
 def agg_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return revenue and transactions per customer and month."""
     layout = _start(spark, "agg-monthly-revenue")
     df = marts.agg_monthly_revenue(staged_billing(spark, folder))
     return _materialize(spark, df, layout.mart("agg_monthly_revenue"))
 
 
 def agg_arpu(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return revenue per active month for every customer."""
     layout = _start(spark, "agg-arpu")
     df = marts.agg_arpu(staged_billing(spark, folder))
     return _materialize(spark, df, layout.mart("agg_arpu"))
 
 
 def agg_session_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return each customer's short, medium and long session counts."""
     layout = _start(spark, "agg-session-distribution")
     df = marts.agg_session_distribution(bucketed_sessions(spark, folder))
     return _materialize(spark, df, layout.mart("agg_session_distribution"))
 
 
 def dw_user_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the cleaned wide customer table."""
     layout = _start(spark, "dw-user-analytics")
     return _materialize(spark, cleaned_wide(spark, folder), layout.mart("dw_user_analytics"))
 
@@ -238,43 +266,53 @@ def dw_user_analytics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers with the highest revenue."""
     return reports.top_customers(cleaned_wide(spark, folder))
 
 
 def customer_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer labelled High, Mid or Low Value by revenue."""
     return reports.customer_segmentation(cleaned_wide(spark, folder))
 
 
 def churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer flagged High Risk or Active by sessions and revenue."""
     return reports.churn_risk(cleaned_wide(spark, folder))
 
 
 def churn_risk_grace(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn risk that never flags accounts 30 days old or younger."""
     wide = cleaned_wide(spark, folder)
     return reports.churn_risk_grace(wide, staged_customers(spark, folder), REPORT_AS_OF)
 
 
 def revenue_usage_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Heavy data users paying little, heaviest first."""
     return reports.revenue_usage_mismatch(cleaned_wide(spark, folder))
 
 
 def data_usage_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer ranked by data used, heaviest first."""
     return reports.data_usage_ranking(cleaned_wide(spark, folder))
 
 
 def top_data_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers who used the most data."""
     return reports.top_data_users(cleaned_wide(spark, folder))
 
 
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, revenue, mean ARPU and mean sessions per value segment."""
     return reports.segment_summary(cleaned_wide(spark, folder))
 
 
 def churn_risk_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn-risk and active customers per staged country."""
     return reports.churn_risk_by_country(reports.churn_risk(cleaned_wide(spark, folder)))
 
 
 def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of revenue held by the top 1%, 10% and 50% of customers."""
     return reports.revenue_concentration(cleaned_wide(spark, folder))
 
 
@@ -286,6 +324,7 @@ RAW_TABLES = [schemas.CUSTOMERS, schemas.BILLING, schemas.BILLING_REDELIVERY, sc
 
 
 def duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated keys, exact copies and conflicting keys per raw export."""
     apply_analytics_conf(spark)
     out = None
     for table in RAW_TABLES:
@@ -296,6 +335,7 @@ def duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null and distinct counts for every column of every raw export."""
     apply_analytics_conf(spark)
     out = None
     for table in RAW_TABLES:
@@ -305,11 +345,13 @@ def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers exported with differing attributes, and the version kept."""
     apply_analytics_conf(spark)
     return quality.customer_attribute_conflicts(read_export(spark, folder, schemas.CUSTOMERS))
 
 
 def conflicting_billing_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions delivered with differing values, and whether keep-first agrees with keep-latest."""
     apply_analytics_conf(spark)
     return quality.conflicting_billing_retries(read_export(spark, folder, schemas.BILLING))
 
@@ -319,11 +361,13 @@ def _all_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged transactions of null or unknown customers."""
     apply_analytics_conf(spark)
     return quality.orphan_billing(staged_billing(spark, folder), _all_customers(spark, folder))
 
 
 def orphan_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed sessions of null or unknown customers."""
     apply_analytics_conf(spark)
     return quality.orphan_sessions(drop_order(landed_sessions(spark, folder)), _all_customers(spark, folder))
 
@@ -343,21 +387,25 @@ def quarantine_invalid_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def currency_revenue_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed amounts per standardised currency, showing that sums mix currencies."""
     apply_analytics_conf(spark)
     return quality.currency_revenue_mix(landed_billing(spark, folder))
 
 
 def email_domain_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per email domain, case-insensitively."""
     apply_analytics_conf(spark)
     return quality.email_domain_summary(landed_customers(spark, folder))
 
 
 def late_session_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions delivered more than an hour after a later-starting session."""
     apply_analytics_conf(spark)
     return sequence.late_session_arrivals(landed_sessions(spark, folder))
 
 
 def session_overlap_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer, overlapping session pairs and sessions in a pair."""
     apply_analytics_conf(spark)
     return sequence.session_overlap_counts(landed_sessions(spark, folder))
 
@@ -416,62 +464,75 @@ def consistency_checks(spark: SparkSession, layout: pipeline.RunLayout) -> DataF
 
 
 def monthly_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Company revenue, transactions and paying customers per month."""
     apply_analytics_conf(spark)
     return trends.monthly_revenue_trend(staged_billing(spark, folder))
 
 
 def monthly_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue of known customers per staged country."""
     apply_analytics_conf(spark)
     return trends.monthly_revenue_by_country(staged_billing(spark, folder), staged_customers(spark, folder))
 
 
 def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers active per month through sessions, billing, or either."""
     apply_analytics_conf(spark)
     sessions = staging.parsed_times(drop_order(landed_sessions(spark, folder)))
-    return trends.monthly_active_customers(sessions, drop_order(staging.latest_billing(read_export(spark, folder, schemas.BILLING))))
+    latest = drop_order(staging.latest_billing(read_export(spark, folder, schemas.BILLING)))
+    return trends.monthly_active_customers(sessions, latest)
 
 
 def daily_usage_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions, megabytes and distinct customers per day."""
     apply_analytics_conf(spark)
     return trends.daily_usage_totals(staging.parsed_times(drop_order(landed_sessions(spark, folder))))
 
 
 def hourly_usage_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions and megabytes per hour of day and session type."""
     apply_analytics_conf(spark)
     return trends.hourly_usage_profile(bucketed_sessions(spark, folder))
 
 
 def session_type_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly share of short, medium and long sessions."""
     apply_analytics_conf(spark)
     return trends.session_type_share_by_month(bucketed_sessions(spark, folder))
 
 
 def customer_account_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Account age in days at the report date, and whether still in grace."""
     apply_analytics_conf(spark)
     return trends.customer_account_age(drop_order(landed_customers(spark, folder)), REPORT_AS_OF)
 
 
 def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per signup-month cohort and months since signup."""
     apply_analytics_conf(spark)
     return trends.cohort_revenue(drop_order(landed_customers(spark, folder)), staged_billing(spark, folder))
 
 
 def revenue_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per customer with the previous month and the running total."""
     apply_analytics_conf(spark)
     return trends.revenue_history(marts.agg_monthly_revenue(staged_billing(spark, folder)))
 
 
 def rolling_30_day_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing 30-day sessions and megabytes for every active customer day."""
     apply_analytics_conf(spark)
     return trends.rolling_30_day_usage(staging.parsed_times(drop_order(landed_sessions(spark, folder))))
 
 
 def monthly_engagement_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month change in each customer's session count."""
     apply_analytics_conf(spark)
     return trends.monthly_engagement_change(staging.parsed_times(drop_order(landed_sessions(spark, folder))))
 
 
 def recent_activity_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions, megabytes and revenue in the last 30 days against the 30 before."""
     apply_analytics_conf(spark)
     return trends.recent_activity_trend(
         _all_customers(spark, folder),
@@ -482,12 +543,14 @@ def recent_activity_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def usage_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions, megabytes and active customers per month and staged country."""
     apply_analytics_conf(spark)
     sessions = staging.parsed_times(drop_order(landed_sessions(spark, folder)))
     return trends.usage_by_country_month(sessions, staged_customers(spark, folder))
 
 
 def customer_recency(spark: SparkSession, folder: str) -> DataFrame:
+    """Days since each customer's last session and payment, with a recency band."""
     apply_analytics_conf(spark)
     return trends.customer_recency(
         drop_order(landed_customers(spark, folder)),
@@ -498,11 +561,13 @@ def customer_recency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_customers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The three highest-revenue customers of every month."""
     apply_analytics_conf(spark)
     return reports.top_per_month(marts.agg_monthly_revenue(staged_billing(spark, folder)))
 
 
 def as_run_vs_cleaned_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose revenue, ARPU or identity differ between the two modes."""
     apply_analytics_conf(spark)
     return reports.mode_differences(as_run_wide(spark, folder), cleaned_wide(spark, folder))
 
@@ -511,20 +576,24 @@ def as_run_vs_cleaned_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def usage_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate duration and megabyte percentiles per session type."""
     apply_analytics_conf(spark)
     return approx.usage_quantiles(bucketed_sessions(spark, folder))
 
 
 def distinct_customers_per_month_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct customers with sessions per month."""
     apply_analytics_conf(spark)
     return approx.distinct_customers_per_month(staging.parsed_times(drop_order(landed_sessions(spark, folder))))
 
 
 def arpu_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate ARPU quartiles across customers."""
     return approx.arpu_quantiles(cleaned_wide(spark, folder))
 
 
 def heavy_hitter_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers holding at least 1% of sessions, from a bounded-memory summary."""
     apply_analytics_conf(spark)
     return approx.heavy_hitters(drop_order(landed_sessions(spark, folder)))
 
@@ -533,6 +602,7 @@ def heavy_hitter_customers_approx(spark: SparkSession, folder: str) -> DataFrame
 
 
 def churn_features(spark: SparkSession, folder: str) -> DataFrame:
+    """One churn feature row per customer at the report date."""
     apply_analytics_conf(spark)
     return models.churn_features(
         drop_order(landed_customers(spark, folder)),
@@ -543,6 +613,7 @@ def churn_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn probability per customer from a model trained on the previous 30 days."""
     apply_analytics_conf(spark)
     scores, _ = models.churn_propensity(
         drop_order(landed_customers(spark, folder)),
@@ -554,10 +625,12 @@ def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_value_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers grouped into value clusters by revenue, usage and session mix."""
     return models.value_clusters(cleaned_wide(spark, folder))
 
 
 def session_usage_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions whose volume is far above their duration times the usual rate."""
     apply_analytics_conf(spark)
     return models.usage_anomalies(staged_sessions(spark, folder))
 
@@ -580,6 +653,7 @@ def append_conflict_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_billing_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the first billing delivery, then append only the new ids of the second."""
     layout = _start(spark, "billing-append")
     path = layout.landing(schemas.BILLING)
     pipeline.ingest_table(spark, folder, schemas.BILLING, path)
@@ -599,6 +673,7 @@ def billing_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def billing_month_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write staged billing partitioned by month; return rows per month."""
     layout = _start(spark, "billing-by-month")
     path = layout.staging("stg_billing")
     merge.write_staged_billing(staged_billing(spark, folder), path)
@@ -606,6 +681,7 @@ def billing_month_partitioned_write(spark: SparkSession, folder: str) -> DataFra
 
 
 def raw_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write billing as CSV and read it back by header without losing a value."""
     layout = _start(spark, "csv-roundtrip")
     path = f"{layout.root}/exports/{schemas.BILLING}.csv"
     write_csv_export(read_export(spark, folder, schemas.BILLING, with_order=False), path)
@@ -617,6 +693,7 @@ def raw_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream sessions into landing, then restart from the checkpoint (adds nothing)."""
     layout = _start(spark, "stream-landing")
     streams.landing_ingest(spark, folder, layout.root)
     # A restart from the same checkpoint finds nothing new and adds nothing.
@@ -624,26 +701,31 @@ def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_session_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-customer usage kept current from the session stream."""
     layout = _start(spark, "stream-usage")
     return streams.session_usage(spark, folder, layout.root)
 
 
 def stream_billing_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Running revenue per customer from the billing stream, each id once."""
     layout = _start(spark, "stream-revenue")
     return streams.billing_revenue(spark, folder, layout.root)
 
 
 def stream_hourly_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly session counts and volume from the session stream, late rows included."""
     layout = _start(spark, "stream-hourly")
     return streams.hourly_sessions(spark, folder, layout.root)
 
 
 def stream_billing_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Both billing deliveries streamed and merged into month-partitioned staged billing."""
     layout = _start(spark, "stream-upsert")
     return streams.billing_upsert(spark, folder, layout.root)
 
 
 def stream_churn_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn labels kept current from the session and billing streams."""
     layout = _start(spark, "stream-churn")
     customers = drop_order(landed_customers(spark, folder))
     return streams.churn_flags(spark, folder, layout.root, customers)
@@ -678,6 +760,7 @@ def synth_skewed_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def synth_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """A stand-in customer export of the same size, written as CSV and read back."""
     apply_analytics_conf(spark)
     n = _distinct_keys(spark, folder, schemas.CUSTOMERS)
     df = synthetic.synth_customers(spark, n, REPORT_AS_OF, SYNTH_SEED)
@@ -685,6 +768,7 @@ def synth_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def synth_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """A stand-in billing export of the same size, written as CSV and read back."""
     apply_analytics_conf(spark)
     _start(spark, "synth-billing-work")
     m = _distinct_keys(spark, folder, schemas.BILLING)
@@ -694,6 +778,7 @@ def synth_billing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def synth_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """A stand-in session export of the same size, written as CSV and read back."""
     apply_analytics_conf(spark)
     _start(spark, "synth-sessions-work")
     m = _distinct_keys(spark, folder, schemas.SESSIONS)
@@ -705,6 +790,7 @@ def synth_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inject_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The session export plus exact copies of about 2% of its rows."""
     apply_analytics_conf(spark)
     raw = read_export(spark, folder, schemas.SESSIONS, with_order=False)
     export_order = ["session_id", "customer_id", "start_time", "end_time", "data_used_mb"]
