@@ -43,11 +43,12 @@ def late_session_arrivals(
     """
     shared_dir(landed_sessions.sparkSession)
     seq = F.col(DELIVERY_SEQ)
-    block = F.struct(
-        seq["delivery"].alias("d"),
-        seq["file"].alias("f"),
-        F.floor(seq["row"] / F.lit(block_rows)).alias("b"),
-    )
+    fields = [f.name for f in landed_sessions.schema[DELIVERY_SEQ].dataType.fields]
+    # Blocks follow the order's own fields; a CSV order also has the split start.
+    parts = [seq["delivery"].alias("d"), seq["file"].alias("f")]
+    if "block" in fields:
+        parts.append(seq["block"].alias("s"))
+    block = F.struct(*parts, F.floor(seq["row"] / F.lit(block_rows)).alias("b"))
     rows = (
         landed_sessions.select(
             "session_id",

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .files import with_file_index
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 READ_NULL_MARKER = "\u0000"
 
@@ -117,15 +119,18 @@ def read_csv_table(
         .option("ignoreTrailingWhiteSpace", "false")
         .option("escape", '"')
         .csv(path)
-        .withColumn(
-            "delivery_seq",
-            F.struct(
-                F.lit(delivery).alias("delivery"),
-                F.col("_metadata.file_path").alias("file"),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("row"),
-            ),
-        )
+    )
+    raw = raw.withColumn("_block", F.col("_metadata.file_block_start")).withColumn(
+        "_row", F.monotonically_increasing_id()
+    )
+    raw = with_file_index(spark, raw).withColumn(
+        "delivery_seq",
+        F.struct(
+            F.lit(delivery).alias("delivery"),
+            F.col("_file_index").alias("file"),
+            F.col("_block").alias("block"),
+            F.col("_row").alias("row"),
+        ),
     )
     cols = []
     for field in schema.fields:

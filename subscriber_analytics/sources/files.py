@@ -1,0 +1,28 @@
+"""Numbering input files in name order, for the delivery order of their rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _metadata_form(uri: str) -> str:
+    """A listed file URI in the form ``_metadata.file_path`` reports."""
+    return "file:/" + uri[len("file:///"):] if uri.startswith("file:///") else uri
+
+
+def with_file_index(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Add ``_file_index``: the row's file position in name order.
+
+    The (file, index) table has one row per listed file, a bound known from
+    the listing, so it is broadcast.
+    """
+    files = sorted(_metadata_form(f) for f in raw.inputFiles())
+    index = spark.createDataFrame(list(enumerate(files)), "_file_index int, _file_path string")
+    tagged = raw.withColumn("_file_path", F.col("_metadata.file_path")).join(
+        F.broadcast(index), "_file_path", "left"
+    )
+    missing = F.raise_error(F.concat(F.lit("input file not in listing: "), F.col("_file_path")))
+    return tagged.withColumn(
+        "_file_index", F.coalesce(F.col("_file_index"), missing.cast("int"))
+    ).drop("_file_path")
