@@ -11,18 +11,30 @@ def _metadata_form(uri: str) -> str:
     return "file:/" + uri[len("file:///"):] if uri.startswith("file:///") else uri
 
 
+#: Up to this many files the index is a map lookup inside the projection;
+#: beyond it, a broadcast join with a table built on the JVM side.
+MAP_LOOKUP_FILES = 2000
+
+
 def with_file_index(spark: SparkSession, raw: DataFrame) -> DataFrame:
     """Add ``_file_index``: the row's file position in name order.
 
-    The (file, index) table has one row per listed file, a bound known from
-    the listing, so it is broadcast.
+    The file list comes from the listing Spark made for the scan (no job).
+    A row whose file is not in the list fails the job instead of being
+    dropped. The lookup table has one entry per listed file, a bound known
+    from the listing.
     """
     files = sorted(_metadata_form(f) for f in raw.inputFiles())
-    index = spark.createDataFrame(list(enumerate(files)), "_file_index int, _file_path string")
-    tagged = raw.withColumn("_file_path", F.col("_metadata.file_path")).join(
-        F.broadcast(index), "_file_path", "left"
+    path = F.col("_metadata.file_path")
+    missing = F.raise_error(F.concat(F.lit("input file not in listing: "), path)).cast("int")
+    if len(files) == 1:
+        return raw.withColumn("_file_index", F.when(path == F.lit(files[0]), F.lit(0)).otherwise(missing))
+    if len(files) <= MAP_LOOKUP_FILES:
+        lookup = F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f), F.lit(i))])
+        return raw.withColumn("_file_index", F.coalesce(F.try_element_at(lookup, path), missing))
+    index = spark.range(1).select(
+        F.posexplode(F.array(*[F.lit(f) for f in files])).alias("_file_index", "_file_path")
     )
-    missing = F.raise_error(F.concat(F.lit("input file not in listing: "), F.col("_file_path")))
-    return tagged.withColumn(
-        "_file_index", F.coalesce(F.col("_file_index"), missing.cast("int"))
-    ).drop("_file_path")
+    tagged = raw.withColumn("_file_path", path).join(F.broadcast(index), "_file_path", "left")
+    check = F.raise_error(F.concat(F.lit("input file not in listing: "), F.col("_file_path"))).cast("int")
+    return tagged.withColumn("_file_index", F.coalesce(F.col("_file_index"), check)).drop("_file_path")
