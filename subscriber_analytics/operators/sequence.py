@@ -130,10 +130,16 @@ def session_overlap_counts(
     )
     start_time = F.when(F.col("kind") == 1, F.col("t"))
     ordered = Window.partitionBy("customer_id", "blk").orderBy("t", "kind", "session_id")
+    # "Smallest start after this row" as a running minimum over the reversed
+    # order: a frame reaching to the partition's end would be recomputed for
+    # every row.
+    reverse = Window.partitionBy("customer_id", "blk").orderBy(
+        F.col("t").desc(), F.col("kind").desc(), F.col("session_id").desc()
+    )
     running = (
         events.withColumn("_starts_so_far", F.sum("kind").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_prev_max_end", F.max("end_of_start").over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("_next_start", F.min(start_time).over(ordered.rowsBetween(1, Window.unboundedFollowing)))
+        .withColumn("_next_start", F.min(start_time).over(reverse.rowsBetween(Window.unboundedPreceding, -1)))
     )
     # Block summaries: a partial aggregate leaves one row per block and task.
     blocks = events.groupBy("customer_id", "blk").agg(
@@ -142,6 +148,7 @@ def session_overlap_counts(
         F.min(start_time).alias("_first_start"),
     )
     by_block = Window.partitionBy("customer_id").orderBy("blk")
+    by_block_reverse = Window.partitionBy("customer_id").orderBy(F.col("blk").desc())
     carried = blocks.select(
         "customer_id",
         "blk",
@@ -149,7 +156,7 @@ def session_overlap_counts(
             "_starts_before"
         ),
         F.max("_max_end").over(by_block.rowsBetween(Window.unboundedPreceding, -1)).alias("_end_before"),
-        F.min("_first_start").over(by_block.rowsBetween(1, Window.unboundedFollowing)).alias("_start_after"),
+        F.min("_first_start").over(by_block_reverse.rowsBetween(Window.unboundedPreceding, -1)).alias("_start_after"),
     )
     counted = running.join(carried, ["customer_id", "blk"])
     count = F.col("_starts_so_far") + F.col("_starts_before")
