@@ -63,3 +63,21 @@ def test_session_type_bounds(spark):
     df = spark.createDataFrame([(59,), (60,), (299,), (300,), (0,), (None,)], "d bigint")
     got = [r[0] for r in df.select(session_type(F.col("d"))).collect()]
     assert got == ["short", "medium", "medium", "long", "short", "long"]
+
+
+def python_title(text: str, punctuation: str) -> str:
+    out, new_word = [], True
+    for ch in text:
+        out.append(ch.upper() if new_word else ch.lower())
+        new_word = ch in punctuation or ch in " \t\n\r\x0b\x0c  "
+    return "".join(out)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.text(alphabet="abcXYZéÉøü -'=.`_(\t 1", max_size=14), min_size=1, max_size=8))
+def test_title_case_matches_word_rule(spark, names):
+    from subscriber_analytics.functions.text import WORD_BREAK_PUNCTUATION
+
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    got = [r[0] for r in df.select(title_case("n")).collect()]
+    assert got == [python_title(n, WORD_BREAK_PUNCTUATION) for n in names]
