@@ -328,3 +328,39 @@ def customer_recency(
         since_payment.alias("days_since_payment"),
         band.alias("recency_band"),
     )
+
+
+def monthly_churn(sessions: DataFrame, staged_billing: DataFrame) -> DataFrame:
+    """Observed churn: customers active in a month and not in the next one.
+
+    A customer is active in a month with a session starting or a transaction
+    dated in it. For every month before the last month of the data: active
+    customers, how many are active again the next month (retained), how many
+    are not (churned) and the churned share. The window runs over one row per
+    customer and active month.
+    """
+    s = sessions.where(F.col("customer_id").isNotNull() & F.col("start_time").isNotNull()).select(
+        "customer_id", month_start(F.col("start_time")).alias("month")
+    )
+    b = staged_billing.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", month_start(F.col("transaction_date")).alias("month")
+    )
+    active = s.unionByName(b).distinct()
+    following = Window.partitionBy("customer_id").orderBy(_month_index(F.col("month"))).rangeBetween(1, 1)
+    flagged = active.withColumn("_next", F.count(F.lit(1)).over(following))
+    last_month = active.agg(F.max("month")).first()[0]
+    per_month = (
+        flagged.where(F.col("month") < F.lit(last_month))
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("active_customers"),
+            F.count(F.when(F.col("_next") > 0, 1)).alias("retained"),
+        )
+    )
+    return per_month.select(
+        "month",
+        "active_customers",
+        "retained",
+        (F.col("active_customers") - F.col("retained")).alias("churned"),
+        ((F.col("active_customers") - F.col("retained")) / F.col("active_customers")).alias("churn_rate"),
+    )

@@ -560,6 +560,13 @@ def customer_recency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def monthly_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers active in a month and not the next, per month, with the churned share."""
+    apply_analytics_conf(spark)
+    sessions = staging.parsed_times(drop_order(landed_sessions(spark, folder)))
+    return trends.monthly_churn(sessions, staged_billing(spark, folder))
+
+
 def top_customers_per_month(spark: SparkSession, folder: str) -> DataFrame:
     """The three highest-revenue customers of every month."""
     apply_analytics_conf(spark)
