@@ -7,6 +7,9 @@ batch id (see :mod:`.ledger`), so a restart resumes without gaps or doubles.
 
 Results do not depend on how the rows are cut into micro-batches: repeated
 keys are resolved by delivery order, and totals are sums of per-batch deltas.
+The file stream source takes new files oldest first, so deliveries are
+expected to land in the export folder in delivery order (as files written one
+after another do). Streams read Parquet exports.
 """
 
 from __future__ import annotations
