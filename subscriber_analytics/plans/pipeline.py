@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,8 +136,12 @@ def stage_cleaned(spark: SparkSession, export_folder: str, layout: RunLayout) ->
 def build_marts(spark: SparkSession, layout: RunLayout) -> DataFrame:
     """Build the six marts and the wide table from staging; report row counts.
 
-    Each table is replaced whole, so a rerun after a failure leaves the same
-    tables as one clean run.
+    Billing is scanned once (into the monthly mart) and sessions once (into
+    the session buckets); the per-customer marts are projections of two
+    per-customer rollups of those, which are kept in memory (spilling to
+    disk) while their marts and the wide table are written. Each table is
+    replaced whole, so a rerun after a failure leaves the same tables as one
+    clean run.
     """
     apply_analytics_conf(spark)
     billing, sessions, customers = (
@@ -145,11 +150,16 @@ def build_marts(spark: SparkSession, layout: RunLayout) -> DataFrame:
 
     overwrite_table(marts.agg_monthly_revenue(billing), layout.mart("agg_monthly_revenue"))
     monthly = spark.read.parquet(layout.mart("agg_monthly_revenue"))
-    billing_per_customer = monthly.groupBy("customer_id").agg(
-        F.sum("total_revenue").cast(marts.REVENUE).alias("total_revenue"),
-        F.sum("total_transactions").cast("bigint").alias("total_transactions"),
-        F.count("month").alias("active_months"),
-    ).withColumn("arpu", marts.arpu_from(F.col("total_revenue"), F.col("active_months")))
+    billing_per_customer = (
+        monthly.groupBy("customer_id")
+        .agg(
+            F.sum("total_revenue").cast(marts.REVENUE).alias("total_revenue"),
+            F.sum("total_transactions").cast("bigint").alias("total_transactions"),
+            F.count("month").alias("active_months"),
+        )
+        .withColumn("arpu", marts.arpu_from(F.col("total_revenue"), F.col("active_months")))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     overwrite_table(
         billing_per_customer.select("customer_id", "total_revenue", "total_transactions"),
         layout.mart("agg_user_revenue"),
@@ -161,7 +171,7 @@ def build_marts(spark: SparkSession, layout: RunLayout) -> DataFrame:
 
     overwrite_table(staging.session_buckets(sessions), layout.mart("session_buckets"))
     buckets = spark.read.parquet(layout.mart("session_buckets"))
-    usage = marts.usage_rollup_from_buckets(buckets)
+    usage = marts.usage_rollup_from_buckets(buckets).persist(StorageLevel.MEMORY_AND_DISK)
     overwrite_table(
         usage.select("customer_id", "total_data_used_mb", "avg_session_duration_sec", "total_sessions"),
         layout.mart("agg_user_usage"),
@@ -171,13 +181,10 @@ def build_marts(spark: SparkSession, layout: RunLayout) -> DataFrame:
         layout.mart("agg_session_distribution"),
     )
 
-    def mart(name: str) -> DataFrame:
-        return spark.read.parquet(layout.mart(name))
-
-    revenue = mart("agg_user_revenue").join(mart("agg_arpu").select("customer_id", "arpu"), "customer_id", "full")
-    use = mart("agg_user_usage").join(mart("agg_session_distribution"), "customer_id", "full")
-    overwrite_table(wide_from_rollups(customers, revenue, use), layout.mart("dw_user_analytics"))
-
+    revenue = billing_per_customer.select("customer_id", "total_revenue", "total_transactions", "arpu")
+    overwrite_table(wide_from_rollups(customers, revenue, usage), layout.mart("dw_user_analytics"))
+    billing_per_customer.unpersist()
+    usage.unpersist()
     return table_row_counts(spark, {t: layout.mart(t) for t in MART_TABLES}, "row_count")
 
 
