@@ -28,6 +28,7 @@ from ..operators import marts, staging
 from ..operators.wide import wide_from_rollups
 from ..sources.exports import read_export
 from ..sources.landing import append_to_landing, check_required, overwrite_table, read_landing
+from .concurrent import run_concurrently
 
 MODES = ("cleaned", "as_run")
 
@@ -95,11 +96,13 @@ def ingest_sources(
     number of distinct keys of the export: landing holds one row per key.
     """
     apply_analytics_conf(spark)
-    rows = []
-    for table in tables:
+
+    def load(table: str) -> tuple:
         read = ingest_table(spark, export_folder, table, layout.landing(table), on_conflict)
         loaded = read_landing(spark, layout.landing(table), table).count()
-        rows.append((table, read, loaded, read - loaded))
+        return (table, read, loaded, read - loaded)
+
+    rows = run_concurrently([lambda t=t: load(t) for t in tables])
     return spark.createDataFrame(
         rows, "table_name string, rows_read bigint, rows_loaded bigint, duplicates_dropped bigint"
     )
@@ -112,9 +115,10 @@ def stage_source_copies(spark: SparkSession, layout: RunLayout) -> DataFrame:
         "stg_billing": schemas.BILLING,
         "stg_sessions": schemas.SESSIONS,
     }
-    for target, source in copies.items():
-        landed = read_landing(spark, layout.landing(source), source)
-        overwrite_table(landed, layout.staging(target))
+    def copy(target: str, source: str) -> None:
+        overwrite_table(read_landing(spark, layout.landing(source), source), layout.staging(target))
+
+    run_concurrently([lambda t=t, s=s: copy(t, s) for t, s in copies.items()])
     return table_row_counts(spark, {t: layout.staging(t) for t in copies}, "rows_copied")
 
 
@@ -128,9 +132,13 @@ def stage_cleaned(spark: SparkSession, export_folder: str, layout: RunLayout) ->
     customers = read_landing(spark, layout.landing(schemas.CUSTOMERS), schemas.CUSTOMERS)
     sessions = read_landing(spark, layout.landing(schemas.SESSIONS), schemas.SESSIONS)
     billing = read_export(spark, export_folder, schemas.BILLING)
-    overwrite_table(staging.stage_customers(customers), layout.staging("stg_customers"))
-    overwrite_table(staging.stage_billing(billing), layout.staging("stg_billing"))
-    overwrite_table(staging.stage_sessions(sessions), layout.staging("stg_sessions"))
+    run_concurrently(
+        [
+            lambda: overwrite_table(staging.stage_customers(customers), layout.staging("stg_customers")),
+            lambda: overwrite_table(staging.stage_billing(billing), layout.staging("stg_billing")),
+            lambda: overwrite_table(staging.stage_sessions(sessions), layout.staging("stg_sessions")),
+        ]
+    )
 
 
 def build_marts(spark: SparkSession, layout: RunLayout) -> DataFrame:
@@ -139,7 +147,8 @@ def build_marts(spark: SparkSession, layout: RunLayout) -> DataFrame:
     Billing is scanned once (into the monthly mart) and sessions once (into
     the session buckets); the per-customer marts are projections of two
     per-customer rollups of those, which are kept in memory (spilling to
-    disk) while their marts and the wide table are written. Each table is
+    disk) while their marts and the wide table are written. The billing and
+    session branches share nothing and run as concurrent jobs. Each table is
     replaced whole, so a rerun after a failure leaves the same tables as one
     clean run.
     """
@@ -148,38 +157,44 @@ def build_marts(spark: SparkSession, layout: RunLayout) -> DataFrame:
         spark.read.parquet(layout.staging(name)) for name in ("stg_billing", "stg_sessions", "stg_customers")
     )
 
-    overwrite_table(marts.agg_monthly_revenue(billing), layout.mart("agg_monthly_revenue"))
-    monthly = spark.read.parquet(layout.mart("agg_monthly_revenue"))
-    billing_per_customer = (
-        monthly.groupBy("customer_id")
-        .agg(
-            F.sum("total_revenue").cast(marts.REVENUE).alias("total_revenue"),
-            F.sum("total_transactions").cast("bigint").alias("total_transactions"),
-            F.count("month").alias("active_months"),
+    def billing_branch() -> DataFrame:
+        overwrite_table(marts.agg_monthly_revenue(billing), layout.mart("agg_monthly_revenue"))
+        monthly = spark.read.parquet(layout.mart("agg_monthly_revenue"))
+        per_customer = (
+            monthly.groupBy("customer_id")
+            .agg(
+                F.sum("total_revenue").cast(marts.REVENUE).alias("total_revenue"),
+                F.sum("total_transactions").cast("bigint").alias("total_transactions"),
+                F.count("month").alias("active_months"),
+            )
+            .withColumn("arpu", marts.arpu_from(F.col("total_revenue"), F.col("active_months")))
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        .withColumn("arpu", marts.arpu_from(F.col("total_revenue"), F.col("active_months")))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    overwrite_table(
-        billing_per_customer.select("customer_id", "total_revenue", "total_transactions"),
-        layout.mart("agg_user_revenue"),
-    )
-    overwrite_table(
-        billing_per_customer.select("customer_id", "total_revenue", "active_months", "arpu"),
-        layout.mart("agg_arpu"),
-    )
+        overwrite_table(
+            per_customer.select("customer_id", "total_revenue", "total_transactions"),
+            layout.mart("agg_user_revenue"),
+        )
+        overwrite_table(
+            per_customer.select("customer_id", "total_revenue", "active_months", "arpu"),
+            layout.mart("agg_arpu"),
+        )
+        return per_customer
+
+    def session_branch() -> DataFrame:
+        overwrite_table(staging.session_buckets(sessions), layout.mart("session_buckets"))
+        buckets = spark.read.parquet(layout.mart("session_buckets"))
+        per_customer = marts.usage_rollup_from_buckets(buckets).persist(StorageLevel.MEMORY_AND_DISK)
+        overwrite_table(
+            per_customer.select("customer_id", "total_data_used_mb", "avg_session_duration_sec", "total_sessions"),
+            layout.mart("agg_user_usage"),
+        )
+        overwrite_table(
+            per_customer.select("customer_id", "short_sessions", "medium_sessions", "long_sessions"),
+            layout.mart("agg_session_distribution"),
+        )
+        return per_customer
 
-    overwrite_table(staging.session_buckets(sessions), layout.mart("session_buckets"))
-    buckets = spark.read.parquet(layout.mart("session_buckets"))
-    usage = marts.usage_rollup_from_buckets(buckets).persist(StorageLevel.MEMORY_AND_DISK)
-    overwrite_table(
-        usage.select("customer_id", "total_data_used_mb", "avg_session_duration_sec", "total_sessions"),
-        layout.mart("agg_user_usage"),
-    )
-    overwrite_table(
-        usage.select("customer_id", "short_sessions", "medium_sessions", "long_sessions"),
-        layout.mart("agg_session_distribution"),
-    )
+    billing_per_customer, usage = run_concurrently([billing_branch, session_branch])
 
     revenue = billing_per_customer.select("customer_id", "total_revenue", "total_transactions", "arpu")
     overwrite_table(wide_from_rollups(customers, revenue, usage), layout.mart("dw_user_analytics"))
