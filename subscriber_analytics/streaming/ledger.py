@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,14 +65,26 @@ class FirstRowLedger:
         return spark.read.parquet(path).where(F.col(BATCH) < batch_id)
 
     def admit(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` handler: store this batch's new first rows and deltas."""
+        """``foreachBatch`` handler: store this batch's new first rows and deltas.
+
+        Only admitted keys at or above the batch's smallest key can match, so
+        the lookup carries that bound down to the Parquet scan; admitted rows
+        are written sorted by key, which lets the scan skip row groups of
+        older keys when keys grow over time.
+        """
         spark = batch.sparkSession
-        first = keep_first(batch, self.key)
+        # The batch's first rows are used twice (bound, then lookup): keep them.
+        first = keep_first(batch, self.key).persist(StorageLevel.MEMORY_AND_DISK)
+        new_rows = first
         seen = self._before(spark, self.rows_path, batch_id)
         if seen is not None:
-            first = first.join(seen.select(self.key), self.key, "left_anti")
+            lowest = first.agg(F.min(self.key)).first()[0]
+            if lowest is not None:
+                candidates = seen.select(self.key).where(F.col(self.key) >= F.lit(lowest))
+                new_rows = first.join(candidates, self.key, "left_anti")
         target = f"{self.rows_path}/{BATCH}={batch_id}"
-        first.write.mode("overwrite").parquet(target)
+        new_rows.sortWithinPartitions(self.key).write.mode("overwrite").parquet(target)
+        first.unpersist()
         admitted = spark.read.parquet(target)
         for name, build in self.deltas.items():
             build(admitted).write.mode("overwrite").parquet(f"{self.delta_path(name)}/{BATCH}={batch_id}")
