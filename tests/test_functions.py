@@ -81,3 +81,22 @@ def test_title_case_matches_word_rule(spark, names):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r[0] for r in df.select(title_case("n")).collect()]
     assert got == [python_title(n, WORD_BREAK_PUNCTUATION) for n in names]
+
+
+def test_title_case_custom_breaks(spark):
+    df = spark.createDataFrame([("mary-jane o'neil",)], "n string")
+    assert df.select(title_case("n", punctuation="'")).first()[0] == "Mary-jane O'Neil"
+
+
+def test_strict_and_lenient_time_parsing(spark):
+    from subscriber_analytics.operators.staging import stage_sessions
+
+    # Made-up session rows; the second start time is malformed on purpose.
+    rows = [(1, 7, None, "2025-07-01 00:00:00", "2025-07-01 00:01:00.5"), (2, 7, None, "yesterday", "2025-07-01 00:01:00")]
+    df = spark.createDataFrame(
+        rows, "session_id bigint, customer_id bigint, data_used_mb decimal(10,2), start_time string, end_time string"
+    )
+    lenient = {r["session_id"]: r["session_duration_sec"] for r in stage_sessions(df, lenient=True).collect()}
+    assert lenient == {1: 60, 2: 0}
+    with pytest.raises(Exception):
+        stage_sessions(df).collect()
