@@ -21,6 +21,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..config import shared_dir
+
 TWO_53 = float(1 << 53)
 ZETA_2 = math.pi**2 / 6
 
@@ -83,6 +85,12 @@ def skewed_ids(spark: SparkSession, n_ids: int, draws: DataFrame, row: str, seed
     )
 
 
+def _with_copies(base: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Generated rows plus copies; the rows are made once (checkpointed), not per branch."""
+    shared_dir(base.sparkSession)
+    return inject_duplicates(base.checkpoint(eager=True), fraction, seed)
+
+
 def inject_duplicates(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
     """All rows, then exact copies of a hash-chosen ``fraction`` of them.
 
@@ -126,7 +134,7 @@ def synth_customers(spark: SparkSession, n: int, as_of: dt.date, seed: int = 42,
         F.when(uniform(seed, "country", row) < 0.03, F.lit(None).cast("string")).otherwise(F.lit("Nigeria")).alias("country"),
         created.alias("created_at"),
     )
-    return inject_duplicates(base, dup_fraction, seed)
+    return _with_copies(base, dup_fraction, seed)
 
 
 def _within_year_before(as_of: dt.date, u: Column) -> Column:
@@ -149,7 +157,7 @@ def synth_billing(spark: SparkSession, m: int, n: int, as_of: dt.date, seed: int
         _pick(CURRENCY_CHOICES, uniform(seed, "currency", row)).alias("currency"),
         _within_year_before(as_of, uniform(seed, "date", row)).alias("transaction_date"),
     )
-    return inject_duplicates(out, dup_fraction, seed)
+    return _with_copies(out, dup_fraction, seed)
 
 
 def synth_sessions(spark: SparkSession, m: int, n: int, as_of: dt.date, seed: int = 42, dup_fraction: float = 0.02) -> DataFrame:
@@ -183,4 +191,4 @@ def synth_sessions(spark: SparkSession, m: int, n: int, as_of: dt.date, seed: in
         F.date_format(F.timestamp_seconds(end_sec), fmt).alias("end_time"),
         used.cast("decimal(10,2)").alias("data_used_mb"),
     )
-    return inject_duplicates(out, dup_fraction, seed)
+    return _with_copies(out, dup_fraction, seed)
