@@ -8,7 +8,7 @@ s_first AS (
 s_parsed AS (
   SELECT session_id, customer_id, data_used_mb, CAST(replace(start_time, 'T', ' ') AS TIMESTAMP) AS st, CAST(replace(end_time, 'T', ' ') AS TIMESTAMP) AS et, seq FROM s_first
 )
-SELECT session_id, st AS start_time, seen_before, (epoch_us(seen_before) - epoch_us(st)) // 1000000 AS lateness_sec FROM (
+SELECT session_id, st AT TIME ZONE 'UTC' AS start_time, seen_before AT TIME ZONE 'UTC' AS seen_before, (epoch_us(seen_before) - epoch_us(st)) // 1000000 AS lateness_sec FROM (
   SELECT session_id, st, max(st) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_before
   FROM s_parsed WHERE st IS NOT NULL)
 WHERE epoch_us(seen_before) - epoch_us(st) > 3600000000
