@@ -18,6 +18,7 @@ def _fmt(t: dt.datetime) -> str:
 
 
 def make_sessions(n=300, seed=5):
+    """Random sessions made up for the test: three customers, ties, open and inverted ends."""
     rnd = random.Random(seed)
     base = dt.datetime(2025, 1, 1)
     rows = []
