@@ -144,6 +144,22 @@ def cohort_revenue(customers: DataFrame, staged_billing: DataFrame) -> DataFrame
     )
 
 
+def arpu_by_cohort(customers: DataFrame, staged_billing: DataFrame) -> DataFrame:
+    """Revenue per paying customer by signup-month cohort and months since signup.
+
+    Shows whether newer cohorts pay less at the same account age. Built on
+    the cohort revenue table (billing reduced per customer and month first).
+    """
+    cohorts = cohort_revenue(customers, staged_billing)
+    return cohorts.select(
+        "cohort_month",
+        "months_since_signup",
+        F.col("customers").alias("paying_customers"),
+        "revenue",
+        (F.col("revenue").cast("double") / F.col("customers")).alias("arpu"),
+    )
+
+
 def revenue_history(monthly: DataFrame) -> DataFrame:
     """Monthly revenue with the previous calendar month and the running total."""
     idx = _month_index(F.col("month"))

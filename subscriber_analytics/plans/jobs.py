@@ -513,6 +513,12 @@ def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return trends.cohort_revenue(drop_order(landed_customers(spark, folder)), staged_billing(spark, folder))
 
 
+def arpu_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per paying customer by signup cohort and months since signup."""
+    apply_analytics_conf(spark)
+    return trends.arpu_by_cohort(drop_order(landed_customers(spark, folder)), staged_billing(spark, folder))
+
+
 def revenue_history(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue per customer with the previous month and the running total."""
     apply_analytics_conf(spark)
