@@ -51,3 +51,22 @@ def test_anomalies_flag_a_spike(spark):
     sessions = sessions.withColumn("start_time", F.lit(AS_OF).cast("timestamp"))
     flagged = [r["session_id"] for r in models.usage_anomalies(sessions).collect()]
     assert flagged == [99]
+
+
+def test_churn_features_one_row_per_customer(spark, sf001):
+    features = jobs.churn_features(spark, sf001)
+    customers = jobs.dedup_keep_first(spark, sf001)
+    assert features.count() == customers.count() == features.select("customer_id").distinct().count()
+    never_null = [c for c in models.FEATURE_COLUMNS if not c.startswith("days_since")]
+    nulls = features.select([F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in never_null]).first()
+    assert all(v == 0 for v in nulls.asDict().values())
+    # Recent activity is bounded by lifetime activity.
+    assert features.where(F.col("sessions_recent") > F.col("total_sessions")).count() == 0
+
+
+def test_value_clusters_repeatable(spark, sf001):
+    wide = jobs.cleaned_wide(spark, sf001).cache()
+    first = {r["customer_id"]: r["value_cluster"] for r in models.value_clusters(wide, k=3, seed=5).collect()}
+    again = {r["customer_id"]: r["value_cluster"] for r in models.value_clusters(wide, k=3, seed=5).collect()}
+    wide.unpersist()
+    assert first == again and set(first.values()) <= {1, 2, 3}
