@@ -1,7 +1,9 @@
-"""Command-line full run, for spark-submit.
+"""Command-line full run.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> \\
-        -m subscriber_analytics --exports <folder> --output <folder> [--mode as_run]
+    python -m subscriber_analytics --exports <folder> --output <folder> [--mode as_run]
+
+Cluster settings (master, spark.checkpoint.dir, ...) come from
+``spark-defaults.conf`` or ``PYSPARK_SUBMIT_ARGS`` as for any PySpark program.
 
 The export folder holds the three exports as Parquet or CSV
 (``src_customers``, ``src_billing_transactions``, ``src_network_sessions``).
