@@ -74,3 +74,21 @@ def test_duplicates_do_not_depend_on_partitioning(spark):
     extra = a.count() - df.count()
     assert 0.015 * 20_000 <= extra <= 0.025 * 20_000
     assert a.groupBy("id").count().agg(F.max("count")).first()[0] == 2
+
+
+def test_inject_duplicates_job_on_the_session_export(spark, sf001):
+    from subscriber_analytics.plans import jobs
+    from subscriber_analytics.sources.exports import read_export
+
+    raw = read_export(spark, sf001, "src_network_sessions", with_order=False)
+    out = jobs.inject_duplicates(spark, sf001)
+    n = raw.count()
+    added = out.count() - n
+    assert 0.015 * n <= added <= 0.025 * n
+    cols = ["session_id", "customer_id", "start_time", "end_time", "data_used_mb"]
+    before = raw.groupBy(*cols).count().withColumnRenamed("count", "b")
+    after = out.groupBy(*cols).count().withColumnRenamed("count", "a")
+    both = before.alias("x").join(after.alias("y"), [F.col(f"x.{c}").eqNullSafe(F.col(f"y.{c}")) for c in cols], "full")
+    # Every output row is an input row, and no input row gains more than one copy per occurrence.
+    assert both.where(F.col("x.b").isNull() | F.col("y.a").isNull()).count() == 0
+    assert both.where(F.col("y.a") > 2 * F.col("x.b")).count() == 0
