@@ -132,7 +132,7 @@ def _shared_buckets(classes: DataFrame) -> DataFrame:
 def _links_in_buckets(source: DataFrame, places: DataFrame, words: int, percent: int) -> DataFrame:
     wanted = places.select(F.col("lead").alias("doc_id")).distinct()
     sets = source.join(wanted, "doc_id", "left_semi").mapInArrow(_shingler(words), "lead long, shingles binary")
-    tiles = in_tiles(places, "bucket", "lead", "size", CHUNK)
+    tiles = in_tiles(places, "lead", "size", CHUNK).select("lead", "bucket", "tile")
     return in_groups(tiles.join(sets, "lead"), ["bucket", "tile"], _linker(percent), "a long, b long").distinct()
 
 
