@@ -146,7 +146,7 @@ def fit_languages(labelled: DataFrame, pieces: list[str], id_column: str = "doc_
     frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     rows = counts.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= SAMPLE_WORDS).toPandas()
     languages = sorted(rows["lang"].unique())
-    rows = rows[[bool(_LETTERS.fullmatch(w)) for w in rows["word"]]]
+    rows = rows[rows["word"].map(lambda w: bool(_LETTERS.fullmatch(w))).astype(bool)]
     table = rows.pivot_table(index="word", columns="lang", values="count", fill_value=0).reindex(columns=languages, fill_value=0)
     vocabulary = np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1))
     for _ in range(ROUNDS if len(table) else 0):
