@@ -40,6 +40,7 @@ def build_session(
         builder = builder.master(master)
     conf = dict(ANALYTICS_CONF)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     conf["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -27,7 +27,7 @@ def title_case(col: Column | str, punctuation: str = WORD_BREAK_PUNCTUATION) ->
     pieces = F.split(col, f"(?<={_break_class(punctuation)})")
     cased = F.transform(
         pieces,
-        lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30))),
+        lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substr(w, F.lit(2)))),
     )
     return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))
 

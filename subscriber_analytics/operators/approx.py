@@ -2,8 +2,7 @@
 
 Quantiles use Spark's mergeable quantile sketch (``percentile_approx``), whose
 rank error is at most ``1 / accuracy`` of the group size. Distinct counts use
-HyperLogLog++ (``approx_count_distinct``); groups whose estimate is small are
-recounted exactly, because a sketch cannot promise exact small counts.
+theta sketches, which are exact for small groups and take one pass.
 Frequent customers come from a frequent-items summary (at most
 ``1 / support`` candidates per partition), then an exact recount of those
 candidates only.
@@ -18,10 +17,9 @@ from ..config import shared_dir
 from ..functions import month_start
 
 QUANTILE_ACCURACY = 10_000
-#: Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-#: Estimates below this are replaced by an exact count of the (small) group.
-EXACT_BELOW = 1_000
+#: A distinct-count sketch keeps 2**16 hashes: counts up to that are exact, larger
+#: ones have a relative standard error of 0.4 percent.
+SKETCH_BITS = 16
 
 
 def usage_quantiles(buckets: DataFrame, probs=(0.5, 0.9, 0.99), accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -41,34 +39,12 @@ def usage_quantiles(buckets: DataFrame, probs=(0.5, 0.9, 0.99), accuracy: int =
     )
 
 
-def distinct_customers_per_month(sessions: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per month: exact session count and an estimate of distinct customers.
-
-    Months whose estimate is under ``exact_below`` are recounted exactly; the
-    recount touches only those months' sessions.
-    """
-    shared_dir(sessions.sparkSession)
-    # Read twice (estimate, then the exact recount), so cut the lineage once.
-    rows = (
-        sessions.where(F.col("customer_id").isNotNull() & F.col("start_time").isNotNull())
-        .select(month_start(F.col("start_time")).alias("month"), "customer_id")
-        .checkpoint(eager=True)
-    )
-    est = rows.groupBy("month").agg(
+def distinct_customers_per_month(sessions: DataFrame) -> DataFrame:
+    """Per month: exact session count and an estimate of distinct customers."""
+    rows = sessions.where(F.col("customer_id").isNotNull() & F.col("start_time").isNotNull())
+    return rows.groupBy(month_start(F.col("start_time")).alias("month")).agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.approx_count_distinct("customer_id", rsd).alias("_approx"),
-    )
-    small = est.where(F.col("_approx") < exact_below).select("month")
-    # At most one row per calendar month, so the filter side is broadcast.
-    exact = (
-        rows.join(F.broadcast(small), "month", "left_semi")
-        .groupBy("month")
-        .agg(F.count_distinct("customer_id").alias("_exact"))
-    )
-    return est.join(exact, "month", "left").select(
-        "month",
-        "sessions",
-        F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("approx_customers"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", SKETCH_BITS)).cast("bigint").alias("approx_customers"),
     )
 
 

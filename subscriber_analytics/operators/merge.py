@@ -46,8 +46,9 @@ def write_staged_billing(staged: DataFrame, path: str) -> None:
     )
 
 
-def read_staged_billing(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_staged_billing(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
+    """The staged table; with ``like``, also one whose first write was stopped before any row."""
+    return (spark.read.schema(with_month(like).schema) if like else spark.read).parquet(path)
 
 
 def staged_from(delivery: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def merge_latest(spark: SparkSession, delivery: DataFrame, path: str) -> DataFra
     if not _table_exists(spark, path):
         write_staged_billing(incoming, path)
         return month_row_counts(spark, path)
-    staged = read_staged_billing(spark, path)
+    staged = read_staged_billing(spark, path, like=incoming)
     current = staged.select(
         "transaction_id",
         F.col("transaction_date").alias("_old_date"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..config import shared_dir
 from ..functions import churn_label, month_start
 from ..functions.labels import GRACE_DAYS
+from .skew import join_customers
 from .trends import MONEY_SUM, recent_activity_trend
 
 FEATURE_COLUMNS = [
@@ -256,13 +257,15 @@ def usage_anomalies(
     at least ``min_history`` timed sessions, else the median of all sessions.
     Medians come from mergeable quantile sketches, so a busy customer is
     summarised inside each task before the shuffle.
+
+    A session of 0 seconds is expected to carry what one second does. Where the
+    usual rate is 0, any volume above ``min_mb`` stands out and has no ratio.
     """
     shared_dir(staged_sessions.sparkSession)
     # Read three times (overall median, per-customer medians, scoring).
-    timed = (
-        staged_sessions.where(F.col("session_duration_sec") > 0)
-        .withColumn("_rate", F.col("data_used_mb").cast("double") / F.col("session_duration_sec"))
-        .checkpoint(eager=True)
+    sessions = staged_sessions.where(F.col("session_duration_sec") >= 0).checkpoint(eager=True)
+    timed = sessions.where(F.col("session_duration_sec") > 0).withColumn(
+        "_rate", F.col("data_used_mb").cast("double") / F.col("session_duration_sec")
     )
     overall = timed.agg(F.percentile_approx("_rate", 0.5, accuracy).alias("_global")).first()["_global"]
     per_customer = (
@@ -275,19 +278,17 @@ def usage_anomalies(
         .where(F.col("_n") >= min_history)
     )
     rate = F.coalesce(F.col("_median"), F.lit(overall or 0.0))
-    expected = F.col("session_duration_sec") * rate
-    scored = timed.join(per_customer, "customer_id", "left").withColumn("expected_mb", expected)
-    return scored.where(
-        (F.col("data_used_mb") > F.lit(min_mb))
-        & (F.col("data_used_mb").cast("double") > F.col("expected_mb") * F.lit(factor))
-    ).select(
+    expected = F.greatest(F.col("session_duration_sec"), F.lit(1)) * rate
+    scored = join_customers(sessions, per_customer, "session_id").withColumn("expected_mb", expected)
+    used = F.col("data_used_mb").cast("double")
+    return scored.where((used > F.lit(min_mb)) & (used > F.col("expected_mb") * F.lit(factor))).select(
         "session_id",
         "customer_id",
         "start_time",
         "session_duration_sec",
         "data_used_mb",
         F.col("expected_mb").cast("double").alias("expected_mb"),
-        (F.col("data_used_mb").cast("double") / F.col("expected_mb")).alias("ratio"),
+        F.try_divide(used, F.col("expected_mb")).alias("ratio"),
     )
 
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import email_domain, parse_wallclock, standardize_currency
+from ..functions import email_domain, parse_wallclock
 from ..sources.exports import DELIVERY_SEQ
+from .skew import join_customers
 
 
 def _versions(df: DataFrame, key: str, attrs: list[str]) -> DataFrame:
@@ -130,10 +131,10 @@ def known_ids(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
 
 
-def with_customer_check(facts: DataFrame, customers: DataFrame) -> DataFrame:
+def with_customer_check(facts: DataFrame, customers: DataFrame, fact_id: str) -> DataFrame:
     """Add ``_known``: true when the fact's customer_id is an account number."""
     ids = known_ids(customers).withColumn("_known", F.lit(True))
-    return facts.join(ids, "customer_id", "left").withColumn(
+    return join_customers(facts, ids, fact_id).withColumn(
         "_known", F.coalesce(F.col("_known"), F.lit(False))
     )
 
@@ -146,14 +147,14 @@ def orphan_reason() -> F.Column:
 
 
 def orphan_billing(staged_billing: DataFrame, customers: DataFrame) -> DataFrame:
-    checked = with_customer_check(staged_billing, customers)
+    checked = with_customer_check(staged_billing, customers, "transaction_id")
     return checked.withColumn("reason", orphan_reason()).where("reason is not null").select(
         "transaction_id", "customer_id", "amount", "reason"
     )
 
 
 def orphan_sessions(sessions: DataFrame, customers: DataFrame) -> DataFrame:
-    checked = with_customer_check(sessions, customers)
+    checked = with_customer_check(sessions, customers, "session_id")
     return checked.withColumn("reason", orphan_reason()).where("reason is not null").select(
         "session_id", "customer_id", "data_used_mb", "reason"
     )
@@ -165,7 +166,7 @@ def triage_sessions(sessions: DataFrame, customers: DataFrame) -> DataFrame:
     The first matching reason applies: null customer, unknown customer, a
     missing time, then an end at or before the start.
     """
-    checked = with_customer_check(sessions, customers)
+    checked = with_customer_check(sessions, customers, "session_id")
     start = parse_wallclock(F.col("start_time"))
     end = parse_wallclock(F.col("end_time"))
     reason = (
@@ -186,15 +187,6 @@ def currency_revenue_mix(landed_billing: DataFrame) -> DataFrame:
     )
 
 
-def currency_spellings(raw_billing: DataFrame) -> DataFrame:
-    """Every raw currency spelling, its standardised code and its row count."""
-    return (
-        raw_billing.groupBy(F.col("currency").alias("raw_currency"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select("raw_currency", standardize_currency("raw_currency").alias("currency"), "rows")
-    )
-
-
 def email_domain_summary(customers: DataFrame) -> DataFrame:
     """Accounts per email domain (text after the last '@', lower-cased)."""
     return (

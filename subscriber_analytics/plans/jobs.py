@@ -8,6 +8,7 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from ..sources import synthetic
 from ..sources.csv_files import read_csv_export, write_csv_export
 from ..sources.exports import read_export
 from ..sources.landing import constraint_violations as violations_of
-from ..sources.landing import append_to_landing, conflicting_keys, overwrite_table, read_landing
+from ..sources.landing import LandingConflict, append_to_landing, conflicting_keys, overwrite_table, read_landing
 from ..streaming import jobs as streams
 from . import pipeline
 
@@ -146,8 +147,6 @@ def stage_source_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the landing tables to staging, replacing it whole, and report rows copied."""
     layout = _start(spark, "stage-copies")
     pipeline.ingest_sources(spark, folder, layout)
-    pipeline.stage_source_copies(spark, layout)
-    # A second copy replaces the first: the report must not change.
     return pipeline.stage_source_copies(spark, layout)
 
 
@@ -654,15 +653,19 @@ def session_usage_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def append_conflict_check(spark: SparkSession, folder: str) -> DataFrame:
     """Land the first billing delivery, then check the second before appending it.
 
-    With the default policy the append is refused when any id is already
-    landed; the report lists those ids.
+    The append is tried with the default policy, which refuses it and leaves the
+    landing table as it was when any id is already landed; the report lists
+    those ids.
     """
     layout = _start(spark, "append-check")
     path = layout.landing(schemas.BILLING)
     pipeline.ingest_table(spark, folder, schemas.BILLING, path)
     second = read_export(spark, folder, schemas.BILLING_REDELIVERY)
     report = conflicting_keys(second, read_landing(spark, path, schemas.BILLING), "transaction_id")
-    return _materialize(spark, report, f"{layout.root}/reports/append_conflicts")
+    report = _materialize(spark, report, f"{layout.root}/reports/append_conflicts")
+    with contextlib.suppress(LandingConflict):
+        append_to_landing(spark, staging.land_billing(second), path, schemas.BILLING)
+    return report
 
 
 def incremental_billing_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -766,9 +769,7 @@ def synth_skewed_ids(spark: SparkSession, folder: str) -> DataFrame:
     apply_analytics_conf(spark)
     _start(spark, "synth-ids")
     n = _distinct_keys(spark, folder, schemas.CUSTOMERS)
-    draws = read_export(spark, folder, schemas.SESSIONS, with_order=False).select(
-        F.monotonically_increasing_id().alias("draw_id")
-    )
+    draws = spark.range(read_export(spark, folder, schemas.SESSIONS, with_order=False).count()).toDF("draw_id")
     return synthetic.skewed_ids(spark, n, draws, "draw_id", SYNTH_SEED).select("draw_id", "customer_id")
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .files import with_file_index
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 READ_NULL_MARKER = "\u0000"
@@ -28,6 +27,10 @@ _COMMON = {
 }
 
 
+#: A value may hold a line break, so one task reads a whole file; files stay small.
+ROWS_PER_FILE = 1_000_000
+
+
 def write_csv_export(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of CSV files with a header and no index column."""
     (
@@ -38,6 +41,7 @@ def write_csv_export(df: DataFrame, path: str) -> None:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("quoteAll", "false")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )
 
@@ -56,6 +60,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("emptyValue", "")
         .option("inferSchema", "false")
         .option("enforceSchema", "false")
+        .option("multiLine", "true")
         .csv(path)
     )
     cols = []
@@ -118,16 +123,17 @@ def read_csv_table(
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("escape", '"')
+        .option("multiLine", "true")
         .csv(path)
     )
     raw = raw.withColumn("_block", F.col("_metadata.file_block_start")).withColumn(
         "_row", F.monotonically_increasing_id()
     )
-    raw = with_file_index(spark, raw).withColumn(
+    raw = raw.withColumn(
         "delivery_seq",
         F.struct(
             F.lit(delivery).alias("delivery"),
-            F.col("_file_index").alias("file"),
+            F.col("_metadata.file_path").alias("file"),
             F.col("_block").alias("block"),
             F.col("_row").alias("row"),
         ),

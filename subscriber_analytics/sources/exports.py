@@ -6,11 +6,8 @@ inside its file (``_metadata.row_index``), so the order is exact however the
 files are split into tasks. The order travels with the rows as the struct
 column ``delivery_seq`` = (delivery, file, row): ``delivery`` numbers whole
 deliveries of the same table (a redelivery comes after the first delivery
-regardless of its file name), ``file`` is the file's position in name order
-and ``row`` the row's index inside the file. Numbering the files keeps a
-long path string out of every shuffled row; the file list comes from the
-listing Spark already made, and a row whose file is not in it fails the job
-rather than being dropped.
+regardless of its file name), ``file`` is the file's path and ``row`` the row's
+index inside the file. Streams and batch reads give a row the same order.
 """
 
 from __future__ import annotations
@@ -21,7 +18,6 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from .csv_files import read_csv_table
-from .files import with_file_index
 
 DELIVERY_SEQ = "delivery_seq"
 
@@ -54,7 +50,7 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def delivery_seq(delivery: int = 0) -> Column:
-    """Delivery order by file path, for streams (a micro-batch lists no files up front)."""
+    """Delivery order of the rows of a Parquet read or stream."""
     return F.struct(
         F.lit(delivery).alias("delivery"),
         F.col("_metadata.file_path").alias("file"),
@@ -81,23 +77,5 @@ def read_export(
         return df if with_order else df.drop(DELIVERY_SEQ)
     raw = spark.read.parquet(parquet)
     if with_order:
-        raw = raw.withColumn("_row_index", F.col("_metadata.row_index"))
-        raw = with_file_index(spark, raw)
-        raw = raw.withColumn(
-            DELIVERY_SEQ,
-            F.struct(
-                F.lit(delivery).alias("delivery"),
-                F.col("_file_index").alias("file"),
-                F.col("_row_index").alias("row"),
-            ),
-        )
-    return conform_schema(raw, schemas.schema_of(table)).drop("_row_index", "_file_index")
-
-
-def read_deliveries(spark: SparkSession, folder: str, tables: list[str]) -> DataFrame:
-    """Several deliveries of one table as one frame, in delivery order."""
-    frames = [read_export(spark, folder, t, delivery=i) for i, t in enumerate(tables)]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+        raw = raw.withColumn(DELIVERY_SEQ, delivery_seq(delivery))
+    return conform_schema(raw, schemas.schema_of(table))

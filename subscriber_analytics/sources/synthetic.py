@@ -94,11 +94,13 @@ def _with_copies(base: DataFrame, fraction: float, seed: int) -> DataFrame:
 def inject_duplicates(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
     """All rows, then exact copies of a hash-chosen ``fraction`` of them.
 
-    A row is copied at most once; whether it is copied depends only on its
-    values and the seed.
+    A row is copied at most once. Whether it is copied depends on its values,
+    its number among equal rows and the seed, never on partitioning.
     """
-    u = uniform(seed, "duplicate", F.xxhash64(*[F.col(c) for c in df.columns]))
-    return df.unionByName(df.where(u < F.lit(fraction)))
+    equal = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    single = equal.withColumn("_number", F.explode(F.sequence(F.lit(1), F.col("_rows"))))
+    u = uniform(seed, "duplicate", F.xxhash64(*df.columns, "_number"))
+    return df.unionByName(single.where(u < F.lit(fraction)).select(*df.columns))
 
 
 def _pick(options: list, u: Column) -> Column:

@@ -59,10 +59,13 @@ class FirstRowLedger:
     def delta_path(self, name: str) -> str:
         return f"{self.root}/deltas/{name}"
 
-    def _before(self, spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-        if not _exists(spark, path):
+    def _before(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
+        """Rows like ``rows`` of earlier batches; a stopped first write leaves a folder without any."""
+        spark = rows.sparkSession
+        if not _exists(spark, self.rows_path):
             return None
-        return spark.read.parquet(path).where(F.col(BATCH) < batch_id)
+        schema = T.StructType([*rows.schema, T.StructField(BATCH, T.LongType())])
+        return spark.read.schema(schema).parquet(self.rows_path).where(F.col(BATCH) < batch_id)
 
     def admit(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: store this batch's new first rows and deltas.
@@ -76,7 +79,7 @@ class FirstRowLedger:
         # The batch's first rows are used twice (bound, then lookup): keep them.
         first = keep_first(batch, self.key).persist(StorageLevel.MEMORY_AND_DISK)
         new_rows = first
-        seen = self._before(spark, self.rows_path, batch_id)
+        seen = self._before(first, batch_id)
         if seen is not None:
             lowest = first.agg(F.min(self.key)).first()[0]
             if lowest is not None:

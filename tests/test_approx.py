@@ -38,7 +38,7 @@ def test_usage_quantiles_rank_error(spark, sf001):
 
 def test_distinct_customers_within_three_percent(spark, sf001):
     sessions = parsed_times(drop_order(jobs.landed_sessions(spark, sf001)))
-    got = {r["month"]: r["approx_customers"] for r in approx.distinct_customers_per_month(sessions, exact_below=100).collect()}
+    got = {r["month"]: r["approx_customers"] for r in approx.distinct_customers_per_month(sessions).collect()}
     exact = {
         r["month"]: r["n"]
         for r in sessions.where("customer_id is not null and start_time is not null")
