@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..config import apply_analytics_conf, new_run_dir
 from ..functions import standardize_currency
-from ..operators import approx, marts, merge, models, quality, reports, sequence, staging, trends
-from ..operators.dedup import drop_order
+from ..operators import approx, marts, merge, models, quality, reports, sequence, staging, trends, windows_of_use
+from ..operators.dedup import drop_order, keep_first
 from ..operators.wide import dw_user_analytics as build_wide
 from ..sources import synthetic
 from ..sources.csv_files import read_csv_export, write_csv_export
@@ -809,3 +809,26 @@ def inject_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_export(spark, folder, schemas.SESSIONS, with_order=False)
     export_order = ["session_id", "customer_id", "start_time", "end_time", "data_used_mb"]
     return synthetic.inject_duplicates(raw.select(*export_order), 0.02, SYNTH_SEED)
+
+
+# --- correction delays, places and days --------------------------------------------------
+
+
+def billing_retry_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Time between the first and the kept version of transactions delivered again."""
+    apply_analytics_conf(spark)
+    first, second = (read_export(spark, folder, t, delivery=k) for k, t in enumerate((schemas.BILLING, schemas.BILLING_REDELIVERY)))
+    return windows_of_use.retry_delay(first.unionByName(second))
+
+
+def usage_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions, megabytes and active customers per month and network region."""
+    apply_analytics_conf(spark)
+    sites = keep_first(read_export(spark, folder, schemas.SITES), "session_id")
+    return windows_of_use.usage_by_region_month(staging.parsed_times(drop_order(landed_sessions(spark, folder))), sites)
+
+
+def usage_per_customer_day_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentiles of each customer's daily megabytes, for per-customer thresholds."""
+    apply_analytics_conf(spark)
+    return windows_of_use.daily_usage_percentiles(staging.parsed_times(drop_order(landed_sessions(spark, folder))))

@@ -13,6 +13,7 @@ CUSTOMERS = "src_customers"
 BILLING = "src_billing_transactions"
 BILLING_REDELIVERY = "src_billing_redelivery"
 SESSIONS = "src_network_sessions"
+SITES = "src_session_sites"
 
 MONEY = T.DecimalType(10, 2)
 
@@ -47,12 +48,21 @@ SESSIONS_SCHEMA = T.StructType(
     ]
 )
 
+SITES_SCHEMA = T.StructType(
+    [
+        T.StructField("session_id", T.LongType()),
+        T.StructField("site_id", T.LongType()),
+        T.StructField("region", T.StringType()),
+    ]
+)
+
 #: Landing schema, primary key and required (never null) timestamp per table.
 LANDING = {
     CUSTOMERS: (CUSTOMERS_SCHEMA, "customer_id", "created_at"),
     BILLING: (BILLING_SCHEMA, "transaction_id", "transaction_date"),
     BILLING_REDELIVERY: (BILLING_SCHEMA, "transaction_id", "transaction_date"),
     SESSIONS: (SESSIONS_SCHEMA, "session_id", None),
+    SITES: (SITES_SCHEMA, "session_id", None),
 }
 
 
