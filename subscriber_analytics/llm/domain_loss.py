@@ -6,89 +6,111 @@ their losses on a word tells the domains apart and not the models. A document's
 score is the mean difference over its words; the lowest scores are the most like
 the target.
 
-The vocabulary is fixed: words and word pairs are hashed to numbered slots.
-Every task counts what it reads, the counts are added up by slot range, and the
-finished tables have a fixed size however large the corpus is.
+Every word and pair of neighbours of the corpus is counted, so the models grow with
+it, and they stay spread over the cluster. Documents are dealt out to blocks. A
+block sends its distinct words and pairs, cut into ranges; all blocks' counts of a
+range are added up in one place, and each block gets the sums back in the order in
+which it sent the keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.llm.groups import in_groups
-from subscriber_analytics.llm.words import Words, hash_words, mix, slices, text_buffers
+from subscriber_analytics.llm.words import Words, hash_words, mix, text_buffers
+
+#: Words of a block on average. There are as many ranges of keys as blocks.
+BLOCK_WORDS = 1 << 21
+#: Share of the pair's frequency in a word's probability, where the word before is known.
+PAIR_SHARE = 0.5
+#: Share of words that a model has not seen, and the probability of each of them there.
+NEW_SHARE, NEW_WORD = 0.05, 2.0**-20
+#: Stands before the first word of a text.
+_START = np.uint64(1)
+_WORD = r"[^\x20\x09-\x0D]+"
 
-#: Slots for words, and for pairs of neighbouring words.
-WORD_SLOTS, PAIR_SLOTS = 1 << 19, 1 << 21
-SLOTS = WORD_SLOTS + PAIR_SLOTS
-#: Slots that are added up together.
-RANGE = 1 << 16
-#: Weight of the word's own frequency against that of the pair, in observations.
-BACKOFF = 4.0
-#: Added to each word slot's count.
-UNSEEN = 0.1
 
+def distinct_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of a block in ascending order, and the place of every use among them.
 
-def _slots(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slot of each word, of the word before (a fixed one at a text's start) and of the pair."""
+    Uses are all words, then all pairs of a word and the one before, then one
+    start for each text with words.
+    """
     before = np.empty_like(words.hash)
     before[1:] = words.hash[:-1]
-    starts = words.first[:-1]
-    before[starts[starts < len(before)]] = 1
-    word = (words.hash >> np.uint64(20)) % np.uint64(WORD_SLOTS)
-    history = (before >> np.uint64(20)) % np.uint64(WORD_SLOTS)
-    pair = mix(before * np.uint64(3) + words.hash) % np.uint64(PAIR_SLOTS) + np.uint64(WORD_SLOTS)
-    return word.astype(np.int64), history.astype(np.int64), pair.astype(np.int64)
+    before[_openings(words)] = _START
+    pair = mix(before * np.uint64(3) + words.hash)
+    return np.unique(np.concatenate([words.hash, pair, before[_openings(words)]]), return_inverse=True)
 
 
-def count_pairs(docs: DataFrame) -> np.ndarray:
-    """Counts of all slots, for the whole corpus and for the target (rows 0 and 1).
+def _openings(words: Words) -> np.ndarray:
+    """First word of each text with words."""
+    return words.first[:-1][np.diff(words.first) > 0]
+
+
+def _packed(keys: np.ndarray) -> bytes:
+    """Ascending keys as differences, like bytes together, which compresses well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel().cumsum()
+
+
+def _counter(ranges: int):
+    """Counts of one block's keys, one row per range: in all its documents and in those of the target."""
+    width = (1 << 64) // ranges + 1
+    edges = np.array([k * width for k in range(1, ranges)], np.uint64)
+
+    def count(block: pa.Table) -> pa.RecordBatch:
+        texts = pa.concat_arrays(block.column("text").chunks)
+        words = hash_words(*text_buffers(texts))
+        distinct, place = distinct_keys(words)
+        wanted = np.repeat(block.column("target").to_numpy(), np.diff(words.first))
+        wanted = np.concatenate([wanted, wanted, wanted[_openings(words)]])
+        corpus, target = (np.bincount(used, minlength=len(distinct)) for used in (place, place[wanted]))
+        cuts = [0, *np.searchsorted(distinct, edges).tolist(), len(distinct)]
+        filled = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        columns = [
+            pa.array([block.column("block")[0].as_py()] * len(filled), pa.int64()),
+            pa.array([k for k, _ in filled], pa.int64()),
+            pa.array([_packed(distinct[part]) for _, part in filled], pa.binary()),
+            pa.array([corpus[part].tobytes() for _, part in filled], pa.binary()),
+            pa.array([target[part].tobytes() for _, part in filled], pa.binary()),
+        ]
+        return pa.record_batch(columns, ["block", "range", "keys", "corpus", "target"])
+
+    return count
+
+
+def _add_up(sent: pa.Table) -> pa.RecordBatch:
+    """Replace every block's counts of one range by the sums over all blocks."""
+    keys = [_unpacked(k.as_py()) for k in sent.column("keys")]
+    _, place = np.unique(np.concatenate(keys), return_inverse=True)
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
+    columns = [sent.column("block").combine_chunks(), sent.column("range").combine_chunks()]
+    for name in ("corpus", "target"):
+        uses = np.concatenate([np.frombuffer(c.as_py(), np.int64) for c in sent.column(name)])
+        total = np.bincount(place, uses).astype(np.int64)
+        columns.append(pa.array([part.tobytes() for part in np.split(total[place], cuts)], pa.binary()))
+    return pa.record_batch([c if isinstance(c, pa.Array) else pa.concat_arrays(c.chunks) for c in columns], ["block", "range", "corpus", "target"])
 
-    ``docs`` has ``text`` and the flag ``target``.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, SLOTS), np.int64)
-        for batch in slices(batches, "text"):
-            words = hash_words(*text_buffers(batch.column("text")))
-            word, _, pair = _slots(words)
-            wanted = np.repeat(batch.column("target").to_numpy(zero_copy_only=False).astype(bool), np.diff(words.first))
-            for slots in (word, pair):
-                total[0] += np.bincount(slots, minlength=SLOTS)
-                total[1] += np.bincount(slots[wanted], minlength=SLOTS)
-        if total.any():
-            parts = [total[:, k : k + RANGE].tobytes() for k in range(0, SLOTS, RANGE)]
-            yield pa.record_batch([pa.array(range(len(parts)), pa.int64()), pa.array(parts, pa.binary())], ["part", "counts"])
-
-    def add(group: pa.Table) -> pa.RecordBatch:
-        total = np.zeros(2 * RANGE, np.int64)
-        for counts in group.column("counts"):
-            total += np.frombuffer(counts.as_buffer(), np.int64)
-        return pa.record_batch([group.column("part").combine_chunks()[:1], pa.array([total.tobytes()])], ["part", "counts"])
-
-    schema = "part long, counts binary"
-    total = np.zeros((2, SLOTS), np.int64)
-    for row in in_groups(docs.select("text", "target").mapInArrow(count, schema), ["part"], add, schema, least=1).collect():
-        total[:, row["part"] * RANGE : (row["part"] + 1) * RANGE] = np.frombuffer(row["counts"], np.int64).reshape(2, RANGE)
-    return total
-
-
-def word_losses(counts: np.ndarray, words: Words, counted: np.ndarray) -> np.ndarray:
+def word_losses(uses: np.ndarray, own: np.ndarray, total: int) -> np.ndarray:
     """Loss of each word in nats under one model.
 
-    ``counted`` tells which words the model has seen here; each of those is left
-    out of the counts that it is scored by.
+    ``uses`` holds the model's counts of the word, of the word before and of the
+    pair. ``own`` is 1 for words that the model has seen here; each of those is
+    left out of the counts that it is scored by. Shares do not depend on a
+    model's size, so a small target is matched with a large corpus.
     """
-    word, history, pair = _slots(words)
-    own = counted.astype(np.float32)
-    total = counts[:WORD_SLOTS].sum()
-    alone = (counts[word] - own + UNSEEN) / (total + UNSEEN * WORD_SLOTS)
-    return -np.log((counts[pair] - own + BACKOFF * alone) / (np.maximum(counts[history] - own, 0) + BACKOFF))
+    word, before, pair = uses - own
+    alone = (1 - NEW_SHARE) * word / np.maximum(total - own, 1) + NEW_SHARE * NEW_WORD
+    return -np.log(np.where(before > 0, PAIR_SHARE * pair / np.maximum(before, 1) + (1 - PAIR_SHARE) * alone, alone))
 
 
 def domain_losses(docs: DataFrame, target: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -103,22 +125,34 @@ def domain_losses(docs: DataFrame, target: DataFrame, id_column: str = "doc_id",
     wanted = target.select(F.col(id_column).alias("doc_id")).distinct().withColumn("target", F.lit(True))
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     flagged = rows.join(wanted, "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
-    model = docs.sparkSession.sparkContext.broadcast(count_pairs(flagged).astype(np.float32))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            words = hash_words(*text_buffers(batch.column("text")))
-            size = np.diff(words.first)
-            in_target = np.repeat(batch.column("target").to_numpy(zero_copy_only=False).astype(bool), size)
-            means = []
-            for counts, counted in ((model.value[1], in_target), (model.value[0], np.ones(len(words.hash), bool))):
-                sums = np.concatenate([[0], np.cumsum(word_losses(counts, words, counted), dtype=np.float64)])
-                means.append(np.diff(sums[words.first]) / np.maximum(size, 1))
-            columns = [pa.array(x, mask=size == 0) for x in (*means, means[0] - means[1])]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(size), *columns], names)
+    n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0))
+    sums = flagged.agg(F.sum(n_words), F.sum(F.when(F.col("target"), n_words))).first()
+    totals = {"corpus": sums[0] or 0, "target": sums[1] or 0}
+    blocks = totals["corpus"] // BLOCK_WORDS + 1
+    dealt = flagged.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition("block")
+    sent = in_groups(dealt, ["block"], _counter(blocks), "block long, range long, keys binary, corpus binary, target binary", least=1)
+    counts = in_groups(sent, ["range"], _add_up, "block long, range long, corpus binary, target binary", least=1)
+
+    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
+        texts = pa.concat_arrays(block.column("text").chunks)
+        words = hash_words(*text_buffers(texts))
+        word, pair, opening = np.split(distinct_keys(words)[1], [len(words.hash), 2 * len(words.hash)])
+        before = np.roll(word, 1)
+        before[_openings(words)] = opening
+        place = np.stack([word, before, pair])
+        counts, size = counts.sort_by("range"), np.diff(words.first)
+        in_target = np.repeat(block.column("target").to_numpy().astype(np.int64), size)
+        means = []
+        for model, own in (("target", in_target), ("corpus", np.ones_like(in_target))):
+            known = np.frombuffer(b"".join(counts.column(model).to_pylist()), np.int64)
+            sums = np.concatenate([[0], np.cumsum(word_losses(known[place], own, totals[model]))])
+            means.append(np.diff(sums[words.first]) / np.maximum(size, 1))
+        columns = [pa.array(x, mask=size == 0) for x in (*means, means[0] - means[1])]
+        return pa.table([block.column("doc_id"), pa.array(size), *columns], names)
 
     names = [id_column, "n_words", "target_loss", "corpus_loss", "score"]
-    return flagged.mapInArrow(score, f"`{id_column}` long, n_words long, target_loss double, corpus_loss double, score double")
+    schema = f"`{id_column}` long, n_words long, target_loss double, corpus_loss double, score double"
+    return dealt.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, schema)
 
 
 def document_quality_loss(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,11 @@
 from __future__ import annotations
 
+import math
+import random
 import re
+from collections import Counter
+
+import pytest
 
 from subscriber_analytics.llm.decontamination import contaminated_documents
 from subscriber_analytics.llm import decontamination
@@ -114,3 +119,23 @@ def test_domain_losses(table, odd_rows):
     assert len(rows) == docs.count() and score[1] is score[2] is score[3] is None
     assert max(score[k] for k, _ in same) < min(score[k] for k, _ in other)
     assert domain_losses(table([]), table([]).select("doc_id")).collect() == []
+
+
+def test_domain_losses_equal_plain_counts(table, monkeypatch):
+    monkeypatch.setattr("subscriber_analytics.llm.domain_loss.BLOCK_WORDS", 100)
+    rows = [(k, " ".join(random.Random(k).choices("ab cd ef gh ij".split(), k=k))) for k in range(1, 40)] + [(40, ""), (7, "ab new")]
+    wanted = {k for k in range(3, 41, 4)}
+    docs = table(rows)
+    found = {(r["doc_id"], r["n_words"]): r for r in domain_losses(docs, docs.where(docs.doc_id.isin(wanted)).select("doc_id")).collect()}
+    texts = [(k, text.split()) for k, text in rows]
+    for column, within in (("corpus_loss", set(range(41))), ("target_loss", wanted)):
+        pairs = Counter(p for k, text in texts if k in within for p in zip([None, *text], text))
+        words = Counter(w for k, text in texts if k in within for w in text)
+        before = words + Counter({None: sum(k in within and bool(text) for k, text in texts)})
+        for k, text in texts:
+            own, losses = int(k in within), []
+            for a, b in zip([None, *text], text):
+                alone = 0.95 * (words[b] - own) / max(1, sum(words.values()) - own) + 0.05 / 2**20
+                seen = before[a] - own
+                losses.append(-math.log((pairs[a, b] - own) / seen / 2 + alone / 2 if seen > 0 else alone))
+            assert found[k, len(text)][column] == (pytest.approx(sum(losses) / len(losses)) if losses else None)
