@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from subscriber_analytics.llm.groups import in_groups
 from subscriber_analytics.llm.words import Words, hash_words, mix, text_buffers
 
 #: Words of a block on average. There are as many ranges of keys as blocks.
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
 #: Share of the pair's frequency in a word's probability, where the word before is known.
 PAIR_SHARE = 0.5
 #: Share of words that a model has not seen, and the probability of each of them there.
@@ -61,16 +62,24 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel().cumsum()
 
 
+def _documents(block: pa.Table) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """Ids and texts of a block's documents, and whether each belongs to the target."""
+    names_target = block.column("names_target")
+    documents, wanted = block.filter(pc.invert(names_target)), block.filter(names_target).column("doc_id")
+    ids, texts = (pa.concat_arrays([pa.array([], t), *documents.column(c).chunks]) for c, t in (("doc_id", pa.int64()), ("text", pa.string())))
+    return ids, texts, pc.is_in(ids, wanted.combine_chunks()).to_numpy(zero_copy_only=False)
+
+
 def _counter(ranges: int):
     """Counts of one block's keys, one row per range: in all its documents and in those of the target."""
     width = (1 << 64) // ranges + 1
     edges = np.array([k * width for k in range(1, ranges)], np.uint64)
 
     def count(block: pa.Table) -> pa.RecordBatch:
-        texts = pa.concat_arrays(block.column("text").chunks)
+        _, texts, flags = _documents(block)
         words = hash_words(*text_buffers(texts))
         distinct, place = distinct_keys(words)
-        wanted = np.repeat(block.column("target").to_numpy(), np.diff(words.first))
+        wanted = np.repeat(flags, np.diff(words.first))
         wanted = np.concatenate([wanted, wanted, wanted[_openings(words)]])
         corpus, target = (np.bincount(used, minlength=len(distinct)) for used in (place, place[wanted]))
         cuts = [0, *np.searchsorted(distinct, edges).tolist(), len(distinct)]
@@ -122,33 +131,36 @@ def domain_losses(docs: DataFrame, target: DataFrame, id_column: str = "doc_id",
     target document all words are equally unseen there. Repeated rows are
     counted and scored one by one.
     """
-    wanted = target.select(F.col(id_column).alias("doc_id")).distinct().withColumn("target", F.lit(True))
+    wanted = target.select(F.col(id_column).cast("long").alias("doc_id")).where("doc_id is not null").distinct()
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    flagged = rows.join(wanted, "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
     n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0))
-    sums = flagged.agg(F.sum(n_words), F.sum(F.when(F.col("target"), n_words))).first()
+    sizes = rows.select("doc_id", n_words.alias("n_words")).join(wanted.withColumn("target", F.lit(True)), "doc_id", "left")
+    sums = sizes.agg(F.sum("n_words"), F.sum(F.when(F.col("target"), F.col("n_words")))).first()
     totals = {"corpus": sums[0] or 0, "target": sums[1] or 0}
     blocks = totals["corpus"] // BLOCK_WORDS + 1
-    dealt = flagged.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition("block")
+    # The target's ids travel as rows of their own to the block of their document, so texts are shuffled once.
+    named = rows.withColumn("names_target", F.lit(False)).unionByName(wanted.withColumn("names_target", F.lit(True)), allowMissingColumns=True)
+    block = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(blocks))
+    dealt = named.withColumn("block", block).repartition("block")
     sent = in_groups(dealt, ["block"], _counter(blocks), "block long, range long, keys binary, corpus binary, target binary", least=1)
     counts = in_groups(sent, ["range"], _add_up, "block long, range long, corpus binary, target binary", least=1)
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        texts = pa.concat_arrays(block.column("text").chunks)
+        ids, texts, flags = _documents(block)
         words = hash_words(*text_buffers(texts))
         word, pair, opening = np.split(distinct_keys(words)[1], [len(words.hash), 2 * len(words.hash)])
         before = np.roll(word, 1)
         before[_openings(words)] = opening
         place = np.stack([word, before, pair])
         counts, size = counts.sort_by("range"), np.diff(words.first)
-        in_target = np.repeat(block.column("target").to_numpy().astype(np.int64), size)
+        in_target = np.repeat(flags.astype(np.int64), size)
         means = []
         for model, own in (("target", in_target), ("corpus", np.ones_like(in_target))):
             known = np.frombuffer(b"".join(counts.column(model).to_pylist()), np.int64)
             sums = np.concatenate([[0], np.cumsum(word_losses(known[place], own, totals[model]))])
             means.append(np.diff(sums[words.first]) / np.maximum(size, 1))
         columns = [pa.array(x, mask=size == 0) for x in (*means, means[0] - means[1])]
-        return pa.table([block.column("doc_id"), pa.array(size), *columns], names)
+        return pa.table([ids, pa.array(size), *columns], names)
 
     names = [id_column, "n_words", "target_loss", "corpus_loss", "score"]
     schema = f"`{id_column}` long, n_words long, target_loss double, corpus_loss double, score double"
