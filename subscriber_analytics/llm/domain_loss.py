@@ -53,13 +53,13 @@ def _openings(words: Words) -> np.ndarray:
     return words.first[:-1][np.diff(words.first) > 0]
 
 
-def _packed(keys: np.ndarray) -> bytes:
-    """Ascending keys as differences, like bytes together, which compresses well."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit integers with their lowest bytes first, then the next, and so on, which compresses well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel().cumsum()
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
 
 
 def _documents(block: pa.Table) -> tuple[pa.Array, pa.Array, np.ndarray]:
@@ -87,9 +87,9 @@ def _counter(ranges: int):
         columns = [
             pa.array([block.column("block")[0].as_py()] * len(filled), pa.int64()),
             pa.array([k for k, _ in filled], pa.int64()),
-            pa.array([_packed(distinct[part]) for _, part in filled], pa.binary()),
-            pa.array([corpus[part].tobytes() for _, part in filled], pa.binary()),
-            pa.array([target[part].tobytes() for _, part in filled], pa.binary()),
+            pa.array([_packed(np.diff(distinct[part], prepend=np.uint64(0))) for _, part in filled], pa.binary()),
+            pa.array([_packed(corpus[part]) for _, part in filled], pa.binary()),
+            pa.array([_packed(target[part]) for _, part in filled], pa.binary()),
         ]
         return pa.record_batch(columns, ["block", "range", "keys", "corpus", "target"])
 
@@ -98,14 +98,14 @@ def _counter(ranges: int):
 
 def _add_up(sent: pa.Table) -> pa.RecordBatch:
     """Replace every block's counts of one range by the sums over all blocks."""
-    keys = [_unpacked(k.as_py()) for k in sent.column("keys")]
+    keys = [_unpacked(k.as_py()).view(np.uint64).cumsum() for k in sent.column("keys")]
     _, place = np.unique(np.concatenate(keys), return_inverse=True)
     cuts = np.cumsum([len(k) for k in keys])[:-1]
     columns = [sent.column("block").combine_chunks(), sent.column("range").combine_chunks()]
     for name in ("corpus", "target"):
-        uses = np.concatenate([np.frombuffer(c.as_py(), np.int64) for c in sent.column(name)])
+        uses = np.concatenate([_unpacked(c.as_py()) for c in sent.column(name)])
         total = np.bincount(place, uses).astype(np.int64)
-        columns.append(pa.array([part.tobytes() for part in np.split(total[place], cuts)], pa.binary()))
+        columns.append(pa.array([_packed(part) for part in np.split(total[place], cuts)], pa.binary()))
     return pa.record_batch([c if isinstance(c, pa.Array) else pa.concat_arrays(c.chunks) for c in columns], ["block", "range", "corpus", "target"])
 
 
@@ -156,7 +156,7 @@ def domain_losses(docs: DataFrame, target: DataFrame, id_column: str = "doc_id",
         in_target = np.repeat(flags.astype(np.int64), size)
         means = []
         for model, own in (("target", in_target), ("corpus", np.ones_like(in_target))):
-            known = np.frombuffer(b"".join(counts.column(model).to_pylist()), np.int64)
+            known = np.concatenate([np.zeros(0, np.int64), *map(_unpacked, counts.column(model).to_pylist())])
             sums = np.concatenate([[0], np.cumsum(word_losses(known[place], own, totals[model]))])
             means.append(np.diff(sums[words.first]) / np.maximum(size, 1))
         columns = [pa.array(x, mask=size == 0) for x in (*means, means[0] - means[1])]
