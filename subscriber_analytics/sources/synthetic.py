@@ -25,6 +25,8 @@ from ..config import shared_dir
 
 TWO_53 = float(1 << 53)
 ZETA_2 = math.pi**2 / 6
+#: Ids that a draw is compared with on average, however many ids there are.
+IDS_PER_BUCKET = 16
 
 # Invented syllables for stand-in names, and invented mail domains.
 NAME_SYLLABLES = ["ba", "ko", "la", "mi", "nu", "se", "ta", "yo", "ze", "du", "fe", "gi", "ha", "jo", "ke", "ru"]
@@ -66,7 +68,7 @@ def skewed_ids(spark: SparkSession, n_ids: int, draws: DataFrame, row: str, seed
     )
     bounds = _cumulative(weights).checkpoint(eager=True)
     total = bounds.agg(F.max("hi")).first()[0]
-    m = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) * 64)
+    m = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 64, n_ids // IDS_PER_BUCKET)
     scale = F.lit(m / float(total))
     spans = bounds.select(
         F.col("id").alias("customer_id"),
