@@ -62,8 +62,9 @@ class Lexicon:
 def fit_lexicon(labelled: DataFrame) -> Lexicon:
     """Learn insult stems from rows with ``text`` and ``toxic`` (0 or 1).
 
-    The sample is bounded in each class and takes one of all texts that begin
-    alike, so copies do not lend weight to their words.
+    The stems' sample is bounded in each class and takes one of all texts that
+    begin alike, so copies do not lend weight to their words. The prior counts
+    all rows, so it does not depend on the sample's bound.
     """
     rows = labelled.where("text is not null and toxic in (0, 1)").withColumn("opening", F.xxhash64(F.substring("text", 1, 80)))
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("opening"))
@@ -74,6 +75,7 @@ def fit_lexicon(labelled: DataFrame) -> Lexicon:
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
         return Lexicon({}, -2.0)
+    rows_of = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     words = sample.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))).alias("word"))
     uses = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     lengths = F.explode(F.sequence(F.lit(SHORTEST_STEM), F.least(F.length("word"), F.lit(LONGEST_STEM))))
@@ -82,7 +84,7 @@ def fit_lexicon(labelled: DataFrame) -> Lexicon:
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     frequent = stems.where(F.col("toxic") >= max(5, LEAST_SHARE * toxic)).withColumn("odds", odds).where(F.col("odds") >= LEAST_ODDS)
     found = {r["stem"]: (r["toxic"], r["odds"]) for r in frequent.orderBy(F.desc("odds"), "stem").limit(MOST_STEMS).collect()}
-    return Lexicon(_most_telling(found), float(np.log(toxic / clean)))
+    return Lexicon(_most_telling(found), float(np.log(rows_of[1] / rows_of[0])))
 
 
 def _most_telling(found: dict[str, tuple[int, float]]) -> dict[str, float]:

@@ -66,6 +66,12 @@ def test_toxicity_of_odd_rows(table, odd_rows):
     assert fit_lexicon(table([]).selectExpr("text", "0 AS toxic")).stems == {}
 
 
+def test_toxicity_prior_counts_all_rows(table, monkeypatch):
+    monkeypatch.setattr("subscriber_analytics.llm.toxicity.SAMPLE_DOCUMENTS", 10)
+    rows = table([(k, sentence(k, 20)) for k in range(100)]).selectExpr("text", "int(doc_id < 20) AS toxic")
+    assert fit_lexicon(rows).prior == pytest.approx(math.log(20 / 80))
+
+
 PAGE = """<html><body class="has-sidebar"><header><h1>Site</h1></header><nav><a href="/">Home</a></nav>
 <div class="page"><div class="body"><h2>Title &amp; more</h2><p>First, with   commas,<br>and text<b> in bold.<p>Second.<ul><li>One<li>Two</ul></div>
 <div class="sidebar"><p>Many, many, links, here</p></div><div id="comments"><p>A reader, says, this</p></div></div>
