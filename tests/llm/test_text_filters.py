@@ -11,6 +11,7 @@ from subscriber_analytics.llm.decontamination import contaminated_documents
 from subscriber_analytics.llm import decontamination
 from subscriber_analytics.llm.domain_loss import domain_losses
 from subscriber_analytics.llm.language import Segmenter, detect_language, document_languages, fit_languages, public_pieces
+from subscriber_analytics.llm.license_texts import NOTICES
 from subscriber_analytics.llm.licenses import aligned, find_licenses
 from subscriber_analytics.llm.main_text import extract_main_text, main_text
 from subscriber_analytics.llm.toxicity import INSULT, NEGATION, OTHER, REPORT, TARGET, Lexicon, clause_weight, document_toxicity, fit_lexicon, score_toxicity
@@ -111,6 +112,20 @@ def test_license_notices(table, odd_rows):
     assert find_licenses(table([])).collect() == []
 
 
+def test_common_license_notices(table):
+    lines = {
+        "LicenseRef-All-Rights-Reserved": "Copyright 2020 Example. All rights reserved.",
+        "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+        "CC-BY-4.0-text": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "LGPL-3.0-only": "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "MPL-2.0": "Licensed under the Mozilla Public License, Version 2.0.",
+        "ISC-text": NOTICES["ISC-text"],
+        "BSD-3-Clause-text": NOTICES["BSD-3-Clause-text"],
+    }
+    found = find_licenses(table(list(enumerate(lines.values())))).collect()
+    assert [r["license"] for r in sorted(found)] == list(lines)
+
+
 def test_alignment_uses_unique_words_in_order():
     assert aligned([9, 1, 2, 7, 3, 3], [1, 2, 3]) in ([(1, 0), (2, 1), (4, 2)], [(1, 0), (2, 1), (5, 2)])
     assert aligned([3, 1, 2], [1, 2, 3]) == [(1, 0), (2, 1)]
