@@ -5,8 +5,9 @@ them that keeps its order in both gives the anchors, and the gaps between
 anchors are aligned the same way. The share of the notice's words that find a
 partner is its coverage, so changed, missing and added words are tolerated.
 
-Only texts that hold enough of a notice's words are aligned, and only around the
-places where its rarest word stands; a notice can occur many times in a text.
+Only texts that hold enough of a notice's words are aligned, and only around
+places of so many of its words that no occurrence can lack them all; a notice can
+occur many times in a text.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from heapq import heappop, heappush
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -74,20 +77,57 @@ def longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def places(text: np.ndarray, notice: list[int], least: float) -> Iterator[tuple[int, int, float]]:
-    """First word, last word and coverage of each occurrence of a notice in a text."""
-    counts = {w: int((text == w).sum()) for w in set(notice)}
-    rare = min((w for w in counts if counts[w]), key=lambda w: (counts[w], notice.count(w), w))
-    first, last, done = notice.index(rare), len(notice) - 1 - notice[::-1].index(rare), -1
-    for at in np.flatnonzero(text == rare).tolist():
-        if at <= done:
-            continue
-        room = len(notice) // 4 + 2
-        begin = max(done + 1, at - last - room)
-        pairs = aligned(text[begin : at + len(notice) - first + room].tolist(), notice)
-        if len(pairs) >= least * len(notice):
-            done = begin + pairs[-1][0]
-            yield begin + pairs[0][0], done, len(pairs) / len(notice)
+def starts(text: np.ndarray, notice: list[int], least: int) -> list[int]:
+    """Places in a text where a notice may begin, as seen from its words.
+
+    An occurrence may lack all but ``least`` of the notice's words. The words
+    looked for stand at more places of the notice than that, so each occurrence
+    holds one of them; those that are rarest in the text are taken.
+    """
+    at: dict[int, list[int]] = {}
+    for k, w in enumerate(notice):
+        at.setdefault(w, []).append(k)
+    counts = np.bincount(text, minlength=max(notice) + 1)
+    found, spare = set(), len(notice) - least
+    for w in sorted(at, key=lambda w: (counts[w] * len(at[w]), w)):
+        if spare < 0:
+            break
+        spare -= len(at[w])
+        if counts[w]:
+            found.update(t - k for t in np.flatnonzero(text == w).tolist() for k in at[w])
+    return sorted(found)
+
+
+def places(text: np.ndarray, notice: list[int], coverage: float) -> Iterator[tuple[int, int, float]]:
+    """First word, last word and coverage of each occurrence of a notice in a text.
+
+    Of overlapping occurrences the one with the most matched words stands, and
+    what it leaves of the others' surroundings is aligned again.
+    """
+    least, room = max(1, ceil(coverage * len(notice) - 1e-9)), len(notice) // 4 + 2
+    known = np.concatenate([[0], np.cumsum(np.isin(text, notice))])
+    waiting: list[tuple[int, int, int, int, int, int]] = []
+
+    def look(begin: int, end: int) -> None:
+        if end - begin >= least and known[end] - known[begin] >= least:
+            pairs = aligned(text[begin:end].tolist(), notice)
+            if len(pairs) >= least:
+                first, last = begin + pairs[0][0], begin + pairs[-1][0]
+                heappush(waiting, (-len(pairs), last - first, first, last, begin, end))
+
+    for at in starts(text, notice, least):
+        look(max(0, at - room), min(len(text), at + len(notice) + room))
+    taken: list[tuple[int, int]] = []
+    while waiting:
+        matched, _, first, last, begin, end = heappop(waiting)
+        k = bisect_left(taken, (first, last))
+        near = [span for span in taken[max(0, k - 1) : k + 1] if span[0] <= last and span[1] >= first]
+        if near:
+            look(begin, near[0][0])
+            look(near[0][1] + 1, end)
+        else:
+            taken.insert(k, (first, last))
+            yield first, last, -matched / len(notice)
 
 
 def find_licenses(
@@ -108,7 +148,7 @@ def find_licenses(
     coded = sorted({bare(w) for text in notices.values() for w in text.split()} - {""})
     number = {w: k for k, w in enumerate(coded, 1)}
     known = {name: [number[b] for w in text.split() if (b := bare(w))] for name, text in notices.items()}
-    holds = np.zeros((len(coded) + 1, len(known)), np.int32)
+    holds = np.zeros((len(coded) + 1, len(known)), np.float32)
     for k, words in enumerate(known.values()):
         for w in words:
             holds[w, k] += 1
@@ -120,9 +160,9 @@ def find_licenses(
             data, bounds = text_buffers(batch.column("text"))
             words = hash_words(data, bounds)
             codes = memory.values(data, words)[:, 0]
-            present = np.zeros((len(batch), len(coded) + 1), np.int32)
+            present = np.zeros((len(batch), len(coded) + 1), np.float32)
             present[np.repeat(np.arange(len(batch)), np.diff(words.first)), codes] = 1
-            enough = present[:, 1:] @ holds[1:] >= coverage * holds.sum(axis=0)
+            enough = present[:, 1:] @ holds[1:] >= coverage * holds.sum(axis=0) - 1e-3
             rows = []
             for k in np.flatnonzero(enough.any(axis=1)).tolist():
                 text = codes[words.first[k] : words.first[k + 1]]

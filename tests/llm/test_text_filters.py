@@ -112,6 +112,15 @@ def test_license_notices(table, odd_rows):
     assert find_licenses(table([])).collect() == []
 
 
+def test_license_notice_without_its_rarest_word(table):
+    notice = "This work is licensed under the GNU General Public License, version 3."
+    changed = notice.replace("General ", "")
+    rows = [(1, f"{notice} {sentence(1, 30)} {changed}"), (2, f"{changed} {notice} {changed}"), (3, f"In general: {sentence(2, 40)} the work, the public. {changed}")]
+    found = sorted(tuple(r)[:4] for r in find_licenses(table(rows)).collect())
+    gpl = "GPL-3.0-only"
+    assert found == [(1, gpl, 0, 11), (1, gpl, 42, 52), (2, gpl, 0, 10), (2, gpl, 11, 22), (2, gpl, 23, 33), (3, gpl, 46, 56)]
+
+
 def test_common_license_notices(table):
     lines = {
         "LicenseRef-All-Rights-Reserved": "Copyright 2020 Example. All rights reserved.",
