@@ -1,9 +1,10 @@
 """Main text of web pages by scoring the tree of blocks.
 
 Every paragraph earns points for its length and its commas. Its container gets
-all of them, the container above half. Points are discounted by the share of a
-container's text that lies in links. The best container is the article; sibling
-blocks that read like it are kept with it.
+all of them, the container above half, and those further up ever less. Points
+are discounted by the share of a container's text that lies in links. The best
+container is the article, or the whole article or main element around it;
+sibling blocks that read like it are kept with it.
 
 Parts that are never article text (scripts, menus, forms, side columns, notices,
 comments) are left out of the tree by their tags, roles and class names.
@@ -132,14 +133,15 @@ def main_text(page: str | None) -> str:
     for k, (node, text, linked) in enumerate(blocks):
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
         container = node.parent if node.parent and (node.tag in ("p", "pre", "blockquote", "li") or node.tag in HEADINGS) else node
-        container.points += points
-        if container.parent:
-            container.parent.points += points / 2
         node.blocks.append(k)
         at: Node | None = node
+        level = 0
         while at:
             at.size += len(text)
             at.linked += linked
+            if level or at is container:
+                at.points += points / (3 * level if level > 1 else level + 1)
+                level += 1
             at = at.parent
 
     def score(node: Node) -> float:
@@ -147,17 +149,28 @@ def main_text(page: str | None) -> str:
         return (node.points + bonus) * (1 - node.linked / max(1, node.size))
 
     best = max((n for n in nodes if not n.left_out), key=score)
+    least = SIBLING_SHARE * score(best)
+    best = _whole_article(best)
     kept = {id(best)}
     for node in nodes:
         if node.parent and id(node.parent) in kept:
             kept.add(id(node))
         elif node.parent is best.parent and node is not best and node.linked <= SIBLING_LINKS * node.size:
             plain = node.tag == "p" or node.tag in HEADINGS
-            if plain or score(node) >= SIBLING_SHARE * score(best):
+            if plain or score(node) >= least:
                 kept.add(id(node))
     return "\n".join(text for node, text, _ in blocks if id(node) in kept)
 
 
+def _whole_article(node: Node) -> Node:
+    """The outermost article element around a node, else the main element, else the node."""
+    around, at = {}, node
+    while at:
+        around[at.tag] = at
+        at = at.parent
+    return around.get("article") or around.get("main") or node
+
+
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """Replace the page source by the column ``text``, the page's main text.
 

@@ -88,6 +88,15 @@ def test_main_text(spark):
     assert extract_main_text(spark.createDataFrame([], schema)).collect() == []
 
 
+def test_main_text_keeps_all_sections():
+    texts = [", ".join([f"Part {k}", *["more of it"] * size]) + "." for k, size in enumerate((2, 90, 3, 1))]
+    for begin, end in (("<section><div><p>", "</div></section>"), ("<section><p>", "</section>")):
+        body = "".join(f"{begin}{text}{end}" for text in texts)
+        for tag in ("article", "main"):
+            page = f"<body><div><p>Elsewhere</div><div><{tag}>{body}<div class='share'><p>Share</div></{tag}></div></body>"
+            assert main_text(page) == "\n".join(texts)
+
+
 def test_benchmark_passages(spark, table, odd_rows, monkeypatch):
     passage = sentence(50, 40).split()
     replaced = ["other" if k % 5 == 2 else w for k, w in enumerate(passage)]
