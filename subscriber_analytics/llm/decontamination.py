@@ -9,6 +9,9 @@ replaced words are tolerated.
 Everything runs as DataFrame expressions: words are hashed once per text, seeds
 are combined from these hashes as rows are generated, and only rows that hit a
 benchmark seed carry a piece of the document on.
+
+A document need not hold the whole passage: a long enough stretch of it counts,
+also with a few words put in or left out.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ MASKS = ((0, 1, 2, 3, 5), (0, 1, 3, 4, 6))
 #: Words of the shortest passage that has a seed.
 SHORTEST = 6
 SIMILARITY = 0.8
+#: Words of the shortest stretch that tells a longer passage; a shorter passage must stand whole.
+STRETCH = 13
+#: Most words put in or left out, before or after a hit, across which the passage is followed.
+SHIFT = 3
 #: A benchmark with at most so many seeds is sent to every executor (under 100 bytes
 #: a seed); a larger one is joined over a shuffle of the documents' seeds.
 BROADCAST_SEEDS = 1_000_000
@@ -39,11 +46,13 @@ def contaminated_documents(
 ) -> DataFrame:
     """Pairs of a document and a benchmark item whose passage it holds.
 
-    Words are runs of letters and digits in lower case. A passage counts when at
-    least ``similarity`` of its words stand in the document in the right places.
+    Words are runs of letters and digits in lower case. A passage counts when the
+    document holds a stretch of it, of 13 words or more or the whole of a shorter
+    passage, with at least ``similarity`` of the words in the right places.
     Returns one row per pair: the document's id, the item's id, ``position``
-    (word where the passage begins; the best, then the first), ``matched_words``
-    and ``item_words``.
+    (word where the passage begins, or would begin if its first words are
+    missing, so it can be negative; the best, then one with the first word, then the first), ``matched_words``
+    (of the whole passage) and ``item_words``.
 
     Items of fewer than six words are too short to tell a passage by and match
     nothing, as do null texts and texts without words. Repeated rows give one
@@ -63,16 +72,19 @@ def contaminated_documents(
     hits = met.select("doc", "item", "position", _part().alias("there"))
     hits = hits.groupBy("doc", "item", "position").agg(F.first("there").alias("there"))
     hits = hits.join(items.withColumnRenamed("item", "of"), F.col("item").eqNullSafe(F.col("of")))
-    matched = F.expr("aggregate(zip_with(passage, there, (a, b) -> int(a <=> b)), 0, (n, x) -> n + x)")
-    pairs = hits.select("doc", "item", "position", matched.alias("matched_words"), F.size("passage").alias("item_words"))
-    close = pairs.where(F.col("matched_words") >= similarity * F.col("item_words"))
+    opens = F.get("passage", F.lit(0)).eqNullSafe(F.get("there", F.lit(SHIFT))).alias("opens")
+    compared = hits.select("doc", "item", "position", opens, _matches().alias("matches"))
+    matched = F.aggregate("matches", F.lit(0), lambda n, x: n + x)
+    close = compared.where(_has_stretch(similarity)).select(
+        "doc", "item", "position", "opens", matched.alias("matched_words"), F.size("matches").alias("item_words")
+    )
     best = close.groupBy("doc", "item").agg(
-        F.max(F.struct("matched_words", -F.col("position"), "item_words")).alias("best")
+        F.max(F.struct("matched_words", "opens", (-F.col("position")).alias("before"), "item_words")).alias("best")
     )
     return best.select(
         F.col("doc").alias(id_column),
         F.col("item").alias(item_column),
-        (-F.col("best.col2")).alias("position"),
+        (-F.col("best.before")).alias("position"),
         "best.matched_words",
         "best.item_words",
     )
@@ -84,12 +96,57 @@ def _word_hashes(text: Column) -> Column:
 
 
 def _part() -> Column:
-    """The document's words under a passage, aligned; null where it reaches outside."""
-    before = F.greatest(F.lit(0), -F.col("position"))
-    inside = F.slice("words", F.greatest(F.col("position"), F.lit(0)) + 1, F.col("size") - before)
+    """The document's words under a passage and ``SHIFT`` more on both sides; null before its first word."""
+    begin = F.col("position") - SHIFT
+    before = F.greatest(F.lit(0), -begin)
+    inside = F.slice("words", F.greatest(begin, F.lit(0)) + 1, F.col("size") + 2 * SHIFT - before)
     return F.concat(F.array_repeat(F.lit(None).cast("long"), before), inside)
 
 
+def _matches() -> Column:
+    """1 for each word of ``passage`` that stands in ``there``, else 0.
+
+    A word counts in its own place, and up to ``SHIFT`` places off together with
+    a neighbour, as after a word that was put in or left out.
+    """
+    size = F.size("passage")
+
+    def equal(shift: int) -> Column:
+        under = F.slice("there", F.lit(SHIFT + shift + 1), size)
+        return F.zip_with("passage", under, lambda a, b: a.eqNullSafe(b).cast("int"))
+
+    found = equal(0)
+    for shift in (s for s in range(-SHIFT, SHIFT + 1) if s):
+        own = equal(shift)
+        pairs = F.zip_with(own, F.concat(F.slice(own, F.lit(2), size), F.array(F.lit(0))), lambda a, b: a * b)
+        either = F.zip_with(pairs, F.slice(F.concat(F.array(F.lit(0)), pairs), F.lit(1), size), lambda a, b: F.greatest(a, b))
+        found = F.zip_with(found, either, lambda a, b: F.greatest(a, b))
+    return found
+
+
+def _has_stretch(similarity: float) -> Column:
+    """Whether enough words match in some stretch of ``matches`` that is long enough.
+
+    Each word adds to a sum that is not negative where the share is reached. The
+    best stretch up to a word is its last ``STRETCH`` words and, if that adds to
+    the sum, the best run before them.
+    """
+    size = F.size("matches")
+    length = F.least(F.lit(STRETCH), size)
+    share = round(1000 * similarity)
+    leaving = F.slice(F.concat(F.array_repeat(F.lit(None).cast("int"), length), F.col("matches")), F.lit(1), size)
+    steps = F.zip_with("matches", leaving, lambda new, old: F.struct((1000 * new - share).alias("new"), (1000 * old - share).alias("old")))
+    start = F.struct(*[F.lit(0).alias(n) for n in ("last", "before", "words")], F.lit(False).alias("found"))
+
+    def step(state: Column, x: Column) -> Column:
+        old = F.coalesce(x["old"], F.lit(0))
+        last, before, words = state["last"] + x["new"] - old, F.greatest(F.lit(0), state["before"] + old), state["words"] + 1
+        found = state["found"] | ((words >= length) & (last + before >= 0))
+        return F.struct(last.alias("last"), before.alias("before"), words.alias("words"), found.alias("found"))
+
+    return F.aggregate(steps, start, step, lambda state: state["found"])
+
+
 def _seeds(texts: DataFrame, words: str) -> DataFrame:
     """One row per mask and place, with the hash of the words that count there."""
     size = F.size(words)

@@ -105,14 +105,32 @@ def test_benchmark_passages(spark, table, odd_rows, monkeypatch):
     docs = [(k, f"{sentence(k, 30)} {' '.join(p)} {sentence(k + 9, 20)}") for k, p in ((100, passage), (101, replaced), (102, broken), (103, cut))]
     docs += [(104, " ".join(passage).upper()), (104, " ".join(passage).upper())]
     items = spark.createDataFrame([(1, " ".join(passage)), (1, " ".join(passage)), (2, "one"), (3, None), (4, "")], "item_id long, text string")
-    want = {(100, 1, 30, 40), (101, 1, 30, 32), (104, 1, 0, 40)}
+    want = {(100, 1, 30, 40), (101, 1, 30, 32), (103, 1, 30, 28), (104, 1, 0, 40)}
     for most in (decontamination.BROADCAST_SEEDS, 0):
         monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", most)
         found = contaminated_documents(table(odd_rows + docs), items).collect()
-        assert len(found) == 3 and {tuple(r)[:4] for r in found} == want
+        assert len(found) == 4 and {tuple(r)[:4] for r in found} == want
     assert contaminated_documents(table([]), items).collect() == contaminated_documents(table(docs), items.limit(0)).collect() == []
 
 
+def test_parts_of_benchmark_passages(spark, table):
+    long, short = sentence(60, 40).split(), sentence(61, 12).split()
+    parts = {
+        1: long[20:],
+        2: long[:20] + ["added"] + long[20:],
+        3: short[:6] + ["added"] + short[6:],
+        4: short[:6] + short[7:],
+        5: long[10:23],
+        6: long[10:20],
+        7: short[:8],
+        9: long[:20] + long[21:],
+    }
+    docs = table([(k, f"{sentence(k, 30)} {' '.join(p)} {sentence(k + 90, 30)}") for k, p in parts.items()] + [(8, " ".join(long[15:]))])
+    items = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")
+    found = {tuple(r)[:4] for r in contaminated_documents(docs, items).collect()}
+    assert found == {(1, 1, 10, 20), (2, 1, 30, 40), (3, 2, 30, 12), (4, 2, 30, 11), (5, 1, 20, 13), (8, 1, -15, 25), (9, 1, 30, 39)}
+
+
 def test_license_notices(table, odd_rows):
     notice = "Licensed under the Apache License, Version 2.0."
     rows = [*odd_rows, (20, f"{sentence(1, 40)}\n{notice}\n{sentence(2, 9)}\n{notice}"), (21, "Now licensed under the *Apache* Licence, version 2.0"), (22, "the version under")]
