@@ -72,6 +72,10 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return raw.select(*cols)
 
 
+#: Session setting for exports whose values hold no line breaks: with "false",
+#: Spark splits large files among tasks. Otherwise one task reads a whole file.
+LINE_BREAKS = "subscriber_analytics.csv.lineBreaks"
+
 #: Cell texts that a CSV export uses for a missing value (the defaults of the
 #: tool that wrote the exports); they are read as null.
 CSV_NULL_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>"]
@@ -113,6 +117,10 @@ def read_csv_table(
     rows of one split are read in file order, and splits are ordered by
     their start offset, so the order holds however the file is split.
     ``lenient=True`` turns malformed values into null instead of failing.
+
+    Values may hold line breaks, so one task reads a whole file: a large export
+    should come as a folder of several files or, if its values hold no line
+    breaks, be read with the session setting ``LINE_BREAKS`` at "false".
     """
     tokens = CSV_NULL_TOKENS if null_tokens is None else null_tokens
     raw = (
@@ -123,7 +131,7 @@ def read_csv_table(
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("escape", '"')
-        .option("multiLine", "true")
+        .option("multiLine", spark.conf.get(LINE_BREAKS, "true"))
         .csv(path)
     )
     raw = raw.withColumn("_block", F.col("_metadata.file_block_start")).withColumn(

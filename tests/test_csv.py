@@ -37,6 +37,22 @@ def test_csv_fed_run_equals_parquet_run(spark, sf001, csv_folder):
     assert {r[0] for r in blanks} <= {"NGN", ""}
 
 
+def test_files_without_line_breaks_are_split(spark, csv_folder):
+    def read():
+        return read_export(spark, csv_folder, schemas.BILLING)
+
+    whole = read().orderBy("delivery_seq").drop("delivery_seq").collect()
+    settings = {"subscriber_analytics.csv.lineBreaks": "false", "spark.sql.files.maxPartitionBytes": "100k"}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert read().rdd.getNumPartitions() > 4
+        assert read().orderBy("delivery_seq").drop("delivery_seq").collect() == whole
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def test_csv_null_tokens_and_float_keys(spark):
     # Made-up rows in the style of a spreadsheet export: NA for gaps, keys as floats.
     text = (
