@@ -19,6 +19,7 @@ one shingle for all coordinates are therefore neighbours in one table.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ from subscriber_analytics.llm.groups import in_groups, in_tiles
 from subscriber_analytics.llm.stored import stored
 from subscriber_analytics.llm.words import hash_words, mix, shingles, slices, text_buffers
 
-BANDS, ROWS = 20, 6
+#: Most coordinates of a signature, and how often a pair just at the threshold may share no band.
+COORDINATES, MISSED = 120, 1e-4
 #: Positions on the circle that the second permutation ranks.
 CIRCLE = 1 << 20
 #: Most sets of one bucket that meet in one task: two chunks of this size.
@@ -54,7 +56,7 @@ def near_copy_groups(
     null component and is not kept. An empty table gives an empty result.
     """
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    signed = stored(source.mapInArrow(_signer(words), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"))
+    signed = stored(source.mapInArrow(_signer(words, *banding(percent)), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"))
     same_set = ["set_a", "set_b", "n_shingles"]
     classes = stored(
         signed.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("lead"), F.first("bands").alias("bands"))
@@ -75,10 +77,22 @@ def near_copy_groups(
     )
 
 
-def _permuted_ranks() -> np.ndarray:
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands and coordinates in each, for pairs that are ``percent`` alike.
+
+    Long bands put fewer unlike sets in one bucket but need more bands to miss no
+    pair; the longest that fit in ``COORDINATES`` are taken.
+    """
+    alike = min(max(percent, 1), 99) / 100
+    bands = {rows: ceil(log(MISSED) / log1p(-(alike**rows))) for rows in range(1, 21)}
+    rows = max((n for n in bands if n * bands[n] <= COORDINATES), default=1)
+    return bands[rows], rows
+
+
+def _permuted_ranks(coordinates: int = COORDINATES) -> np.ndarray:
     ranks = np.random.default_rng(20).permutation(CIRCLE).astype(np.uint32)
-    ring = np.concatenate([ranks, ranks[: BANDS * ROWS]])
-    return np.lib.stride_tricks.sliding_window_view(ring, BANDS * ROWS)
+    ring = np.concatenate([ranks, ranks[:coordinates]])
+    return np.lib.stride_tricks.sliding_window_view(ring, coordinates)
 
 
 def signature(hashes: np.ndarray, turns: np.ndarray) -> np.ndarray:
@@ -90,23 +104,23 @@ def signature(hashes: np.ndarray, turns: np.ndarray) -> np.ndarray:
     return least
 
 
-def _signer(size: int):
+def _signer(size: int, n_bands: int, rows: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turns = _permuted_ranks()
-        spread = np.random.default_rng(21).integers(1, 2**63, ROWS, np.uint64) | np.uint64(1)
-        number = np.arange(1, BANDS + 1, dtype=np.uint64)
+        turns = _permuted_ranks(n_bands * rows)
+        spread = np.random.default_rng(21).integers(1, 2**63, rows, np.uint64) | np.uint64(1)
+        number = np.arange(1, n_bands + 1, dtype=np.uint64)
         for batch in slices(batches, "text"):
             data, bounds = text_buffers(batch.column("text"))
             found = hash_words(data, bounds)
             counts, sums, mixed = (np.zeros(len(batch), t) for t in (np.int64, np.uint64, np.uint64))
-            bands = np.zeros((len(batch), BANDS), np.uint64)
+            bands = np.zeros((len(batch), n_bands), np.uint64)
             for i in range(len(batch)):
                 own = shingles(found, i, size)
                 counts[i] = len(own)
                 if len(own):
                     sums[i], mixed[i] = own.sum(), mix(own ^ np.uint64(size)).sum()
-                    bands[i] = mix(signature(own, turns).reshape(BANDS, ROWS).astype(np.uint64) @ spread + number)
-            ends = np.arange(0, BANDS * len(batch) + 1, BANDS, dtype=np.int32)
+                    bands[i] = mix(signature(own, turns).reshape(n_bands, rows).astype(np.uint64) @ spread + number)
+            ends = np.arange(0, n_bands * len(batch) + 1, n_bands, dtype=np.int32)
             yield pa.record_batch(
                 [
                     batch.column("doc_id"),

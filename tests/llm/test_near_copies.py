@@ -42,6 +42,12 @@ def test_groups_equal_brute_force(table):
     assert found(near_copy_groups(table(rows), words=3, percent=85)) == brute_force(rows, 3, 85)
 
 
+def test_pairs_at_the_threshold_are_not_missed(table):
+    shared = [" ".join(f"{k}w{n}" for n in range(8)) for k in range(3000)]
+    rows = [(2 * k + own, f"{text} {k}x{own}") for k, text in enumerate(shared) for own in (0, 1)]
+    assert near_copy_groups(table(rows), words=1, percent=80).where("kept").count() == len(shared)
+
+
 def test_large_buckets_are_cut_into_tiles(table, monkeypatch):
     monkeypatch.setattr(near_copies, "CHUNK", 5)
     rows = [(k, edited(sentence(3, 90), k)) for k in range(60)]
