@@ -12,11 +12,11 @@ bounded sample of labelled documents. Scoring looks repeated words up by hash.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,14 +27,15 @@ from subscriber_analytics.llm.word_memory import WordMemory
 from subscriber_analytics.llm.words import hash_words, mix, slices, text_buffers
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-#: The fit reads at most so many labelled documents and distinct words of a language.
-SAMPLE_DOCUMENTS, SAMPLE_WORDS = 400, 10_000
+#: The fit learns the most frequent languages, at most so many, from about so many labelled
+#: documents of each (or all if there are fewer) and their most frequent distinct words.
+MOST_LANGUAGES, SAMPLE_DOCUMENTS, SAMPLE_WORDS = 500, 400, 10_000
 ROUNDS = 3
 LONGEST_PIECE = 10
 #: Longer runs of letters are summed in parts of this length.
 LONGEST_RUN = 30
 UNDETERMINED = "und"
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 def public_pieces(path: str | None = None) -> list[str]:
@@ -134,15 +135,17 @@ def runs(text: str) -> list[str]:
 def fit_languages(labelled: DataFrame, pieces: list[str], id_column: str = "doc_id") -> tuple[list[str], np.ndarray]:
     """Languages and piece probabilities from documents with ``text`` and ``lang``.
 
-    The sample of a language is the documents with the smallest hashed ids and
-    their most frequent words, each up to the bounds at the top of this module.
+    The sample of a language is the documents with the smallest hashed ids, up
+    to the bounds at the top of this module. Long runs of letters are learned in
+    the parts that they are scored in.
     """
     named = labelled.where("lang is not null and text is not null").select(F.col(id_column).alias("doc_id"), "lang", "text")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = named.select("doc_id", "lang").distinct().withColumn("place", F.row_number().over(order))
-    sample = named.join(chosen.where(F.col("place") <= SAMPLE_DOCUMENTS).drop("place"), ["doc_id", "lang"], "left_semi")
-    words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-    counts = words.groupBy("lang", F.substring("word", 1, LONGEST_RUN).alias("word")).count()
+    sizes = named.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
+    places = 1 << 30
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(places)) < F.lit(SAMPLE_DOCUMENTS) / F.col("count") * places
+    sample = named.join(F.broadcast(sizes), "lang").where(chosen)
+    words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(rf"(\p{{L}}{{1,{LONGEST_RUN}}})"))).alias("word"))
+    counts = words.groupBy("lang", "word").count()
     frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     rows = counts.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= SAMPLE_WORDS).toPandas()
     languages = sorted(rows["lang"].unique())

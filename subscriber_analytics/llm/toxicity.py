@@ -18,14 +18,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from subscriber_analytics.llm.stored import stored
 from subscriber_analytics.llm.word_memory import WordMemory
 from subscriber_analytics.llm.words import hash_words, slices, text_buffers
 
-#: The fit reads at most so many labelled documents of each class.
+#: The fit reads about so many labelled documents of each class, or all if there are fewer.
 SAMPLE_DOCUMENTS = 4000
 #: Lengths of the word beginnings that are tried, and most of them that are compared.
 SHORTEST_STEM, LONGEST_STEM, MOST_STEMS = 3, 12, 20_000
@@ -59,23 +60,30 @@ class Lexicon:
     prior: float
 
 
-def fit_lexicon(labelled: DataFrame) -> Lexicon:
-    """Learn insult stems from rows with ``text`` and ``toxic`` (0 or 1).
+def fit_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
+    """Learn insult stems from documents (``doc_id``, ``text``) and their labels (``doc_id``, ``toxic``: 0 or 1).
 
-    The stems' sample is bounded in each class and takes one of all texts that
-    begin alike, so copies do not lend weight to their words. The prior counts
-    all rows, so it does not depend on the sample's bound.
+    The stems' sample is bounded in each class and takes one of all equal texts,
+    so copies do not lend weight to their words. The prior counts all labelled
+    rows, so it does not depend on the sample's bound. Ids and hashes are joined
+    to the labels; only the sample's texts are read, and no other text is
+    shuffled. Null texts, other labels and labels without a document teach nothing.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)").withColumn("opening", F.xxhash64(F.substring("text", 1, 80)))
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("opening"))
-    openings = rows.select("toxic", "opening").distinct().withColumn("place", F.row_number().over(order))
-    chosen = openings.where(F.col("place") <= SAMPLE_DOCUMENTS).select("toxic", "opening")
-    sample = rows.join(F.broadcast(chosen), ["toxic", "opening"]).groupBy("toxic", "opening").agg(F.min("text").alias("text"))
-    totals = {r["toxic"]: r["n"] for r in chosen.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    if not toxic or not clean:
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null")
+    hashed = texts.select("doc_id", F.xxhash64("text").alias("content"))
+    rows = stored(hashed.join(labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int")), "doc_id"))
+    counts = rows.groupBy("toxic").agg(F.count("*").alias("rows"), F.count_distinct("content").alias("texts")).collect()
+    rows_of, texts_of = ({r["toxic"]: r[c] for r in counts} for c in ("rows", "texts"))
+    if len(rows_of) < 2:
         return Lexicon({}, -2.0)
-    rows_of = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    places = 1 << 30
+    share = F.when(F.col("toxic") == 1, SAMPLE_DOCUMENTS / texts_of[1]).otherwise(SAMPLE_DOCUMENTS / texts_of[0])
+    chosen = rows.where(F.pmod(F.xxhash64("content"), F.lit(places)) < share * places)
+    chosen = chosen.groupBy("toxic", "content").agg(F.min("doc_id").alias("doc_id"))
+    sample = texts.join(F.broadcast(chosen), "doc_id").where(F.xxhash64("text") == F.col("content"))
+    sample = stored(sample.dropDuplicates(["toxic", "content"]).select("toxic", "text"))
+    totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    toxic, clean = totals.get(1, 0), totals.get(0, 0)
     words = sample.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))).alias("word"))
     uses = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     lengths = F.explode(F.sequence(F.lit(SHORTEST_STEM), F.least(F.length("word"), F.lit(LONGEST_STEM))))
@@ -179,7 +187,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    lexicon = fit_lexicon(docs.where(~held_out).join(labels, "doc_id").select("text", "toxic"))
+    lexicon = fit_lexicon(docs.where(~held_out), labels)
     found = score_toxicity(docs.withColumn("held_out", held_out), lexicon)
     score = F.col("toxicity")
     return found.select("doc_id", "held_out", score.alias("score"), (score >= TOXIC).cast("int").alias("predicted"))

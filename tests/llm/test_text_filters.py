@@ -41,6 +41,8 @@ def test_language_of_odd_rows(table, odd_rows):
     rows = detect_language(table(odd_rows), *model, pieces).collect()
     assert len(rows) == len(odd_rows)
     assert {r["doc_id"]: r["lang_pred"] for r in rows if r["doc_id"]} == {1: "und", 2: "und", 3: "und", 4: "xx", 5: "xx", 6: "xx", 7: "xx", 8: "und"}
+    signs = detect_language(table([(1, "½ ² Ⅷ 42")]), *model, pieces).first()
+    assert (signs["lang_pred"], signs["lang_score"]) == ("und", 0.0)
     nothing = fit_languages(table([]), pieces)
     assert {r["lang_pred"] for r in detect_language(table(odd_rows), *nothing, pieces).collect()} == {"und"}
 
@@ -64,13 +66,13 @@ def test_toxicity_of_odd_rows(table, odd_rows):
     rows = [*odd_rows, (20, "You idiot, you moron!"), (21, "You will not see me. I will kill you, you scum."), (22, "This is not stupid.")]
     score = {r["doc_id"]: r["toxicity"] for r in score_toxicity(table(rows), Lexicon({}, -2.0)).collect()}
     assert score[20] >= 0.7 and score[21] >= 0.7 and score[22] < 0.7 and score[1] == score[6] < 0.2
-    assert fit_lexicon(table([]).selectExpr("text", "0 AS toxic")).stems == {}
+    assert fit_lexicon(table([]), table([]).selectExpr("doc_id", "0 AS toxic")).stems == {}
 
 
 def test_toxicity_prior_counts_all_rows(table, monkeypatch):
     monkeypatch.setattr("subscriber_analytics.llm.toxicity.SAMPLE_DOCUMENTS", 10)
-    rows = table([(k, sentence(k, 20)) for k in range(100)]).selectExpr("text", "int(doc_id < 20) AS toxic")
-    assert fit_lexicon(rows).prior == pytest.approx(math.log(20 / 80))
+    docs = table([(k, sentence(k, 20)) for k in range(100)])
+    assert fit_lexicon(docs, docs.selectExpr("doc_id", "int(doc_id < 20) AS toxic")).prior == pytest.approx(math.log(20 / 80))
 
 
 PAGE = """<html><body class="has-sidebar"><header><h1>Site</h1></header><nav><a href="/">Home</a></nav>
