@@ -6,6 +6,8 @@ of ``documents``; the last returns the places of all tokens in sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,44 +23,67 @@ from subscriber_analytics.llm.toxicity import TOXIC, fit_lexicon, score_toxicity
 CLEAR_LANGUAGE = 0.5
 
 
+def _kept(docs: DataFrame, scored: Callable[[DataFrame, str], DataFrame], condition: str) -> DataFrame:
+    """Rows of ``docs`` that meet a condition on the columns that ``scored`` adds.
+
+    ``scored`` gets the documents with numbered columns and the name of the text
+    column, so a column of the documents never clashes with one that it adds.
+    """
+    names = [f"column_{k}" for k in range(len(docs.columns))]
+    found = scored(docs.toDF(*names), names[docs.columns.index("text")])
+    return found.where(condition).select(names).toDF(*docs.columns)
+
+
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or without a clear language.
 
+    Null and empty texts have no letters and go; repeated rows share their fate.
     Without any labelled document there is nothing to learn, and all stay.
     """
     pieces = public_pieces()
     languages, probability = fit_languages(docs, pieces)
     if not languages:
         return docs
-    found = detect_language(docs, languages, probability, pieces)
-    return found.where((F.col("lang_pred") != "und") & (F.col("lang_score") >= CLEAR_LANGUAGE)).select(docs.columns)
+    clear = f"lang_pred <> 'und' and lang_score >= {CLEAR_LANGUAGE}"
+    return _kept(docs, lambda rows, text: detect_language(rows, languages, probability, pieces, text), clear)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the clause grammar finds toxic."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    lexicon = fit_lexicon(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
-    return score_toxicity(docs, lexicon).where(F.col("toxicity") < TOXIC).select(docs.columns)
+    """Drop documents that the clause grammar finds toxic; null and empty texts stay."""
+    lexicon = fit_lexicon(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return _kept(docs, lambda rows, text: score_toxicity(rows, lexicon, text), f"toxicity < {TOXIC}")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-copies.
 
-    Of rows that repeat an id one stays; rows without an id all stay.
+    Rows that repeat an id are one document: the one whose text comes first by
+    hash stays. Of rows without an id one of each text stays. Null and empty
+    texts are like nothing and stay.
     """
-    extra = near_copy_groups(docs).where("doc_id is not null and not kept").select("doc_id")
-    rest = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
-    return rest.where("doc_id is not null").dropDuplicates(["doc_id"]).union(rest.where("doc_id is null"))
+    extra = near_copy_groups(docs).where("doc_id is not null and not kept").select("doc_id").distinct()
+    rest = docs.join(extra, "doc_id", "left_anti").select(F.struct(docs.columns).alias("row"))
+    content = F.xxhash64("row.text")
+    one = rest.groupBy("row.doc_id", F.when(F.isnull("row.doc_id"), content)).agg(F.min_by("row", content).alias("row"))
+    return one.select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
-    leaks = contaminated_documents(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark passage.
+
+    Every row is judged by its own text, also where an id is repeated or null.
+    Null and empty texts hold no passage and stay.
+    """
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("leaking"), "text")
+    leaks = contaminated_documents(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "leaking").select("leaking").distinct()
+    return docs.join(leaks, F.xxhash64(docs["doc_id"], docs["text"]) == leaks["leaking"], "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the remaining documents' tokens in training sequences."""
+    """Place the remaining documents' tokens in training sequences.
+
+    A null or empty text is its end token alone; each repeated row is packed.
+    """
     return pack_documents(docs, tokenizer_source())
 
 
