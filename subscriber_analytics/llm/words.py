@@ -60,16 +60,17 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = True) -> Words:
+def hash_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = True, separator: np.ndarray = _SEPARATOR) -> Words:
     """Split every text of a batch into words and hash them.
 
     With ``fold_case`` the letters A-Z hash like a-z. Equal words have equal
-    hashes wherever they stand.
+    hashes wherever they stand. ``separator`` tells for each byte whether it ends
+    a word.
     """
     n = len(data)
     edge = np.zeros(n + 1, bool)
     edge[bounds] = True
-    inside = ~_SEPARATOR[data]
+    inside = ~separator[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1] | edge[1:n]
     closes = inside.copy()
