@@ -247,15 +247,17 @@ def _namer(filters):
 def _named(texts: DataFrame, frequent: DataFrame, known: np.ndarray) -> DataFrame:
     """Add language, words and parts to phrases of two words or more.
 
-    Nearly all stand in the first shard, so the others are only read for the rest.
+    Most stand a few times in a sixteenth of the texts and are named there. Only
+    the rest is looked for in the next half, and then in all other texts.
     """
     left, found = frequent.where("phrase & 7 > 1"), []
-    for shard in range(SHARDS):
+    part = F.pmod(F.xxhash64("text"), F.lit(16))
+    for first, last in ((0, 0), (1, 7), (8, 15)):
         wanted = _with_phrases(np.zeros_like(known), left)
         if not wanted.any():
             break
         filters = texts.sparkSession.sparkContext.broadcast((known, wanted))
-        rows = texts.where(F.col("shard") == shard).select("lang", "text").mapInArrow(_namer(filters), _NAMES)
+        rows = texts.where(part.between(first, last)).select("lang", "text").mapInArrow(_namer(filters), _NAMES)
         found.append(stored(rows.groupBy("phrase").agg(F.any_value(F.struct("lang", "words", "firsts", "rests")).alias("name")).join(left, "phrase")))
         left = stored(left.join(found[-1], "phrase", "left_anti"))
         filters.destroy()
