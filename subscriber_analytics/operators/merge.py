@@ -2,9 +2,9 @@
 
 Staged billing is stored partitioned by calendar month of the transaction.
 Merging a delivery rewrites only the months it touches: the months of the
-incoming winners and the months of the versions they replace. Everything else
-stays in place, so a merge costs the size of the delivery plus the touched
-months, not a full rebuild.
+incoming winners and the months of the versions they replace. They are published
+together, so readers see the table before or after a merge, and a merge that
+stopped halfway is simply run again.
 
 The rule is the keep-latest rule: a transaction keeps its version with the
 greatest date, and among equal dates the one delivered first. Staged rows
@@ -12,14 +12,22 @@ keep their delivery order (``delivery_seq``), so an incoming version replaces
 a staged one only when it is later, or equally late and delivered earlier.
 Merging the same rows twice therefore changes nothing, and deliveries may be
 merged in any grouping.
+
+Each merge also stores what it changed as signed rows: the replaced version of a
+transaction counts -1 and the new one 1. Tables derived from billing can follow
+without reading it again.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import shared_dir
 from ..functions import month_start
+from ..sources import versions
 from ..sources.exports import DELIVERY_SEQ
 from .staging import latest_billing
 
@@ -37,18 +45,12 @@ def with_month(df: DataFrame) -> DataFrame:
 
 def write_staged_billing(staged: DataFrame, path: str) -> None:
     """Write staged billing partitioned by month, replacing every partition."""
-    (
-        with_month(staged.select(*_stored(staged)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
+    rows = with_month(staged.select(*_stored(staged)))
+    versions.publish(rows, path, versions.write_rows(rows, path, PARTITION), PARTITION)
 
 
-def read_staged_billing(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
-    """The staged table; with ``like``, also one whose first write was stopped before any row."""
-    return (spark.read.schema(with_month(like).schema) if like else spark.read).parquet(path)
+def read_staged_billing(spark: SparkSession, path: str) -> DataFrame:
+    return versions.read_version(spark, path)
 
 
 def staged_from(delivery: DataFrame) -> DataFrame:
@@ -62,63 +64,61 @@ def staged_from(delivery: DataFrame) -> DataFrame:
     )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+@dataclass(frozen=True)
+class Merge:
+    """What a delivery changes: all rows of the months in ``replaced``, and the signed ``changes``."""
 
+    rows: DataFrame
+    replaced: set[str]
+    changes: DataFrame
 
-def merge_latest(spark: SparkSession, delivery: DataFrame, path: str) -> DataFrame:
+
+def prepare_merge(spark: SparkSession, delivery: DataFrame, path: str) -> Merge | None:
+    """Work out a merge without writing to the table; None if the delivery changes nothing."""
+    shared_dir(spark)
+    incoming = staged_from(delivery).checkpoint(eager=True)
+    staged = read_staged_billing(spark, path)
+    first, last = incoming.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    # Ids grow with time, so this bound lets the scan skip most of the table's older files.
+    current = staged.where(F.col("transaction_id").between(first, last)).select("transaction_id", F.struct(staged.columns).alias("old"))
+    compared = incoming.join(current, "transaction_id", "left")
+    newer = F.col("transaction_date") > F.col("old.transaction_date")
+    same_but_earlier = (F.col("transaction_date") == F.col("old.transaction_date")) & (F.col(DELIVERY_SEQ) < F.col(f"old.{DELIVERY_SEQ}"))
+    winners = with_month(compared.where(F.isnull("old") | newer | same_but_earlier)).checkpoint(eager=True)
+    counted = ["customer_id", PARTITION, "amount"]
+    plus = F.struct(*counted, F.lit(1).alias("sign"))
+    minus = F.when(F.isnotnull("old"), F.struct(*[F.col(f"old.{c}").alias(c) for c in counted], F.lit(-1).alias("sign")))
+    changes = winners.select("transaction_id", F.explode(F.array_compact(F.array(minus, plus))).alias("row")).select("transaction_id", "row.*")
+    touched = [r[PARTITION] for r in changes.select(PARTITION).distinct().collect()]  # calendar months
+    if not touched:
+        return None
+    kept = staged.where(F.col(PARTITION).isin(touched)).join(winners, "transaction_id", "left_anti")
+    rows = kept.unionByName(winners.select(kept.columns))
+    return Merge(rows, {f"{PARTITION}={month.isoformat()}" for month in touched}, changes)
+
+
+def merge_latest(spark: SparkSession, delivery: DataFrame, path: str) -> int:
     """Merge raw billing rows (with delivery order) into staged billing at ``path``.
 
-    Creates the table on the first merge. Returns the per-month row counts of
-    the partitions that were rewritten.
+    Creates the table on the first merge. Returns the number of the table's
+    version, which stays as it was if the delivery changes nothing.
     """
-    incoming = staged_from(delivery)
-    if not _table_exists(spark, path):
-        write_staged_billing(incoming, path)
-        return month_row_counts(spark, path)
-    staged = read_staged_billing(spark, path, like=incoming)
-    current = staged.select(
-        "transaction_id",
-        F.col("transaction_date").alias("_old_date"),
-        F.col(DELIVERY_SEQ).alias("_old_seq"),
-        F.col(PARTITION).alias("_old_month"),
-    )
-    compared = incoming.join(current, "transaction_id", "left")
-    newer = F.col("transaction_date") > F.col("_old_date")
-    same_but_earlier = (F.col("transaction_date") == F.col("_old_date")) & (F.col(DELIVERY_SEQ) < F.col("_old_seq"))
-    winners = compared.where(F.col("_old_date").isNull() | newer | same_but_earlier)
-    # Materialise the change set before touching the table it was read from.
-    winners = winners.checkpoint(eager=True)
-    touched = (
-        with_month(winners)
-        .select(PARTITION)
-        .unionByName(winners.where(F.col("_old_month").isNotNull()).select(F.col("_old_month").alias(PARTITION)))
-        .distinct()
-    )
-    replaced = winners.select("transaction_id")
-    kept = (
-        staged.join(touched, PARTITION, "left_semi")
-        .join(replaced, "transaction_id", "left_anti")
-        .select(*STAGED_COLUMNS, DELIVERY_SEQ, PARTITION)
-    )
-    fresh = with_month(winners.select(*STAGED_COLUMNS, DELIVERY_SEQ))
-    rewritten = kept.unionByName(fresh).checkpoint(eager=True)
-    (
-        rewritten.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
-    # A month whose only rows moved to another month gets no output row, so
-    # dynamic overwrite would leave it alone; empty it explicitly. There are
-    # at most as many such months as calendar months touched.
-    emptied = touched.join(rewritten.select(PARTITION).distinct(), PARTITION, "left_anti").collect()
-    empty = spark.createDataFrame([], staged.drop(PARTITION).schema)
-    for row in emptied:
-        empty.write.mode("overwrite").parquet(f"{path}/{PARTITION}={row[PARTITION].isoformat()}")
-    return rewritten.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("rows"))
+    before = versions.latest(spark, path)
+    if before is None:
+        write_staged_billing(staged_from(delivery), path)
+        return 1
+    merge = prepare_merge(spark, delivery, path)
+    if merge is None:
+        return before.number
+    folder = versions.write_rows(merge.rows, path, PARTITION)
+    merge.changes.write.parquet(f"{path}/changes/{folder}")
+    return versions.publish(merge.rows, path, folder, PARTITION, merge.replaced).number
+
+
+def changes_after(spark: SparkSession, path: str, version: int) -> DataFrame:
+    """Signed rows of all merges after a version: ``customer_id``, ``month``, ``amount``, ``sign``."""
+    folders = [f"{path}/changes/{v.folder}" for v in versions.published(spark, path, version)]
+    return spark.read.parquet(*folders).select("customer_id", PARTITION, "amount", "sign")
 
 
 def month_row_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -26,7 +26,7 @@ from ..sources.exports import read_export
 from ..sources.landing import constraint_violations as violations_of
 from ..sources.landing import LandingConflict, append_to_landing, conflicting_keys, overwrite_table, read_landing
 from ..streaming import jobs as streams
-from . import pipeline
+from . import pipeline, refresh
 
 #: Reference date for the account-age reports: the end of the exported year.
 REPORT_AS_OF = dt.date(2026, 7, 1)
@@ -688,6 +688,17 @@ def billing_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     return merge.read_staged_billing(spark, path).select(*merge.STAGED_COLUMNS)
 
 
+def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the revenue marts from the first delivery, merge the second and list every month it restates."""
+    layout = _start(spark, "mart-refresh")
+    billing, tables = layout.staging("stg_billing"), f"{layout.root}/marts"
+    merge.merge_latest(spark, read_export(spark, folder, schemas.BILLING), billing)
+    usage = marts.usage_rollup(staged_sessions(spark, folder))
+    refresh.build_revenue_marts(spark, billing, staged_customers(spark, folder), usage, tables)
+    merge.merge_latest(spark, read_export(spark, folder, schemas.BILLING_REDELIVERY, delivery=1), billing)
+    return refresh.refresh_revenue_marts(spark, billing, tables)
+
+
 def billing_month_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write staged billing partitioned by month; return rows per month."""
     layout = _start(spark, "billing-by-month")
