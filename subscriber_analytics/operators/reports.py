@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -207,3 +209,27 @@ __all__ = [
     "top_customers",
     "top_data_users",
 ]
+
+
+def stored_reports(wide: DataFrame) -> DataFrame:
+    """The four customer reports in one table, from the stored wide table alone.
+
+    ``place`` numbers the reports that have an order; ``label`` is the segment or
+    churn risk of those that give one.
+    """
+    top, mismatch = top_customers(wide), revenue_usage_mismatch(wide)
+    no_place, no_label = F.lit(None).cast("bigint").alias("place"), F.lit(None).cast("string").alias("label")
+    ranked = {
+        "top_customers": dense_position(top, [F.desc("total_revenue"), F.asc("customer_id")], "place"),
+        "revenue_usage_mismatch": dense_position(mismatch, [F.desc("total_data_used_mb"), F.asc("customer_id")], "place"),
+    }
+    labelled = {
+        "customer_segmentation": customer_segmentation(wide).withColumnRenamed("customer_segment", "label"),
+        "churn_risk": churn_risk(wide).withColumnRenamed("churn_risk", "label"),
+    }
+    parts = [df.select(F.lit(name).alias("report"), "customer_id", "place", no_label) for name, df in ranked.items()]
+    parts += [df.select(F.lit(name).alias("report"), "customer_id", no_place, "label") for name, df in labelled.items()]
+    figures = wide.select("customer_id", "total_revenue", "total_data_used_mb", "total_sessions")
+    return reduce(DataFrame.unionByName, parts).join(figures, "customer_id").select(
+        "report", "customer_id", "place", "label", "total_revenue", "total_data_used_mb", "total_sessions"
+    )

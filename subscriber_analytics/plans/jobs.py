@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..config import apply_analytics_conf, new_run_dir
 from ..functions import standardize_currency
-from ..operators import approx, marts, merge, models, quality, reports, sequence, staging, trends, windows_of_use
+from ..operators import approx, closures, marts, merge, models, quality, reports, sequence, site_load, staging, trends, windows_of_use
 from ..operators.dedup import drop_order, keep_first
 from ..operators.wide import dw_user_analytics as build_wide
 from ..sources import synthetic
@@ -28,9 +28,15 @@ from ..sources.landing import LandingConflict, append_to_landing, conflicting_ke
 from ..streaming import jobs as streams
 from . import pipeline, refresh
 
+#: Catalog database that holds the tables by name.
+DATABASE = "subscriber_analytics"
 #: Reference date for the account-age reports: the end of the exported year.
 REPORT_AS_OF = dt.date(2026, 7, 1)
 REPORT_AS_OF_INSTANT = dt.datetime(2026, 7, 1)
+#: Starts of the months at which the churn rule is tested against the closures that followed.
+BACKTEST_DATES = [dt.date(2025 + m // 12, m % 12 + 1, 1) for m in range(7, 18)]
+#: The last month start with a whole horizon of observed closures after it.
+CLOSURE_AS_OF = dt.datetime(2026, 6, 1)
 
 
 def _start(spark: SparkSession, label: str) -> pipeline.RunLayout:
@@ -101,6 +107,11 @@ def as_run_wide(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def first_closures(spark: SparkSession, folder: str) -> DataFrame:
+    """Closures as delivered first for each customer, whatever their kind."""
+    return drop_order(keep_first(read_export(spark, folder, schemas.CLOSURES), "customer_id"))
+
+
 # --- full runs, ingest and staging --------------------------------------------
 
 
@@ -300,6 +311,14 @@ def top_data_users(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_data_users(cleaned_wide(spark, folder))
 
 
+def stored_table_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and name all tables, then run the four customer reports on the stored wide table."""
+    layout = _start(spark, "stored-tables")
+    pipeline.full_run(spark, folder, layout)
+    pipeline.name_tables(spark, layout, DATABASE)
+    return reports.stored_reports(spark.table(f"{DATABASE}.dw_user_analytics"))
+
+
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, revenue, mean ARPU and mean sessions per value segment."""
     return reports.segment_summary(cleaned_wide(spark, folder))
@@ -317,6 +336,27 @@ def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def churn_rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the churn rule foretold the accounts that closed, at the start of each month."""
+    apply_analytics_conf(spark)
+    staged = (f(spark, folder) for f in (staged_customers, staged_sessions, staged_billing, first_closures))
+    return closures.churn_rule_backtest(*staged, BACKTEST_DATES)
+
+
+def closure_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each open account closes within 30 days, by a model of observed closures."""
+    layout = _start(spark, "closure-risk")
+    staged = (f(spark, folder) for f in (staged_customers, staged_sessions, staged_billing, first_closures))
+    return closures.closure_risk(*staged, CLOSURE_AS_OF, f"{layout.root}/model")
+
+
+def site_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The most sessions open at once on each cell site, and when."""
+    apply_analytics_conf(spark)
+    sites = keep_first(read_export(spark, folder, schemas.SITES), "session_id")
+    return site_load.site_peak_load(landed_sessions(spark, folder), sites)
+
+
 # --- data quality ----------------------------------------------------------------
 
 RAW_TABLES = [schemas.CUSTOMERS, schemas.BILLING, schemas.BILLING_REDELIVERY, schemas.SESSIONS]

@@ -26,12 +26,13 @@ from .. import schemas
 from ..config import apply_analytics_conf
 from ..operators import marts, staging
 from ..operators.wide import wide_from_rollups
-from ..sources.exports import read_export
+from ..sources.exports import Exports, read_export
 from ..sources.landing import append_to_landing, check_required, overwrite_table, read_landing
 from .concurrent import run_concurrently
 
 MODES = ("cleaned", "as_run")
 
+STAGING_TABLES = ["stg_customers", "stg_billing", "stg_sessions"]
 MART_TABLES = [
     "agg_user_revenue",
     "agg_user_usage",
@@ -66,7 +67,7 @@ class RunLayout:
 
 def ingest_table(
     spark: SparkSession,
-    export_folder: str,
+    export_folder: Exports,
     table: str,
     landing_path: str,
     on_conflict: str = "error",
@@ -85,7 +86,7 @@ def ingest_table(
 
 def ingest_sources(
     spark: SparkSession,
-    export_folder: str,
+    export_folder: Exports,
     layout: RunLayout,
     on_conflict: str = "error",
     tables: tuple[str, ...] = (schemas.CUSTOMERS, schemas.BILLING, schemas.SESSIONS),
@@ -122,7 +123,7 @@ def stage_source_copies(spark: SparkSession, layout: RunLayout) -> DataFrame:
     return table_row_counts(spark, {t: layout.staging(t) for t in copies}, "rows_copied")
 
 
-def stage_cleaned(spark: SparkSession, export_folder: str, layout: RunLayout) -> None:
+def stage_cleaned(spark: SparkSession, export_folder: Exports, layout: RunLayout) -> None:
     """Write cleaned staging tables.
 
     Customers and sessions are cleaned from landing. Billing is staged from
@@ -214,9 +215,27 @@ def table_row_counts(spark: SparkSession, paths: dict[str, str], column: str) ->
     return spark.createDataFrame(rows, f"table_name string, {column} bigint")
 
 
+def name_tables(spark: SparkSession, layout: RunLayout, database: str) -> None:
+    """Give the run's staging tables, marts and wide table their names in the catalog.
+
+    A name that exists is pointed at the new run's files, so it never stands for a
+    mix of two runs, and the earlier run's files stay.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    paths = {t: layout.staging(t) for t in STAGING_TABLES} | {t: layout.mart(t) for t in MART_TABLES}
+    for table, path in paths.items():
+        name = f"`{database}`.`{table}`"
+        if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(path).schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.catalog.createTable(name, path=path, source="parquet")
+
+
 def full_run(
     spark: SparkSession,
-    export_folder: str,
+    export_folder: Exports,
     layout: RunLayout,
     mode: str = "cleaned",
     on_conflict: str = "error",

@@ -14,6 +14,7 @@ BILLING = "src_billing_transactions"
 BILLING_REDELIVERY = "src_billing_redelivery"
 SESSIONS = "src_network_sessions"
 SITES = "src_session_sites"
+CLOSURES = "src_account_closures"
 
 MONEY = T.DecimalType(10, 2)
 
@@ -56,6 +57,14 @@ SITES_SCHEMA = T.StructType(
     ]
 )
 
+CLOSURES_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("closed_at", T.TimestampType()),
+        T.StructField("kind", T.StringType()),
+    ]
+)
+
 #: Landing schema, primary key and required (never null) timestamp per table.
 LANDING = {
     CUSTOMERS: (CUSTOMERS_SCHEMA, "customer_id", "created_at"),
@@ -63,6 +72,7 @@ LANDING = {
     BILLING_REDELIVERY: (BILLING_SCHEMA, "transaction_id", "transaction_date"),
     SESSIONS: (SESSIONS_SCHEMA, "session_id", None),
     SITES: (SITES_SCHEMA, "session_id", None),
+    CLOSURES: (CLOSURES_SCHEMA, "customer_id", "closed_at"),
 }
 
 

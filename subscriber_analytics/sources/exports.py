@@ -12,6 +12,8 @@ index inside the file. Streams and batch reads give a row the same order.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,9 +60,13 @@ def delivery_seq(delivery: int = 0) -> Column:
     )
 
 
+#: Where the exports are: a folder that holds them all, or the path of each by table name.
+Exports = str | Mapping[str, str]
+
+
 def read_export(
     spark: SparkSession,
-    folder: str,
+    folder: Exports,
     table: str,
     delivery: int = 0,
     with_order: bool = True,
@@ -69,11 +75,17 @@ def read_export(
 
     ``folder/table.parquet`` may be one file or a folder of files. When there
     is no Parquet export but ``folder/table.csv`` exists, the CSV export is
-    read instead (see ``csv_files.read_csv_table``).
+    read instead (see ``csv_files.read_csv_table``). Where each export has a path
+    of its own, one that ends in ``.csv`` is read as CSV.
     """
-    parquet = table_path(folder, table)
-    if not _exists(spark, parquet) and _exists(spark, csv_path(folder, table)):
-        df = read_csv_table(spark, csv_path(folder, table), schemas.schema_of(table), delivery)
+    if isinstance(folder, str):
+        parquet, csv = table_path(folder, table), csv_path(folder, table)
+        is_csv = not _exists(spark, parquet) and _exists(spark, csv)
+    else:
+        parquet = csv = folder[table]
+        is_csv = csv.rstrip("/").endswith(".csv")
+    if is_csv:
+        df = read_csv_table(spark, csv, schemas.schema_of(table), delivery)
         return df if with_order else df.drop(DELIVERY_SEQ)
     raw = spark.read.parquet(parquet)
     if with_order:

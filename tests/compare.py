@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "subscriber_analytics" / "plans" / "sql"
-RAW_TABLES = ["src_customers", "src_billing_transactions", "src_billing_redelivery", "src_network_sessions", "src_session_sites"]
+RAW_TABLES = ["src_customers", "src_billing_transactions", "src_billing_redelivery", "src_network_sessions", "src_session_sites", "src_account_closures"]
 
 
 def expected_sql(name: str) -> str:
