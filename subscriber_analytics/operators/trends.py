@@ -364,16 +364,13 @@ def monthly_churn(sessions: DataFrame, staged_billing: DataFrame) -> DataFrame:
     active = s.unionByName(b).distinct()
     following = Window.partitionBy("customer_id").orderBy(_month_index(F.col("month"))).rangeBetween(1, 1)
     flagged = active.withColumn("_next", F.count(F.lit(1)).over(following))
-    last_month = active.agg(F.max("month")).first()[0]
-    per_month = (
-        flagged.where(F.col("month") < F.lit(last_month))
-        .groupBy("month")
-        .agg(
-            F.count(F.lit(1)).alias("active_customers"),
-            F.count(F.when(F.col("_next") > 0, 1)).alias("retained"),
-        )
+    per_month = flagged.groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.count(F.when(F.col("_next") > 0, 1)).alias("retained"),
     )
-    return per_month.select(
+    # One row per calendar month, so a single task finds the last one.
+    last_month = F.max("month").over(Window.partitionBy())
+    return per_month.withColumn("_last", last_month).where("month < _last").select(
         "month",
         "active_customers",
         "retained",

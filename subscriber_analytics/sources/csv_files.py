@@ -77,8 +77,11 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 LINE_BREAKS = "subscriber_analytics.csv.lineBreaks"
 
 #: Cell texts that a CSV export uses for a missing value (the defaults of the
-#: tool that wrote the exports); they are read as null.
-CSV_NULL_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>"]
+#: tool that wrote the exports); they are read as null. Case and white space count.
+CSV_NULL_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
 
 
 class MalformedValue(ValueError):

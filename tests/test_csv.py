@@ -81,3 +81,13 @@ def test_fractional_key_is_rejected(spark):
         read_csv_table(spark, f"{folder}/c.csv", schemas.CUSTOMERS_SCHEMA).collect()
     lenient = read_csv_table(spark, f"{folder}/c.csv", schemas.CUSTOMERS_SCHEMA, lenient=True)
     assert lenient.select(F.col("customer_id")).first()[0] is None
+
+
+def test_every_missing_value_marker(spark, tmp_path):
+    # Made-up names: the markers of the exporting tool, then texts that only look like them.
+    markers = ["#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null", ""]
+    texts = [" NA", "na", "none", "Null", "#n/a"]
+    lines = [f'{k},"{name}",,,2024-01-01 00:00:00' for k, name in enumerate(markers + texts)]
+    (tmp_path / "c.csv").write_text("\n".join(["customer_id,name,email,country,created_at", *lines]))
+    rows = sorted(read_csv_table(spark, f"{tmp_path}/c.csv", schemas.CUSTOMERS_SCHEMA).select("customer_id", "name").collect())
+    assert [r["name"] for r in rows] == [None] * len(markers) + texts
