@@ -244,20 +244,23 @@ def _namer(filters):
     return name
 
 
-def _named(texts: DataFrame, frequent: DataFrame, known: np.ndarray) -> DataFrame:
+def _named(texts: DataFrame, frequent: DataFrame, known: np.ndarray, least: int) -> DataFrame:
     """Add language, words and parts to phrases of two words or more.
 
-    Most stand a few times in a sixteenth of the texts and are named there. Only
-    the rest is looked for in the next half, and then in all other texts.
+    A name is needed once, so few texts are read for it at first: so many that
+    the rarest phrases stand there twice on average. What is left is looked for in
+    four times as many other texts, and then in all the rest.
     """
     left, found = frequent.where("phrase & 7 > 1"), []
-    part = F.pmod(F.xxhash64("text"), F.lit(16))
-    for first, last in ((0, 0), (1, 7), (8, 15)):
+    places = 1 << 20
+    place = F.pmod(F.xxhash64("text"), F.lit(places))
+    edges = [0, min(places, 2 * places // least), min(places, 10 * places // least), places]
+    for first, end in zip(edges, edges[1:]):
         wanted = _with_phrases(np.zeros_like(known), left)
         if not wanted.any():
             break
         filters = texts.sparkSession.sparkContext.broadcast((known, wanted))
-        rows = texts.where(part.between(first, last)).select("lang", "text").mapInArrow(_namer(filters), _NAMES)
+        rows = texts.where((place >= first) & (place < end)).select("lang", "text").mapInArrow(_namer(filters), _NAMES)
         found.append(stored(rows.groupBy("phrase").agg(F.any_value(F.struct("lang", "words", "firsts", "rests")).alias("name")).join(left, "phrase")))
         left = stored(left.join(found[-1], "phrase", "left_anti"))
         filters.destroy()
@@ -296,7 +299,7 @@ def collocations(
     words = F.regexp_count("text", F.lit(_WORD)).cast("long")
     totals = stored(texts.groupBy("lang").agg(F.sum(words).alias("n"), F.sum(F.octet_length("text").cast("long")).alias("bytes")))
     frequent, known = frequent_phrases(texts, totals.agg(F.sum("bytes")).first()[0] or 0, least)
-    named = _named(texts, frequent, known).join(totals.select("lang", "n"), "lang")
+    named = _named(texts, frequent, known, least).join(totals.select("lang", "n"), "lang")
     sides = named.select("*", F.posexplode(F.arrays_zip("firsts", "rests")).alias("cut", "side")).drop("firsts", "rests")
     cuts = sides.join(frequent.toDF("first", "l"), F.col("side.firsts") == F.col("first"))
     cuts = stored(cuts.join(frequent.toDF("rest", "r"), F.col("side.rests") == F.col("rest")).drop("side"))
