@@ -70,7 +70,7 @@ def contaminated_documents(
         met = met.select("doc", "item", "size", begin.alias("position")).distinct()
         met = met.join(texts.withColumnRenamed("doc", "of"), F.col("doc").eqNullSafe(F.col("of")))
     hits = met.select("doc", "item", "position", _part().alias("there"))
-    hits = hits.groupBy("doc", "item", "position").agg(F.first("there").alias("there"))
+    hits = hits.distinct()  # different texts under one id are compared one by one
     hits = hits.join(items.withColumnRenamed("item", "of"), F.col("item").eqNullSafe(F.col("of")))
     opens = F.get("passage", F.lit(0)).eqNullSafe(F.get("there", F.lit(SHIFT))).alias("opens")
     compared = hits.select("doc", "item", "position", opens, _matches().alias("matches"))

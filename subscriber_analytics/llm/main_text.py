@@ -46,6 +46,8 @@ _LEFT_OUT_NAME = re.compile(
     r"sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: A name that begins like this tells of a page's layout or style, as in ``no-sidebar`` or ``long-form``.
+_ABOUT_LAYOUT = re.compile(r"(?:no|has|hide|long|show|with|without)[_-]", re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
 
@@ -122,7 +124,7 @@ def _is_left_out(tag: str, attributes: str, in_article: bool) -> bool:
     names = " ".join("".join(found) for found in _NAMES.findall(attributes))
     if tag in WHOLE_PAGE and "comment" not in names.lower():
         return False
-    return bool(_HIDDEN.search(attributes) or names and _LEFT_OUT_NAME.search(names))
+    return bool(_HIDDEN.search(attributes)) or any(_LEFT_OUT_NAME.search(n) for n in names.split() if not _ABOUT_LAYOUT.match(n))
 
 
 def main_text(page: str | None) -> str:

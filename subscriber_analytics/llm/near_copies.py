@@ -65,7 +65,7 @@ def near_copy_groups(
     links = _links_in_buckets(source, places, words, percent)
     known = signed.where("n_shingles > 0").join(classes.drop("bands"), same_set)
     repeated = known.groupBy("doc_id").agg(F.min("lead").alias("a"), F.max("lead").alias("b")).where("a <> b")
-    groups = connected_components(links.union(repeated.select("a", "b")).union(repeated.select("a", "doc_id")))
+    groups = connected_components(links.union(known.join(repeated, "doc_id").select("lead", "doc_id")))
     leads = classes.drop("bands").join(groups, F.col("lead") == F.col("id"), "left")
     leads = leads.select(*same_set, F.coalesce("component", "lead").alias("reached"))
     component = F.coalesce("reached", "doc_id")
@@ -136,10 +136,14 @@ def _signer(size: int, n_bands: int, rows: int):
 
 
 def _shared_buckets(classes: DataFrame) -> DataFrame:
-    """Members (``lead``) of each bucket that no other bucket repeats, with the bucket's size."""
+    """Members (``lead``) of each bucket that no other bucket repeats, with the bucket's size.
+
+    Buckets count as equal if their sizes and two 64-bit hashes of their members are.
+    """
     members = classes.select("lead", F.explode("bands").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.sum(F.xxhash64("lead") % (1 << 40)).alias("who"))
-    single = sizes.where("size > 1").groupBy("size", "who").agg(F.min("bucket").alias("bucket"))
+    who = [F.bit_xor(F.xxhash64("lead", F.lit(k))).alias(f"who_{k}") for k in range(2)]
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), *who)
+    single = sizes.where("size > 1").groupBy("size", "who_0", "who_1").agg(F.min("bucket").alias("bucket"))
     return stored(members.join(single.select("bucket", "size"), "bucket").distinct())
 
 

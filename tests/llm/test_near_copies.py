@@ -75,3 +75,10 @@ def test_empty_table(table):
 def test_coordinates_are_turns_of_one_permutation():
     turns = near_copies._permuted_ranks()
     assert (turns[5, 1:] == turns[6, :-1]).all() and len(np.unique(turns[:, 0])) == near_copies.CIRCLE
+
+
+def test_all_texts_under_one_id_are_linked(table):
+    texts = {k: sentence(k, 40) for k in (501, 502, 503)}
+    rows = [(9, t) for t in texts.values()] + [(100 + k, t + " more") for k, t in texts.items()]
+    found = near_copy_groups(table(rows)).collect()
+    assert {r["component_id"] for r in found} == {9}

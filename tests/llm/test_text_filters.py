@@ -90,6 +90,22 @@ def test_main_text(spark):
     assert extract_main_text(spark.createDataFrame([], schema)).collect() == []
 
 
+@pytest.mark.parametrize("name", ["content no-sidebar", "long-form", "entry-content has-comments", "with-nav"])
+def test_main_text_under_names_about_the_layout(name):
+    text = "This is the article, all of it, and it goes on, for a while."
+    page = f"<body><div class='{name}'><p>{text}</p></div><div class='site-sidebar'><p>{text}</p></div></body>"
+    assert main_text(page) == text
+
+
+def test_benchmark_passage_under_a_repeated_id(spark, table):
+    passage = sentence(70, 40)
+    rows = [(1, passage), (1, " ".join(passage.split()[:9]))]
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    for order in (rows, rows[::-1]):
+        found = contaminated_documents(table(order).coalesce(1), items).collect()
+        assert [(r["doc_id"], r["matched_words"]) for r in found] == [(1, 40)]
+
+
 def test_main_text_keeps_all_sections():
     texts = [", ".join([f"Part {k}", *["more of it"] * size]) + "." for k, size in enumerate((2, 90, 3, 1))]
     for begin, end in (("<section><div><p>", "</div></section>"), ("<section><p>", "</section>")):
