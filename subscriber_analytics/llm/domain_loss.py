@@ -4,7 +4,8 @@ Two bigram models are counted: one on the target's documents, one on the whole
 corpus. They share one vocabulary and one smoothing, so the difference between
 their losses on a word tells the domains apart and not the models. A document's
 score is the mean difference over its words; the lowest scores are the most like
-the target.
+the target. A document is left out of the models that score it, so belonging to
+the target does not count, only likeness.
 
 Every word and pair of neighbours of the corpus is counted, so the models grow with
 it, and they stay spread over the cluster. Documents are dealt out to blocks. A
@@ -109,16 +110,32 @@ def _add_up(sent: pa.Table) -> pa.RecordBatch:
     return pa.record_batch([c if isinstance(c, pa.Array) else pa.concat_arrays(c.chunks) for c in columns], ["block", "range", "corpus", "target"])
 
 
-def word_losses(uses: np.ndarray, own: np.ndarray, total: int) -> np.ndarray:
-    """Loss of each word in nats under one model.
+def own_uses(words: Words, word: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """How often each word's own text holds the word, the word before and the pair.
+
+    ``word`` and ``pair`` are the places of the words and pairs among a block's keys.
+    """
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+
+    def times(place: np.ndarray) -> np.ndarray:
+        _, same, count = np.unique(text * (place.max(initial=0) + 1) + place, return_inverse=True, return_counts=True)
+        return count[same]
+
+    own = times(word)
+    before = np.roll(own, 1)
+    before[_openings(words)] = 1
+    return np.stack([own, before, times(pair)])
+
+
+def word_losses(uses: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Loss of each word in nats under a model that has not seen the word's own text.
 
     ``uses`` holds the model's counts of the word, of the word before and of the
-    pair. ``own`` is 1 for words that the model has seen here; each of those is
-    left out of the counts that it is scored by. Shares do not depend on a
-    model's size, so a small target is matched with a large corpus.
+    pair, and ``total`` its number of words, all without that text. Shares do not
+    depend on a model's size, so a small target is matched with a large corpus.
     """
-    word, before, pair = uses - own
-    alone = (1 - NEW_SHARE) * word / np.maximum(total - own, 1) + NEW_SHARE * NEW_WORD
+    word, before, pair = uses
+    alone = (1 - NEW_SHARE) * word / np.maximum(total, 1) + NEW_SHARE * NEW_WORD
     return -np.log(np.where(before > 0, PAIR_SHARE * pair / np.maximum(before, 1) + (1 - PAIR_SHARE) * alone, alone))
 
 
@@ -151,13 +168,13 @@ def domain_losses(docs: DataFrame, target: DataFrame, id_column: str = "doc_id",
         word, pair, opening = np.split(distinct_keys(words)[1], [len(words.hash), 2 * len(words.hash)])
         before = np.roll(word, 1)
         before[_openings(words)] = opening
-        place = np.stack([word, before, pair])
+        place, own = np.stack([word, before, pair]), own_uses(words, word, pair)
         counts, size = counts.sort_by("range"), np.diff(words.first)
-        in_target = np.repeat(flags.astype(np.int64), size)
         means = []
-        for model, own in (("target", in_target), ("corpus", np.ones_like(in_target))):
+        for model, within in (("target", flags), ("corpus", np.ones_like(flags))):
             known = np.concatenate([np.zeros(0, np.int64), *map(_unpacked, counts.column(model).to_pylist())])
-            sums = np.concatenate([[0], np.cumsum(word_losses(known[place], own, totals[model]))])
+            others = known[place] - own * np.repeat(within, size)
+            sums = np.concatenate([[0], np.cumsum(word_losses(others, np.repeat(totals[model] - size * within, size)))])
             means.append(np.diff(sums[words.first]) / np.maximum(size, 1))
         columns = [pa.array(x, mask=size == 0) for x in (*means, means[0] - means[1])]
         return pa.table([ids, pa.array(size), *columns], names)

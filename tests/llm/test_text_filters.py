@@ -204,13 +204,23 @@ def test_domain_losses_equal_plain_counts(table, monkeypatch):
     found = {(r["doc_id"], r["n_words"]): r for r in domain_losses(docs, docs.where(docs.doc_id.isin(wanted)).select("doc_id")).collect()}
     texts = [(k, text.split()) for k, text in rows]
     for column, within in (("corpus_loss", set(range(41))), ("target_loss", wanted)):
-        pairs = Counter(p for k, text in texts if k in within for p in zip([None, *text], text))
-        words = Counter(w for k, text in texts if k in within for w in text)
-        before = words + Counter({None: sum(k in within and bool(text) for k, text in texts)})
-        for k, text in texts:
-            own, losses = int(k in within), []
+        for at, (k, text) in enumerate(texts):
+            others = [t for n, (j, t) in enumerate(texts) if j in within and n != at]
+            pairs = Counter(p for t in others for p in zip([None, *t], t))
+            words = Counter(w for t in others for w in t)
+            before, losses = words + Counter({None: sum(map(bool, others))}), []
             for a, b in zip([None, *text], text):
-                alone = 0.95 * (words[b] - own) / max(1, sum(words.values()) - own) + 0.05 / 2**20
-                seen = before[a] - own
-                losses.append(-math.log((pairs[a, b] - own) / seen / 2 + alone / 2 if seen > 0 else alone))
+                alone = 0.95 * words[b] / max(1, sum(words.values())) + 0.05 / 2**20
+                losses.append(-math.log(pairs[a, b] / before[a] / 2 + alone / 2 if before[a] else alone))
             assert found[k, len(text)][column] == (pytest.approx(sum(losses) / len(losses)) if losses else None)
+
+
+def test_domain_losses_do_not_tell_members(table):
+    """Documents of one kind, each with a name of its own, score alike in the target and outside it."""
+    draw = random.Random(4)
+    common = [f"word{k}" for k in range(60)]
+    docs = table([(k, " ".join(draw.sample(draw.choices(common, k=100) + [f"name{k}"] * 20, 120))) for k in range(200)])
+    score = {r["doc_id"]: r["score"] for r in domain_losses(docs, docs.where("doc_id % 2 = 0").select("doc_id")).collect()}
+    ranks = sorted(score, key=score.get)
+    members = sum(k % 2 == 0 for k in ranks[:100])
+    assert 35 <= members <= 65 and abs(sum(s * (-1) ** k for k, s in score.items()) / 100) < 0.05
