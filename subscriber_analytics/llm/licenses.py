@@ -3,7 +3,8 @@
 Text and notice are aligned on words that occur once in both: the longest run of
 them that keeps its order in both gives the anchors, and the gaps between
 anchors are aligned the same way. The share of the notice's words that find a
-partner is its coverage, so changed, missing and added words are tolerated.
+partner is its coverage, so changed, missing and added words are tolerated. The
+words that name the licence and its version must all be there.
 
 Only texts that hold enough of a notice's words are aligned, and only around
 places of so many of its words that no occurrence can lack them all; a notice can
@@ -98,19 +99,38 @@ def starts(text: np.ndarray, notice: list[int], least: int) -> list[int]:
     return sorted(found)
 
 
-def places(text: np.ndarray, notice: list[int], coverage: float) -> Iterator[tuple[int, int, float]]:
+def closest(pairs: list[tuple[int, int]], named: list[int], most_other: int) -> list[tuple[int, int]]:
+    """The longest run of matched words that names the licence, with at most so many other words in between.
+
+    ``named`` are the notice's positions that must be matched. Names of two or
+    three words, such as those of related licences, take no further word inside.
+    """
+    place = {y: x for x, y in pairs}
+    if any(y not in place for y in named) or any(b - a <= 2 and place[b] - place[a] > b - a for a, b in zip(named, named[1:])):
+        return []
+    best, i = (0, 0), 0
+    for j, (x, y) in enumerate(pairs):
+        while x - pairs[i][0] - (j - i) > most_other:
+            i += 1
+        if j + 1 - i > best[1] - best[0] and (not named or pairs[i][1] <= named[0] and y >= named[-1]):
+            best = (i, j + 1)
+    return pairs[slice(*best)]
+
+
+def places(text: np.ndarray, notice: list[int], named: list[int], coverage: float) -> Iterator[tuple[int, int, float]]:
     """First word, last word and coverage of each occurrence of a notice in a text.
 
     Of overlapping occurrences the one with the most matched words stands, and
     what it leaves of the others' surroundings is aligned again.
     """
     least, room = max(1, ceil(coverage * len(notice) - 1e-9)), len(notice) // 4 + 2
+    most_other = len(notice) - least + (room if named else 0)
     known = np.concatenate([[0], np.cumsum(np.isin(text, notice))])
     waiting: list[tuple[int, int, int, int, int, int]] = []
 
     def look(begin: int, end: int) -> None:
         if end - begin >= least and known[end] - known[begin] >= least:
-            pairs = aligned(text[begin:end].tolist(), notice)
+            pairs = closest(aligned(text[begin:end].tolist(), notice), named, most_other)
             if len(pairs) >= least:
                 first, last = begin + pairs[0][0], begin + pairs[-1][0]
                 heappush(waiting, (-len(pairs), last - first, first, last, begin, end))
@@ -143,11 +163,14 @@ def find_licenses(
     and ``last_word`` (positions among the text's words) and ``coverage``, at
     least the given one. Where occurrences overlap, the notice with the most
     matched words stands. Null and empty texts have none; repeated rows are
-    searched one by one; extra columns are not read.
+    searched one by one; extra columns are not read. Words in brackets in a notice
+    tell its licence and must be in the text. Words without a letter or digit, such
+    as comment marks, are passed over.
     """
     coded = sorted({bare(w) for text in notices.values() for w in text.split()} - {""})
     number = {w: k for k, w in enumerate(coded, 1)}
     known = {name: [number[b] for w in text.split() if (b := bare(w))] for name, text in notices.items()}
+    named = {name: [k for k, w in enumerate(w for w in text.split() if bare(w)) if "[" in w] for name, text in notices.items()}
     holds = np.zeros((len(coded) + 1, len(known)), np.float32)
     for k, words in enumerate(known.values()):
         for w in words:
@@ -155,22 +178,24 @@ def find_licenses(
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = WordMemory(lambda words: np.array([[number.get(bare(w), 0)] for w in words], np.int32).reshape(-1, 1))
+        memory = WordMemory(lambda words: np.array([[number.get(b, 0) if (b := bare(w)) else -1] for w in words], np.int32).reshape(-1, 1))
         for batch in slices(batches, "text"):
             data, bounds = text_buffers(batch.column("text"))
             words = hash_words(data, bounds)
             codes = memory.values(data, words)[:, 0]
             present = np.zeros((len(batch), len(coded) + 1), np.float32)
-            present[np.repeat(np.arange(len(batch)), np.diff(words.first)), codes] = 1
+            spoken = codes >= 0
+            present[np.repeat(np.arange(len(batch)), np.diff(words.first))[spoken], codes[spoken]] = 1
             enough = present[:, 1:] @ holds[1:] >= coverage * holds.sum(axis=0) - 1e-3
             rows = []
             for k in np.flatnonzero(enough.any(axis=1)).tolist():
                 text = codes[words.first[k] : words.first[k + 1]]
+                at_word = np.flatnonzero(text >= 0)
                 found = [
-                    (round(share * len(notice)), name, a, b, share)
+                    (round(share * len(notice)), name, int(at_word[a]), int(at_word[b]), share)
                     for (name, notice), fits in zip(known.items(), enough[k])
                     if fits
-                    for a, b, share in places(text, notice, coverage)
+                    for a, b, share in places(text[at_word], notice, named[name], coverage)
                 ]
                 taken: list[tuple[int, int]] = []
                 for _, name, a, b, share in sorted(found, key=lambda f: (-f[0], -f[4], f[2], f[1])):

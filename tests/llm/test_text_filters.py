@@ -180,6 +180,45 @@ def test_common_license_notices(table):
     assert [r["license"] for r in sorted(found)] == list(lines)
 
 
+def test_related_licenses_are_not_named(table):
+    lines = [
+        "Released under the Artistic License.",
+        "Licensed under the Apache License, Version 1.1.",
+        "This work is licensed under the GNU General Public License, version 1.",
+        "This work is licensed under the GNU Library General Public License, version 2.",
+        "Today all human rights are reserved.",
+    ]
+    assert find_licenses(table(list(enumerate(lines)))).collect() == []
+
+
+def test_license_notice_in_a_comment(table):
+    lines = NOTICES["MPL-2.0-text"].replace("[", "").replace("]", "").split()
+    text = "\n".join(["# " + " ".join(lines[k : k + 4]) for k in range(0, len(lines), 4)])
+    rows = find_licenses(table([(1, text), (2, "Released under the terms of the MIT License.")])).collect()
+    assert [tuple(r)[:4] for r in sorted(rows)] == [(1, "MPL-2.0-text", 1, len(text.split()) - 1), (2, "MIT", 0, 7)]
+
+
+def longest_common(text, notice):
+    """Most words that two sequences share in order, by the full table."""
+    row = [0] * (len(notice) + 1)
+    for a in text:
+        above = row[:]
+        for k, b in enumerate(notice, 1):
+            row[k] = above[k - 1] + 1 if a == b else max(above[k], row[k - 1])
+    return row[-1]
+
+
+def test_changed_notices_align_like_the_best_of_all_alignments():
+    draw = random.Random(3)
+    for notice in NOTICES.values():
+        notice = notice.split()
+        text = [draw.choice(notice) if draw.random() < 0.1 else w for w in notice if draw.random() > 0.05]
+        pairs = aligned(text, notice)
+        assert all(text[a] == notice[b] for a, b in pairs) and all(a < c and b < d for (a, b), (c, d) in zip(pairs, pairs[1:]))
+        best = longest_common(text, notice)  # repeated words are no anchors, so a few of them can stay without a partner
+        assert best - max(1, 0.05 * best) <= len(pairs) <= best
+
+
 def test_alignment_uses_unique_words_in_order():
     assert aligned([9, 1, 2, 7, 3, 3], [1, 2, 3]) in ([(1, 0), (2, 1), (4, 2)], [(1, 0), (2, 1), (5, 2)])
     assert aligned([3, 1, 2], [1, 2, 3]) == [(1, 0), (2, 1)]
