@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..config import apply_analytics_conf, new_run_dir
 from ..functions import standardize_currency
-from ..operators import approx, closures, marts, merge, models, quality, reports, sequence, site_load, staging, trends, windows_of_use
+from ..operators import approx, closures, marts, merge, models, quality, reports, sequence, site_load, site_moves, staging, subscriber_base, trends, windows_of_use
 from ..operators.dedup import drop_order, keep_first
 from ..operators.wide import dw_user_analytics as build_wide
 from ..sources import synthetic
@@ -33,6 +33,8 @@ DATABASE = "subscriber_analytics"
 #: Reference date for the account-age reports: the end of the exported year.
 REPORT_AS_OF = dt.date(2026, 7, 1)
 REPORT_AS_OF_INSTANT = dt.datetime(2026, 7, 1)
+#: From when on closures are observed; they end with the exported year.
+CLOSURES_FROM = dt.datetime(2025, 7, 1)
 #: Starts of the months at which the churn rule is tested against the closures that followed.
 BACKTEST_DATES = [dt.date(2025 + m // 12, m % 12 + 1, 1) for m in range(7, 18)]
 #: The last month start with a whole horizon of observed closures after it.
@@ -357,6 +359,25 @@ def site_peak_load(spark: SparkSession, folder: str) -> DataFrame:
     return site_load.site_peak_load(landed_sessions(spark, folder), sites)
 
 
+def site_movement_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """How often customers move from one cell site to another between sessions."""
+    apply_analytics_conf(spark)
+    sites = keep_first(read_export(spark, folder, schemas.SITES), "session_id")
+    return site_moves.site_movement_flows(landed_sessions(spark, folder), sites)
+
+
+def subscriber_base_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts open, opened, closed and ported out in each month."""
+    apply_analytics_conf(spark)
+    return subscriber_base.base_movement(landed_customers(spark, folder), first_closures(spark, folder))
+
+
+def account_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of accounts still open at each age."""
+    apply_analytics_conf(spark)
+    return subscriber_base.survival_curve(landed_customers(spark, folder), first_closures(spark, folder), CLOSURES_FROM, REPORT_AS_OF_INSTANT)
+
+
 # --- data quality ----------------------------------------------------------------
 
 RAW_TABLES = [schemas.CUSTOMERS, schemas.BILLING, schemas.BILLING_REDELIVERY, schemas.SESSIONS]
