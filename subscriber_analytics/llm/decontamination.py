@@ -16,12 +16,17 @@ also with a few words put in or left out.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Positions that count in each seed: five words each. With every fifth word of
 #: a passage replaced, some place of each mask still avoids all replaced words.
 MASKS = ((0, 1, 2, 3, 5), (0, 1, 3, 4, 6))
+#: The same for passages of at most ``SHORT`` words, where two replaced words can stand
+#: in every place of a longer mask: with a fifth replaced, one of these still fits.
+SHORT_MASKS, SHORT = ((0, 1, 2, 3), (0, 1, 3, 4)), 15
 #: Words of the shortest passage that has a seed.
 SHORTEST = 6
 SIMILARITY = 0.8
@@ -60,8 +65,10 @@ def contaminated_documents(
     """
     items = benchmark.select(F.col(item_column).alias("item"), _word_hashes(F.col(item_text_column)).alias("passage"))
     texts = docs.select(F.col(id_column).alias("doc"), _word_hashes(F.col(text_column)).alias("words"))
-    known = _seeds(items, "passage").select("seed", "item", F.col("at").alias("item_at"), F.size("passage").alias("size"))
-    places = _seeds(texts, "words")
+    short = F.size("passage") <= SHORT
+    sized = (_seeds(items.where(own), "passage", masks) for own, masks in ((short & (F.size("passage") >= SHORTEST), SHORT_MASKS), (~short, MASKS)))
+    known = reduce(DataFrame.unionByName, sized).select("seed", "item", F.col("at").alias("item_at"), F.size("passage").alias("size"))
+    places = _seeds(texts, "words", MASKS + SHORT_MASKS)
     begin = F.col("at") - F.col("item_at")
     if known.limit(BROADCAST_SEEDS + 1).count() <= BROADCAST_SEEDS:
         met = places.join(F.broadcast(known), "seed").withColumn("position", begin)
@@ -147,14 +154,14 @@ def _has_stretch(similarity: float) -> Column:
     return F.aggregate(steps, start, step, lambda state: state["found"])
 
 
-def _seeds(texts: DataFrame, words: str) -> DataFrame:
+def _seeds(texts: DataFrame, words: str, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
     """One row per mask and place, with the hash of the words that count there."""
-    size = F.size(words)
-    starts = F.when(size >= SHORTEST, F.sequence(F.lit(0), size - SHORTEST))
+    size, shortest = F.size(words), min(mask[-1] for mask in masks) + 1
+    starts = F.when(size >= shortest, F.sequence(F.lit(0), size - shortest))
     placed = texts.select("*", F.explode(starts).alias("at"))
     hashes = [
-        F.when(F.col("at") + mask[-1] < size, F.xxhash64(F.lit(k), *[F.get(words, F.col("at") + p) for p in mask]))
-        for k, mask in enumerate(MASKS)
+        F.when(F.col("at") + mask[-1] < size, F.xxhash64(F.lit(sum(1 << p for p in mask)), *[F.get(words, F.col("at") + p) for p in mask]))
+        for mask in masks
     ]
     return placed.select("*", F.explode(F.array(*hashes)).alias("seed")).where("seed is not null")
 

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -131,6 +132,19 @@ def test_benchmark_passages(spark, table, odd_rows, monkeypatch):
     assert contaminated_documents(table([]), items).collect() == contaminated_documents(table(docs), items.limit(0)).collect() == []
 
 
+def test_short_passages_with_any_words_replaced(spark, table):
+    """Every choice of replaced words that leaves 80 % of a passage of 6 to 15 words is found."""
+    items = {n: [f"w{n}x{k}" for k in range(n)] for n in range(6, 16)}
+    changed = [
+        (n, " ".join(["before", *("other" if k in out else w for k, w in enumerate(passage)), "after"]))
+        for n, passage in items.items()
+        for out in combinations(range(n), n - math.ceil(0.8 * n))
+    ]
+    docs = table([(k, text) for k, (_, text) in enumerate(changed)] + [(-1, " ".join(items[6][1:]))])
+    found = contaminated_documents(docs, spark.createDataFrame([(n, " ".join(p)) for n, p in items.items()], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(k, n) for k, (n, _) in enumerate(changed)} | {(-1, 6)}
+
+
 def test_parts_of_benchmark_passages(spark, table):
     long, short = sentence(60, 40).split(), sentence(61, 12).split()
     parts = {
