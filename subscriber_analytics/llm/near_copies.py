@@ -37,6 +37,8 @@ COORDINATES, MISSED = 120, 1e-4
 CIRCLE = 1 << 20
 #: Most sets of one bucket that meet in one task: two chunks of this size.
 CHUNK = 2000
+#: Shingles of a set on average in such a chunk; buckets of longer sets are cut into smaller chunks.
+MEAN_SHINGLES = 2000
 
 
 def near_copy_groups(
@@ -136,21 +138,23 @@ def _signer(size: int, n_bands: int, rows: int):
 
 
 def _shared_buckets(classes: DataFrame) -> DataFrame:
-    """Members (``lead``) of each bucket that no other bucket repeats, with the bucket's size.
+    """Members (``lead``) of each bucket that no other bucket repeats, with the bucket's ``load``.
 
-    Buckets count as equal if their sizes and two 64-bit hashes of their members are.
+    The load is the number of sets or, if they are long, of sets of mean length that
+    hold as many shingles. Buckets count as equal if their sizes and two 64-bit hashes of their members are.
     """
-    members = classes.select("lead", F.explode("bands").alias("bucket"))
+    members = classes.select("lead", "n_shingles", F.explode("bands").alias("bucket"))
     who = [F.bit_xor(F.xxhash64("lead", F.lit(k))).alias(f"who_{k}") for k in range(2)]
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), *who)
-    single = sizes.where("size > 1").groupBy("size", "who_0", "who_1").agg(F.min("bucket").alias("bucket"))
-    return stored(members.join(single.select("bucket", "size"), "bucket").distinct())
+    load = F.greatest(F.count("*"), F.ceil(F.sum("n_shingles") / MEAN_SHINGLES)).alias("load")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), load, *who)
+    single = sizes.where("size > 1").groupBy("size", "who_0", "who_1").agg(F.min(F.struct("bucket", "load")).alias("of"))
+    return stored(members.drop("n_shingles").join(single.select("of.*"), "bucket").distinct())
 
 
 def _links_in_buckets(source: DataFrame, places: DataFrame, words: int, percent: int) -> DataFrame:
     wanted = places.select(F.col("lead").alias("doc_id")).distinct()
     sets = source.join(wanted, "doc_id", "left_semi").mapInArrow(_shingler(words), "lead long, shingles binary")
-    tiles = in_tiles(places, "lead", "size", CHUNK).select("lead", "bucket", "tile")
+    tiles = in_tiles(places, "lead", "load", CHUNK).select("lead", "bucket", "tile")
     return in_groups(tiles.join(sets, "lead"), ["bucket", "tile"], _linker(percent), "a long, b long").distinct()
 
 

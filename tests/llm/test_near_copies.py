@@ -54,6 +54,13 @@ def test_large_buckets_are_cut_into_tiles(table, monkeypatch):
     assert found(near_copy_groups(table(rows), words=3, percent=85)) == brute_force(rows, 3, 85)
 
 
+def test_buckets_of_long_texts_are_cut_into_tiles(table, monkeypatch):
+    monkeypatch.setattr(near_copies, "CHUNK", 20)
+    monkeypatch.setattr(near_copies, "MEAN_SHINGLES", 10)
+    rows = [(k, edited(sentence(3, 90), k)) for k in range(30)]
+    assert found(near_copy_groups(table(rows), words=3, percent=85)) == brute_force(rows, 3, 85)
+
+
 def test_odd_rows(table, odd_rows):
     result = sorted((tuple(r) for r in near_copy_groups(table(odd_rows)).collect()), key=str)
     by_id = {r[0]: r[1:] for r in result}
