@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 PIECES = 16
 
 
-def join_customers(facts: DataFrame, customers: DataFrame, fact_id: str) -> DataFrame:
+def join_customers(facts: DataFrame, customers: DataFrame, fact_id: str, on: str = "customer_id") -> DataFrame:
     """Left join on ``customer_id`` that deals each customer's facts out to several tasks.
 
-    ``customers`` has one row per customer. The piece of a fact follows from its
-    own id, so a busy customer's facts never meet in one task.
+    ``customers`` has one row per customer, or per value of the column that ``on``
+    names. The piece of a fact follows from its own id, so a busy customer's facts
+    never meet in one task.
     """
     pieces = customers.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1))))
     cut = facts.withColumn("_piece", F.pmod(F.xxhash64(fact_id), F.lit(PIECES)).cast("int"))
-    return cut.join(pieces, ["customer_id", "_piece"], "left").drop("_piece")
+    return cut.join(pieces, [on, "_piece"], "left").drop("_piece")

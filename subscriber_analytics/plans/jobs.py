@@ -17,7 +17,25 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..config import apply_analytics_conf, new_run_dir
 from ..functions import standardize_currency
-from ..operators import approx, closures, marts, merge, models, quality, reports, sequence, site_load, site_moves, staging, subscriber_base, trends, windows_of_use
+from ..operators import (
+    approx,
+    closures,
+    label_history,
+    marts,
+    merge,
+    models,
+    persons,
+    quality,
+    reports,
+    sequence,
+    site_load,
+    site_moves,
+    staging,
+    stitching,
+    subscriber_base,
+    trends,
+    windows_of_use,
+)
 from ..operators.dedup import drop_order, keep_first
 from ..operators.wide import dw_user_analytics as build_wide
 from ..sources import synthetic
@@ -806,6 +824,12 @@ def stream_hourly_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return streams.hourly_sessions(spark, folder, layout.root)
 
 
+def stream_usage_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per customer, raised when its streamed sessions pass the mark for heavy users."""
+    layout = _start(spark, "stream-alerts")
+    return streams.usage_alerts(spark, folder, layout.root)
+
+
 def stream_billing_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Both billing deliveries streamed and merged into month-partitioned staged billing."""
     layout = _start(spark, "stream-upsert")
@@ -904,3 +928,25 @@ def usage_per_customer_day_percentiles(spark: SparkSession, folder: str) -> Data
     """Percentiles of each customer's daily megabytes, for per-customer thresholds."""
     apply_analytics_conf(spark)
     return windows_of_use.daily_usage_percentiles(staging.parsed_times(drop_order(landed_sessions(spark, folder))))
+
+
+# --- customers behind the records ---------------------------------------------------------
+
+
+def stitched_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions that the network recorded in pieces, joined where the pause is at most a minute."""
+    apply_analytics_conf(spark)
+    return stitching.stitched_sessions(drop_order(landed_sessions(spark, folder)))
+
+
+def customer_label_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's value segment and churn risk over time, one row per period without a change."""
+    apply_analytics_conf(spark)
+    return label_history.label_history(staged_customers(spark, folder), staged_sessions(spark, folder), staged_billing(spark, folder))
+
+
+def person_value_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Value segment of every account and of the person who owns it, found by shared email addresses."""
+    apply_analytics_conf(spark)
+    raw = read_export(spark, folder, schemas.CUSTOMERS, with_order=False)
+    return persons.person_value_segments(raw, staged_billing(spark, folder))

@@ -24,9 +24,12 @@ from ..functions import churn_label
 from ..operators import merge
 from ..operators.staging import parsed_times, staged_duration
 from ..sources.exports import DELIVERY_SEQ, conform_schema, delivery_seq, table_path
-from .ledger import FirstRowLedger
+from .alerts import UsageAlerts
+from .ledger import FirstRowLedger, first_rows
 
 MONEY_SUM = "decimal(20,2)"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _stream_source_path(folder: str, table: str) -> str:
@@ -61,10 +64,11 @@ def _file_schema(spark: SparkSession, folder: str, table: str):
     return spark.read.parquet(table_path(folder, table)).schema
 
 
-def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     """Process everything available now, then stop; progress goes to ``checkpoint``."""
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -72,6 +76,15 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def run_first_rows(stream: DataFrame, key: str, handler, checkpoint: str) -> None:
+    """Hand each batch's rows with a key never seen before to ``handler``.
+
+    Keys are kept on the executors' disks and, for restarts, in ``checkpoint``.
+    """
+    stream.sparkSession.conf.set(STATE_STORE, ON_DISK)
+    run_until_caught_up(first_rows(stream, key), handler, checkpoint, "update")
+
+
 # --- per-batch deltas ------------------------------------------------------------
 
 
@@ -107,7 +120,7 @@ def landing_ingest(spark: SparkSession, folder: str, root: str, max_files_per_tr
     """Stream the session export into landing: first row per session_id."""
     ledger = FirstRowLedger(f"{root}/landing_sessions", "session_id")
     stream = export_stream(spark, folder, schemas.SESSIONS, max_files_per_trigger=max_files_per_trigger)
-    run_until_caught_up(stream, ledger.admit, f"{root}/checkpoints/landing_sessions")
+    run_first_rows(stream, ledger.key, ledger.admit, f"{root}/checkpoints/landing_sessions")
     return ledger.rows(spark).select(*schemas.columns_of(schemas.SESSIONS))
 
 
@@ -115,7 +128,7 @@ def session_usage(spark: SparkSession, folder: str, root: str, max_files_per_tri
     """Per-customer usage kept current from the session stream."""
     ledger = FirstRowLedger(f"{root}/usage", "session_id", {"usage": usage_delta})
     stream = export_stream(spark, folder, schemas.SESSIONS, max_files_per_trigger=max_files_per_trigger)
-    run_until_caught_up(stream, ledger.admit, f"{root}/checkpoints/usage")
+    run_first_rows(stream, ledger.key, ledger.admit, f"{root}/checkpoints/usage")
     return current_usage(ledger.delta(spark, "usage"))
 
 
@@ -135,7 +148,7 @@ def billing_revenue(spark: SparkSession, folder: str, root: str, max_files_per_t
     """Running revenue per customer, each transaction counted once (first row)."""
     ledger = FirstRowLedger(f"{root}/revenue", "transaction_id", {"revenue": revenue_delta})
     stream = export_stream(spark, folder, schemas.BILLING, max_files_per_trigger=max_files_per_trigger)
-    run_until_caught_up(stream, ledger.admit, f"{root}/checkpoints/revenue")
+    run_first_rows(stream, ledger.key, ledger.admit, f"{root}/checkpoints/revenue")
     return current_revenue(ledger.delta(spark, "revenue"))
 
 
@@ -159,7 +172,7 @@ def hourly_sessions(spark: SparkSession, folder: str, root: str, max_files_per_t
     """
     ledger = FirstRowLedger(f"{root}/hourly", "session_id", {"hourly": hourly_delta})
     stream = export_stream(spark, folder, schemas.SESSIONS, max_files_per_trigger=max_files_per_trigger)
-    run_until_caught_up(stream, ledger.admit, f"{root}/checkpoints/hourly")
+    run_first_rows(stream, ledger.key, ledger.admit, f"{root}/checkpoints/hourly")
     return (
         ledger.delta(spark, "hourly")
         .groupBy("window_start", "window_end")
@@ -167,6 +180,14 @@ def hourly_sessions(spark: SparkSession, folder: str, root: str, max_files_per_t
     )
 
 
+def usage_alerts(spark: SparkSession, folder: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One alert per customer, raised by the session that takes its data use past the mark for heavy users."""
+    alerts = UsageAlerts(f"{root}/usage_alerts")
+    stream = export_stream(spark, folder, schemas.SESSIONS, max_files_per_trigger=max_files_per_trigger)
+    run_first_rows(stream, "session_id", alerts.raise_new, f"{root}/checkpoints/usage_alerts")
+    return alerts.raised(spark)
+
+
 def billing_upsert(spark: SparkSession, folder: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge both billing deliveries, streamed, into month-partitioned staged billing."""
     path = f"{root}/stg_billing"
@@ -184,13 +205,15 @@ def churn_flags(spark: SparkSession, folder: str, root: str, customers: DataFram
     """Churn-risk labels kept current from the session and billing streams."""
     sessions = FirstRowLedger(f"{root}/churn_sessions", "session_id", {"usage": usage_delta})
     billing = FirstRowLedger(f"{root}/churn_billing", "transaction_id", {"revenue": revenue_delta})
-    run_until_caught_up(
+    run_first_rows(
         export_stream(spark, folder, schemas.SESSIONS, max_files_per_trigger=max_files_per_trigger),
+        sessions.key,
         sessions.admit,
         f"{root}/checkpoints/churn_sessions",
     )
-    run_until_caught_up(
+    run_first_rows(
         export_stream(spark, folder, schemas.BILLING, max_files_per_trigger=max_files_per_trigger),
+        billing.key,
         billing.admit,
         f"{root}/checkpoints/churn_billing",
     )

@@ -6,28 +6,23 @@ is replayed with the same id and the same rows. Everything written here is
 stored under that id and overwritten on replay, so a stop and restart never
 loses or doubles a row.
 
-A :class:`FirstRowLedger` keeps the first delivered row of every key:
-
-* inside a batch, the row with the smallest delivery order per key wins;
-* across batches, a key already admitted by an earlier batch is ignored,
-  because every row of a later batch was delivered later.
-
-Admitted rows live in ``<root>/rows/batch_id=<n>``. Per-batch aggregates
-(deltas) live in ``<root>/deltas/<name>/batch_id=<n>``; summing the deltas of
-all committed batches gives the current totals, so a running total costs one
-small aggregate per batch rather than a rewrite of the totals.
+The first delivered row of every key is found by :func:`first_rows`, which keeps
+the keys in the stream's own state, so a batch costs as much as its rows, however
+many came before. A :class:`FirstRowLedger` stores those rows in
+``<root>/rows/batch_id=<n>``. Per-batch aggregates (deltas) live in
+``<root>/deltas/<name>/batch_id=<n>``; summing the deltas of all committed
+batches gives the current totals, so a running total costs one small aggregate
+per batch rather than a rewrite of the totals.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.dedup import keep_first
 from ..sources.exports import DELIVERY_SEQ
 
 BATCH = "batch_id"
@@ -39,6 +34,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def first_rows(stream: DataFrame, key: str) -> DataFrame:
+    """Rows of a stream whose key no earlier row had, in delivery order; write them in update mode.
+
+    The state holds each key's first row with the time of its batch. A batch that
+    brings a known key again leaves that time as it was, and the row is not new.
+    """
+    others = [c for c in stream.columns if c not in (key, DELIVERY_SEQ)]
+    row = F.struct(F.current_timestamp().alias("arrived"), DELIVERY_SEQ, *others)
+    kept = stream.select(key, row.alias("row")).groupBy(key).agg(F.min("row").alias("first"))
+    return kept.where(F.col("first.arrived") == F.current_timestamp()).select(key, *[f"first.{c}" for c in (*others, DELIVERY_SEQ)])
+
+
 class FirstRowLedger:
     """First row per key across micro-batches, stored per batch id."""
 
@@ -59,38 +66,14 @@ class FirstRowLedger:
     def delta_path(self, name: str) -> str:
         return f"{self.root}/deltas/{name}"
 
-    def _before(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
-        """Rows like ``rows`` of earlier batches; a stopped first write leaves a folder without any."""
-        spark = rows.sparkSession
-        if not _exists(spark, self.rows_path):
-            return None
-        schema = T.StructType([*rows.schema, T.StructField(BATCH, T.LongType())])
-        return spark.read.schema(schema).parquet(self.rows_path).where(F.col(BATCH) < batch_id)
-
-    def admit(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` handler: store this batch's new first rows and deltas.
-
-        Only admitted keys at or above the batch's smallest key can match, so
-        the lookup carries that bound down to the Parquet scan; admitted rows
-        are written sorted by key, which lets the scan skip row groups of
-        older keys when keys grow over time.
-        """
-        spark = batch.sparkSession
-        # The batch's first rows are used twice (bound, then lookup): keep them.
-        first = keep_first(batch, self.key).persist(StorageLevel.MEMORY_AND_DISK)
-        new_rows = first
-        seen = self._before(first, batch_id)
-        if seen is not None:
-            lowest = first.agg(F.min(self.key)).first()[0]
-            if lowest is not None:
-                candidates = seen.select(self.key).where(F.col(self.key) >= F.lit(lowest))
-                new_rows = first.join(candidates, self.key, "left_anti")
+    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """``foreachBatch`` handler: store this batch's new first rows and deltas; returns those rows."""
         target = f"{self.rows_path}/{BATCH}={batch_id}"
-        new_rows.sortWithinPartitions(self.key).write.mode("overwrite").parquet(target)
-        first.unpersist()
-        admitted = spark.read.parquet(target)
+        batch.write.mode("overwrite").parquet(target)
+        admitted = batch.sparkSession.read.schema(batch.schema).parquet(target)
         for name, build in self.deltas.items():
             build(admitted).write.mode("overwrite").parquet(f"{self.delta_path(name)}/{BATCH}={batch_id}")
+        return admitted
 
     def rows(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         """All admitted rows, one per key, without bookkeeping columns."""

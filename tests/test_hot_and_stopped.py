@@ -13,7 +13,7 @@ from subscriber_analytics.operators.dedup import keep_first
 from subscriber_analytics.sources.csv_files import read_csv_export, write_csv_export
 from subscriber_analytics.sources.exports import DELIVERY_SEQ, read_export
 from subscriber_analytics.sources.synthetic import inject_duplicates
-from subscriber_analytics.streaming.ledger import FirstRowLedger
+from subscriber_analytics.streaming import jobs as streams
 
 
 def test_anomalies_with_no_length_or_no_usual_rate(spark):
@@ -32,12 +32,9 @@ def test_orphans_of_a_busy_customer(spark):
 
 
 def test_stream_restarts_after_a_stopped_first_write(spark, sf001, tmp_path):
-    (tmp_path / "rows" / "batch_id=0" / "_temporary").mkdir(parents=True)
-    batch = read_export(spark, sf001, schemas.BILLING)
-    ledger = FirstRowLedger(str(tmp_path), "transaction_id")
-    for number in (0, 1):
-        ledger.admit(batch, number)
-    assert ledger.rows(spark).count() == batch.select("transaction_id").distinct().count()
+    (tmp_path / "landing_sessions" / "rows" / "batch_id=0" / "_temporary").mkdir(parents=True)
+    landed = [streams.landing_ingest(spark, sf001, str(tmp_path)).count() for _ in range(2)]
+    assert landed == [read_export(spark, sf001, schemas.SESSIONS).select("session_id").distinct().count()] * 2
 
 
 def test_merge_after_a_stopped_first_write(spark, sf001, tmp_path):
