@@ -62,7 +62,7 @@ def churn_rule_backtest(
     return result.withColumn("precision", F.try_divide(hits, F.col("flagged"))).withColumn("recall", F.try_divide(hits, F.col("closed")))
 
 
-def _since(column: str, as_of: dt.datetime) -> Column:
+def days_before(column: str, as_of: dt.datetime) -> Column:
     """Whole days from an instant to ``as_of``; 0 for the last 24 hours before it."""
     micros = F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros(column)
     return F.floor((micros - 1) / 86_400_000_000).cast("int")
@@ -82,14 +82,14 @@ def customer_panel(
 
     def summed(facts: DataFrame, at: str, value: str, name: str) -> DataFrame:
         past = facts.where(F.col("customer_id").isNotNull() & (F.col(at) < end))
-        days = past.groupBy("customer_id", _since(at, as_of).alias("day")).agg(F.count("*").alias("n"), F.sum(value).cast("double").alias("sum"))
+        days = past.groupBy("customer_id", days_before(at, as_of).alias("day")).agg(F.count("*").alias("n"), F.sum(value).cast("double").alias("sum"))
         last = F.least(F.lit(dates), F.floor(F.col("day") / HORIZON_DAYS).cast("int"))
         seen = days.withColumn("step", F.explode(F.sequence(F.lit(0), last))).withColumn("ago", F.col("day") - F.col("step") * HORIZON_DAYS)
         recent = [F.sum(F.when(F.col("ago") < d, F.col(c))).alias(f"{name}_{c}_{d}") for d in RECENT_DAYS for c in ("n", "sum")]
         return seen.groupBy("customer_id", "step").agg(F.min("ago").alias(f"{name}_ago"), F.sum("n").alias(f"{name}_all"), *recent)
 
-    accounts = customers.where(F.col("created_at") < end).select("customer_id", _since("created_at", as_of).alias("opened"))
-    closed = closures.where(F.col("closed_at") < end).select("customer_id", _since("closed_at", as_of).alias("closed"))
+    accounts = customers.where(F.col("created_at") < end).select("customer_id", days_before("created_at", as_of).alias("opened"))
+    closed = closures.where(F.col("closed_at") < end).select("customer_id", days_before("closed_at", as_of).alias("closed"))
     rows = accounts.join(closed, "customer_id", "left").withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(dates))))
     start = F.col("step") * HORIZON_DAYS
     rows = rows.where((F.col("opened") >= start) & (F.isnull("closed") | (F.col("closed") < start)))

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..config import apply_analytics_conf, new_run_dir
-from ..functions import standardize_currency
+from ..functions import parse_wallclock, standardize_currency
 from ..operators import (
     approx,
     closures,
+    forecast,
     label_history,
     marts,
     merge,
@@ -55,8 +56,8 @@ REPORT_AS_OF_INSTANT = dt.datetime(2026, 7, 1)
 CLOSURES_FROM = dt.datetime(2025, 7, 1)
 #: Starts of the months at which the churn rule is tested against the closures that followed.
 BACKTEST_DATES = [dt.date(2025 + m // 12, m % 12 + 1, 1) for m in range(7, 18)]
-#: The last month start with a whole horizon of observed closures after it.
-CLOSURE_AS_OF = dt.datetime(2026, 6, 1)
+#: Date of the models' scores: the last month start with a whole horizon of exported facts after it.
+MODEL_AS_OF = dt.datetime(2026, 6, 1)
 
 
 def _start(spark: SparkSession, label: str) -> pipeline.RunLayout:
@@ -127,6 +128,11 @@ def as_run_wide(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def billing_known_by(spark: SparkSession, folder: str, as_of: dt.datetime) -> DataFrame:
+    """Staged billing as it stood at ``as_of``: a retry dated later has not yet replaced what came before it."""
+    return staging.stage_billing(read_export(spark, folder, schemas.BILLING).where(F.col("transaction_date") < F.lit(as_of)))
+
+
 def first_closures(spark: SparkSession, folder: str) -> DataFrame:
     """Closures as delivered first for each customer, whatever their kind."""
     return drop_order(keep_first(read_export(spark, folder, schemas.CLOSURES), "customer_id"))
@@ -366,8 +372,10 @@ def churn_rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def closure_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Chance that each open account closes within 30 days, by a model of observed closures."""
     layout = _start(spark, "closure-risk")
-    staged = (f(spark, folder) for f in (staged_customers, staged_sessions, staged_billing, first_closures))
-    return closures.closure_risk(*staged, CLOSURE_AS_OF, f"{layout.root}/model")
+    sessions = read_export(spark, folder, schemas.SESSIONS).where(parse_wallclock("start_time") < F.lit(MODEL_AS_OF))
+    used = staging.stage_sessions(staging.land_sessions(sessions))
+    paid = billing_known_by(spark, folder, MODEL_AS_OF)
+    return closures.closure_risk(staged_customers(spark, folder), used, paid, first_closures(spark, folder), MODEL_AS_OF, f"{layout.root}/model")
 
 
 def site_peak_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -950,3 +958,10 @@ def person_value_segments(spark: SparkSession, folder: str) -> DataFrame:
     apply_analytics_conf(spark)
     raw = read_export(spark, folder, schemas.CUSTOMERS, with_order=False)
     return persons.person_value_segments(raw, staged_billing(spark, folder))
+
+
+def revenue_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue expected from each customer in the next 30 days, by a model of what customers paid before."""
+    layout = _start(spark, "revenue-forecast")
+    known = billing_known_by(spark, folder, MODEL_AS_OF)
+    return forecast.revenue_forecast(staged_customers(spark, folder), known, MODEL_AS_OF, f"{layout.root}/model")
