@@ -14,8 +14,9 @@ def join_customers(facts: DataFrame, customers: DataFrame, fact_id: str, on: str
 
     ``customers`` has one row per customer, or per value of the column that ``on``
     names. The piece of a fact follows from its own id, so a busy customer's facts
-    never meet in one task.
+    never meet in one task. Both sides are shuffled: Spark estimates the customer side
+    before it is repeated, and would send many times that size through the driver.
     """
     pieces = customers.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1))))
     cut = facts.withColumn("_piece", F.pmod(F.xxhash64(fact_id), F.lit(PIECES)).cast("int"))
-    return cut.join(pieces, [on, "_piece"], "left").drop("_piece")
+    return cut.join(pieces.hint("merge"), [on, "_piece"], "left").drop("_piece")
