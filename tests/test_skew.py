@@ -6,6 +6,7 @@ from subscriber_analytics.operators import quality
 
 CHECKS = {
     "orphan_billing": (quality.orphan_billing, "transaction_id bigint, customer_id bigint, amount decimal(10,2)"),
+    "orphan_sessions": (quality.orphan_sessions, "session_id bigint, customer_id bigint, data_used_mb decimal(10,2)"),
 }
 
 
