@@ -1,12 +1,19 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from subscriber_analytics.operators import quality
 
+def _quarantined(sessions, customers):
+    times = {"start_time": F.lit("2026-01-01 00:00:00"), "end_time": F.lit("2026-01-01 00:01:00")}
+    return quality.triage_sessions(sessions.withColumns(times), customers).where("reason is not null")
+
+
 CHECKS = {
     "orphan_billing": (quality.orphan_billing, "transaction_id bigint, customer_id bigint, amount decimal(10,2)"),
     "orphan_sessions": (quality.orphan_sessions, "session_id bigint, customer_id bigint, data_used_mb decimal(10,2)"),
+    "quarantine_invalid_sessions": (_quarantined, "session_id bigint, customer_id bigint, start_time string"),
 }
 
 
