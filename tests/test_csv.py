@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from subscriber_analytics import schemas
+from subscriber_analytics.operators.missing_values import missing_value_report, present
 from subscriber_analytics.plans import jobs
 from subscriber_analytics.sources.csv_files import read_csv_table, write_csv_export
 from subscriber_analytics.sources.exports import read_export
@@ -91,3 +92,18 @@ def test_every_missing_value_marker(spark, tmp_path):
     (tmp_path / "c.csv").write_text("\n".join(["customer_id,name,email,country,created_at", *lines]))
     rows = sorted(read_csv_table(spark, f"{tmp_path}/c.csv", schemas.CUSTOMERS_SCHEMA).select("customer_id", "name").collect())
     assert [r["name"] for r in rows] == [None] * len(markers) + texts
+
+
+def test_report_compares_presence_alone_and_reads_compressed_files(spark, tmp_path):
+    # Made-up accounts; "NA" is a country that the file's reader takes for a missing value.
+    rows = [(1, "Ada", "a@x.example", "NA", None), (2, None, "b@x.example", "Ghana", None)]
+    exported = spark.createDataFrame(rows, schemas.CUSTOMERS_SCHEMA)
+    write_csv_export(exported, f"{tmp_path}/c.csv", "gzip")
+    assert list((tmp_path / "c.csv").glob("*.csv.gz"))
+    read = read_csv_table(spark, f"{tmp_path}/c.csv", schemas.CUSTOMERS_SCHEMA).drop("delivery_seq")
+    small = [present(df, schemas.CUSTOMERS) for df in (read, exported)]
+    assert {t for c, t in small[0].dtypes if c != "customer_id"} == {"boolean"}
+    report = missing_value_report(schemas.CUSTOMERS, read, *small)
+    assert {r["column_name"]: tuple(r)[2:] for r in report.collect()} == {
+        "customer_id": (2, 0, 0, 2), "name": (2, 0, 1, 1), "email": (2, 0, 0, 2), "country": (2, 1, 1, 1), "created_at": (2, 0, 2, 0)
+    }
