@@ -27,6 +27,11 @@ ANALYTICS_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+#: Sizes that hold unless the session names its own. A task sorts what it scans before
+#: it hands it on, and rows take some 20 times their Parquet size in memory, so small
+#: splits keep a task's memory the same however large the table is.
+TASK_SIZES = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def build_session(
     app_name: str = "subscriber-analytics",
@@ -56,6 +61,9 @@ def apply_analytics_conf(spark: SparkSession) -> None:
     """Apply the runtime settings that every job depends on (UTC above all)."""
     for key, value in ANALYTICS_CONF.items():
         spark.conf.set(key, value)
+    for key, value in TASK_SIZES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str:
