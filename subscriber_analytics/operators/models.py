@@ -210,6 +210,8 @@ def value_clusters(wide: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     def share(c: str):
         return F.when(sessions > 0, F.col(c) / sessions).otherwise(F.lit(0.0))
 
+    shared_dir(wide.sparkSession)
+    # Scaling, clustering and scoring each read the features; the wide table is built once.
     feats = wide.select(
         "customer_id",
         "total_revenue",
@@ -221,7 +223,7 @@ def value_clusters(wide: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         share("short_sessions").alias("f_short"),
         share("medium_sessions").alias("f_medium"),
         share("long_sessions").alias("f_long"),
-    )
+    ).checkpoint(eager=True)
     cols = ["f_revenue", "f_usage", "f_sessions", "f_short", "f_medium", "f_long"]
     pipe = Pipeline(
         stages=[

@@ -70,3 +70,16 @@ def test_value_clusters_repeatable(spark, sf001):
     again = {r["customer_id"]: r["value_cluster"] for r in models.value_clusters(wide, k=3, seed=5).collect()}
     wide.unpersist()
     assert first == again and set(first.values()) <= {1, 2, 3}
+
+
+def test_value_clusters_build_the_wide_table_once(spark, sf001):
+    wide = jobs.cleaned_wide(spark, sf001).limit(200).checkpoint()
+    rows, read = wide.count(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    models.value_clusters(wide.mapInArrow(counted, wide.schema), k=2).collect()
+    assert read.value == rows
