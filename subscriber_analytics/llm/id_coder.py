@@ -24,7 +24,8 @@ MOST_LANES, LEAST_STEPS = 8192, 64
 #: Bits of the whole coding range that predictors share, and of the frequencies' own scale.
 RANGE_BITS, SCALE_BITS = 28, 22
 PAIR_BITS = 20
-SURENESS = 8
+SURE_BITS = 3
+SURENESS = 1 << SURE_BITS
 #: Steps after which frequencies and shares are worked out anew.
 REFRESH = 16
 _WORD = np.uint64(32)
@@ -35,8 +36,8 @@ class Predictors:
     """What both directions know before each step."""
 
     def __init__(self, alphabet: int, lanes: int):
-        self.pair, self.pair_sure = np.zeros(1 << PAIR_BITS, np.int32), np.zeros(1 << PAIR_BITS, np.uint8)
-        self.last, self.last_sure = np.zeros(alphabet, np.int32), np.zeros(alphabet, np.uint8)
+        # Each entry is a guessed id times SURENESS plus how sure it is.
+        self.pair, self.last = np.zeros(1 << PAIR_BITS, np.int32), np.zeros(alphabet, np.int32)
         self.seen = np.zeros(alphabet, np.int64)
         self.right = np.zeros((2, SURENESS, 2))
         self.right[..., 0] = 1
@@ -62,8 +63,9 @@ class Predictors:
     def guess(self) -> None:
         """Guesses and range shares for the next id of every lane."""
         self._slot = (self.one * 40503 + self.two * 69069) & ((1 << PAIR_BITS) - 1)
-        self.by_pair, self._pair_sure = self.pair[self._slot], self.pair_sure[self._slot]
-        self.by_last, self._last_sure = self.last[self.one], self.last_sure[self.one]
+        self._of_pair, self._of_last = self.pair[self._slot], self.last[self.one]
+        self.by_pair, self._pair_sure = self._of_pair >> SURE_BITS, self._of_pair & (SURENESS - 1)
+        self.by_last, self._last_sure = self._of_last >> SURE_BITS, self._of_last & (SURENESS - 1)
         self.pair_share = self.share[0][self._pair_sure]
         self.last_share = self.share[1][self._last_sure]
         self.guessed = self.pair_share + self.last_share
@@ -72,12 +74,12 @@ class Predictors:
     def learn(self, ids: np.ndarray) -> None:
         pair_hit, last_hit = ids == self.by_pair, ids == self.by_last
         self._recent.append((ids, self._pair_sure * 2 + pair_hit, self._last_sure * 2 + (last_hit & ~pair_hit)))
-        for guesses, sureness, at, guess, sure, hit in (
-            (self.pair, self.pair_sure, self._slot, self.by_pair, self._pair_sure, pair_hit),
-            (self.last, self.last_sure, self.one, self.by_last, self._last_sure, last_hit),
+        for table, at, entry, sure, hit in (
+            (self.pair, self._slot, self._of_pair, self._pair_sure, pair_hit),
+            (self.last, self.one, self._of_last, self._last_sure, last_hit),
         ):
-            guesses[at] = np.where(hit | (sure > 1), guess, ids)
-            sureness[at] = np.where(hit, np.minimum(sure + 1, SURENESS - 1), sure >> 1)
+            missed = np.where(sure > 1, entry - sure + (sure >> 1), ids * SURENESS)
+            table[at] = np.where(hit, entry + (sure < SURENESS - 1), missed)
         self.two, self.one = self.one, ids
         self.step += 1
         if self.step % REFRESH == 0 or self.step & (self.step - 1) == 0:
@@ -158,15 +160,16 @@ def decode_block(data: bytes) -> np.ndarray:
         model.guess()
         unit = span >> np.uint64(RANGE_BITS)
         value = np.minimum((code - low) // unit, np.uint64((1 << RANGE_BITS) - 1)).astype(np.int64)
-        scaled = (((value - model.guessed + 1) << SCALE_BITS) - 1) // model.rest
-        now = np.searchsorted(model.bounds, scaled, "right") - 1
-        known = value < model.guessed
-        now = np.where(known, np.where(value < model.pair_share, model.by_pair, model.by_last), now)
-        start = model.guessed + ((model.bounds[now] * model.rest) >> SCALE_BITS)
-        size_ = model.guessed + ((model.bounds[now + 1] * model.rest) >> SCALE_BITS) - start
         by_pair = value < model.pair_share
-        start = np.where(known, np.where(by_pair, 0, model.pair_share), start)
-        size_ = np.where(known, np.where(by_pair, model.pair_share, model.last_share), size_)
+        now = np.where(by_pair, model.by_pair, model.by_last).astype(np.int64)
+        start, size_ = np.where(by_pair, 0, model.pair_share), np.where(by_pair, model.pair_share, model.last_share)
+        if len(rare := np.flatnonzero(value >= model.guessed)):
+            guessed, rest = model.guessed[rare], model.rest[rare]
+            scaled = (((value[rare] - guessed + 1) << SCALE_BITS) - 1) // rest
+            found = np.searchsorted(model.bounds, scaled, "right") - 1
+            low_end = (model.bounds[found] * rest) >> SCALE_BITS
+            now[rare], start[rare] = found, guessed + low_end
+            size_[rare] = ((model.bounds[found + 1] * rest) >> SCALE_BITS) - low_end
         low += start.astype(np.uint64) * unit
         span = size_.astype(np.uint64) * unit
         if len(full := np.flatnonzero(span < _FULL_WORD)):

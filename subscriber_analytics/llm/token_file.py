@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from subscriber_analytics.config import new_run_dir
 from subscriber_analytics.llm.id_coder import decode_block, encode_block
-from subscriber_analytics.llm.token_ids import TokenIds, tokenizer_source
+from subscriber_analytics.llm.token_ids import kept_encoder, tokenizer_source
 from subscriber_analytics.llm.words import slices
 
 END_OF_DOCUMENT = 2
@@ -39,7 +39,7 @@ def write_token_file(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, block = TokenIds(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, block = kept_encoder(tokenizer), TaskContext.get().partitionId(), 0
         keys, lengths, parts, held = [], [], [], 0
         for batch in slices(batches, "text"):
             ids, bounds = encoder.encode(batch.column("text"), end_id)

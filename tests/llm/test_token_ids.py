@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from subscriber_analytics.llm.id_coder import decode_block, encode_block
 from subscriber_analytics.llm.packing import balanced_places, pack_documents
 from subscriber_analytics.llm.token_file import read_token_file, write_token_file
-from subscriber_analytics.llm.token_ids import TokenIds, tokenizer_source
+from subscriber_analytics.llm.token_ids import TokenIds, kept_encoder, tokenizer_source
 
 # Made-up texts with marks, scripts and special strings that tokenizers treat in their own way.
 ODD_TEXTS = ["", None, " \n", "Don't STOP, it's 12% of Ünï!", "ΑΣ ΣΑΣ. İx ẞß", "a b ́e é", "日本語 テキスト", "<|endoftext|> x<|startoftext|>", "x" * 3000]
@@ -32,6 +32,23 @@ def test_ids_equal_the_library(library):
         assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [library(t, 2) for t in ODD_TEXTS]
 
 
+def test_a_word_is_encoded_once_whatever_its_case_and_marks(library):
+    encoder = kept_encoder(tokenizer_source())
+    assert kept_encoder(tokenizer_source()) is encoder
+    encoder.encode(pa.array(["quizzically , . ( ) ;"]))
+    known = encoder._index.count
+    texts = ["Quizzically, QUIZZICALLY. (quizzically) quizzically;"]
+    ids, _ = encoder.encode(pa.array(texts), 2)
+    assert ids.tolist() == library(texts[0], 2) and encoder._index.count == known
+
+
+@pytest.mark.parametrize("first, second", [("<|startoftext|>.a", "<|STARTOFTEXT|>.a"), ("j\u030c, é.", "J\u030c, É."), ("aσ.b 1.2.3", "AΣ.B ×.2 ü.3")])
+def test_runs_that_differ_in_case_only(library, first, second):
+    encoder = TokenIds(tokenizer_source())
+    for text in (first, second, first):
+        assert encoder.encode(pa.array([text]), 2)[0].tolist() == library(text, 2)
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text(), min_size=1, max_size=4))
 def test_ids_of_any_text(library, texts):
