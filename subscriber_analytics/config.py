@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,13 @@ ANALYTICS_CONF = {
 #: splits keep a task's memory the same however large the table is.
 TASK_SIZES = {"spark.sql.files.maxPartitionBytes": "16m"}
 
+#: A shuffle of a table is cut into at least one partition for this many bytes of its files,
+#: for the same reason. Spark joins small partitions again at run time.
+PARTITION_BYTES = 16 << 20
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_raising = threading.Lock()
+
 
 def build_session(
     app_name: str = "subscriber-analytics",
@@ -66,6 +74,19 @@ def apply_analytics_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Partitions that a shuffle starts with."""
+    return int(spark.conf.get(FIRST_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def fit_shuffles(spark: SparkSession, table_bytes: int) -> None:
+    """Raise the partitions that shuffles start with to what a table of this size needs; never lower them."""
+    needed = -(-table_bytes // PARTITION_BYTES)
+    with _raising:
+        if needed > shuffle_partitions(spark):
+            spark.conf.set(FIRST_PARTITIONS, str(needed))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide checkpoint folder, setting a local one if needed.
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from ..config import fit_shuffles
 from .csv_files import read_csv_table
 
 DELIVERY_SEQ = "delivery_seq"
@@ -40,6 +41,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def fit_shuffles_to(spark: SparkSession, path: str) -> None:
+    """Let shuffles start with enough partitions for the files at ``path``, a file, folder or pattern."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(hpath) or []
+    fit_shuffles(spark, sum(fs.getContentSummary(f.getPath()).getLength() for f in found))
+
+
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Pick columns by name, cast to the declared types, put in declared order.
 
@@ -84,6 +93,7 @@ def read_export(
     else:
         parquet = csv = folder[table]
         is_csv = csv.rstrip("/").endswith(".csv")
+    fit_shuffles_to(spark, csv if is_csv else parquet)
     if is_csv:
         df = read_csv_table(spark, csv, schemas.schema_of(table), delivery)
         return df if with_order else df.drop(DELIVERY_SEQ)

@@ -1,6 +1,10 @@
 from __future__ import annotations
 
+import os
+
+from subscriber_analytics import config, schemas
 from subscriber_analytics.config import apply_analytics_conf
+from subscriber_analytics.sources.exports import read_export, table_path
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -12,3 +16,20 @@ def test_scans_are_split_small_unless_the_session_says_otherwise(spark):
     for session in (ours, theirs):
         apply_analytics_conf(session)
     assert (ours.conf.get(SPLIT), theirs.conf.get(SPLIT)) == ("16m", "4m")
+
+
+def small_session(spark, monkeypatch, path: str, pieces: int):
+    """A session with two shuffle partitions, where the table at ``path`` needs ``pieces``."""
+    monkeypatch.setattr(config, "PARTITION_BYTES", -(-os.path.getsize(path) // pieces))
+    session = spark.newSession()
+    apply_analytics_conf(session)
+    session.conf.set(config.SHUFFLE_PARTITIONS, "2")
+    return session
+
+
+def test_shuffles_of_a_large_table_start_with_more_partitions(spark, tiny, monkeypatch):
+    session = small_session(spark, monkeypatch, table_path(tiny, schemas.SESSIONS), 5)
+    read_export(session, tiny, schemas.SESSIONS)
+    assert config.shuffle_partitions(session) == 5
+    read_export(session, tiny, schemas.CUSTOMERS)
+    assert config.shuffle_partitions(session) == 5
