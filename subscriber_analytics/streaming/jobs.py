@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..config import SHUFFLE_PARTITIONS, shuffle_partitions
 from ..functions import churn_label
 from ..operators import merge
 from ..operators.staging import parsed_times, staged_duration
-from ..sources.exports import DELIVERY_SEQ, conform_schema, delivery_seq, table_path
+from ..sources.exports import DELIVERY_SEQ, conform_schema, delivery_seq, fit_shuffles_to, table_path
 from .alerts import UsageAlerts
 from .ledger import FirstRowLedger, first_rows
 
@@ -56,6 +57,7 @@ def export_stream(
     reader = spark.readStream.schema(_file_schema(spark, folder, table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    fit_shuffles_to(spark, table_path(folder, table))
     raw = reader.parquet(_stream_source_path(folder, table))
     return conform_schema(raw.withColumn(DELIVERY_SEQ, delivery_seq(delivery)), schemas.schema_of(table))
 
@@ -79,10 +81,17 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, mode: str =
 def run_first_rows(stream: DataFrame, key: str, handler, checkpoint: str) -> None:
     """Hand each batch's rows with a key never seen before to ``handler``.
 
-    Keys are kept on the executors' disks and, for restarts, in ``checkpoint``.
+    Keys are kept on the executors' disks and, for restarts, in ``checkpoint``. They are
+    dealt out once, when the stream first starts, to as many partitions as its files need.
     """
-    stream.sparkSession.conf.set(STATE_STORE, ON_DISK)
-    run_until_caught_up(first_rows(stream, key), handler, checkpoint, "update")
+    conf = stream.sparkSession.conf
+    conf.set(STATE_STORE, ON_DISK)
+    named = conf.get(SHUFFLE_PARTITIONS)
+    conf.set(SHUFFLE_PARTITIONS, str(max(int(named), shuffle_partitions(stream.sparkSession))))
+    try:
+        run_until_caught_up(first_rows(stream, key), handler, checkpoint, "update")
+    finally:
+        conf.set(SHUFFLE_PARTITIONS, named)
 
 
 # --- per-batch deltas ------------------------------------------------------------

@@ -5,6 +5,7 @@ import os
 from subscriber_analytics import config, schemas
 from subscriber_analytics.config import apply_analytics_conf
 from subscriber_analytics.sources.exports import read_export, table_path
+from subscriber_analytics.streaming import jobs as streams
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -33,3 +34,12 @@ def test_shuffles_of_a_large_table_start_with_more_partitions(spark, tiny, monke
     assert config.shuffle_partitions(session) == 5
     read_export(session, tiny, schemas.CUSTOMERS)
     assert config.shuffle_partitions(session) == 5
+
+
+def test_keys_of_a_large_stream_are_dealt_to_more_partitions(spark, tiny, monkeypatch, tmp_path):
+    session = small_session(spark, monkeypatch, table_path(tiny, schemas.SESSIONS), 5)
+    landed = streams.landing_ingest(session, tiny, str(tmp_path))
+    assert landed.count() == landed.select("session_id").distinct().count() > 0
+    state = tmp_path / "checkpoints" / "landing_sessions" / "state" / "0"
+    assert len([p for p in state.iterdir() if p.name.isdigit()]) == 5
+    assert session.conf.get(config.SHUFFLE_PARTITIONS) == "2"
